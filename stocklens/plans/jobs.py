@@ -301,3 +301,13 @@ def sales_report_export(spark: SparkSession, source_dir: str, scope: SalesScope
 
 def sales_variability_all_scopes(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_variability_all_scopes(_sales_lines(spark, source_dir))
+
+
+# Full refresh
+
+
+def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Rebuild every output under the session's shared folder; rows written per output."""
+    from stocklens.plans.refresh import refresh_all as run
+
+    return run(spark, source_dir, as_of)
