@@ -19,6 +19,8 @@ from stocklens.functions.numeric import (
     distribution_columns,
     half_away,
     half_even,
+    sample_stddev,
+    square,
 )
 
 
@@ -105,33 +107,50 @@ def latest_active_month(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _at_latest_month(averaged: DataFrame) -> DataFrame:
-    latest = F.max("month").over(Window.partitionBy("code"))
-    return averaged.withColumn("_latest", latest).where(F.col("month") == F.col("_latest")).drop("_latest")
-
-
-def demand_profile(monthly: DataFrame, stats: DataFrame, attributes: DataFrame, working_days: int = 22) -> DataFrame:
+def demand_profile(weighted: DataFrame, working_days: int = 22) -> DataFrame:
     """Moving averages, mean, spread and a fractional reorder point at each code's last month.
 
     reorder_point = bround(mean / working_days * lead_time + stddev) in floating point,
     with the stored lead time (0 kept) and the deviation already rounded to 4 places.
+    One aggregate to months, then one window pass per code computes both the moving
+    averages and the whole-history statistics.
     """
-    latest = _at_latest_month(with_moving_averages(monthly))
-    s = F.col("monthly_stddev").cast(DEC_STDDEV)
-    joined = latest.join(stats, "code").join(attributes.select("code", "lead_time"), "code")
-    level = F.col("monthly_mean") / F.lit(float(working_days)) * F.col("lead_time").cast("double") + s.cast("double")
-    return joined.select(
+    q = F.col("quantity")
+    monthly = (
+        weighted.where(q.isNotNull())
+        .groupBy("code", "lead_time", month_start(F.col("moved_at")).alias("month"))
+        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"))
+    )
+    whole = Window.partitionBy("code")
+    ordered = _by_month()
+    quartiles = F.percentile(q, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]))
+    framed = monthly.select(
+        "code", "month", "lead_time",
+        F.avg(q).over(ordered.rowsBetween(-2, 0)).alias("ma3"),
+        F.avg(q).over(ordered.rowsBetween(-5, 0)).alias("ma6"),
+        F.max("month").over(whole).alias("_latest"),
+        F.count(q).over(whole).alias("_n"),
+        F.sum(q).over(whole).alias("_total"),
+        F.sum(square(q)).over(whole).alias("_total_sq"),
+        quartiles.over(whole).alias("_quartiles"),
+    ).where(F.col("month") == F.col("_latest"))
+    n, total = F.col("_n"), F.col("_total")
+    mean = total.cast("double") / n.cast("double")
+    s = sample_stddev(n, total, F.col("_total_sq")).cast(DEC_STDDEV)
+    level = mean / F.lit(float(working_days)) * F.col("lead_time").cast("double") + s.cast("double")
+    quart = F.col("_quartiles")
+    return framed.select(
         "code",
         F.year("month").alias("year"),
         F.month("month").alias("month"),
         half_even(level).alias("reorder_point"),
-        half_even(F.col("monthly_mean")).alias("monthly_mean"),
+        half_even(mean).alias("monthly_mean"),
         half_even(F.col("ma3")).alias("ma3"),
         half_even(F.col("ma6")).alias("ma6"),
         half_away(s).alias("monthly_stddev"),
-        half_away(F.col("monthly_median").cast(DEC_MEDIAN)).alias("monthly_median"),
-        F.col("monthly_q1").cast(DEC_MEAN).alias("monthly_q1"),
-        F.col("monthly_q3").cast(DEC_MEAN).alias("monthly_q3"),
+        half_away(quart[1].cast(DEC_MEDIAN)).alias("monthly_median"),
+        quart[0].cast(DEC_MEAN).alias("monthly_q1"),
+        quart[2].cast(DEC_MEAN).alias("monthly_q3"),
     )
 
 

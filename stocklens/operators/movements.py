@@ -50,36 +50,40 @@ def attended_requisition_counts(requisitions: DataFrame, requisition_lines: Data
     return counts.join(requisitions.select("requisition_id"), "requisition_id", "left_semi")
 
 
-def dated_issues(issue_lines: DataFrame, issue_headers: DataFrame, min_year: int) -> DataFrame:
-    """Issue lines with their header's movement time, from 1 January of ``min_year`` on."""
-    headers = issue_headers.where(F.col("moved_at") >= timestamp_literal(dt.datetime(min_year, 1, 1)))
-    return issue_lines.select("issue_id", "code", "quantity").join(
-        headers.select("issue_id", "moved_at"), "issue_id"
-    )
-
-
 def weighted_movements(tables, settings: MovementSettings = MovementSettings()) -> DataFrame:
     """One row per qualifying issue line, with ``weight`` = the number of copies it stands for.
 
     Columns: the movement columns plus ``issue_id`` and ``weight``. Without fan-out every
-    weight is 1. The two joins on the document number share one partitioning.
+    weight is 1. Products and groups are joined one at a time, so Spark can broadcast
+    each on its measured size and drop other products' lines before the header join;
+    the header and requisition joins on the document number share one partitioning.
     """
-    issues = dated_issues(tables.issue_lines, tables.issue_headers, settings.min_year)
+    products = tables.products.where(
+        (F.col("status") == settings.active_status) & ~F.col("group_id").isin(list(settings.excluded_groups))
+    ).select("code", "description", "group_id", "min_stock", "lead_time")
+    lines = (
+        tables.issue_lines.select("issue_id", "code", "quantity")
+        .join(products, "code")
+        .join(tables.product_groups.select("group_id", "group_name"), "group_id")
+    )
+    headers = tables.issue_headers.where(
+        F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1))
+    ).select("issue_id", "moved_at")
+    issues = lines.join(headers, "issue_id")
     if settings.fan_out:
         counts = attended_requisition_counts(tables.requisitions, tables.requisition_lines, settings.attended_status)
         issues = issues.join(counts.withColumnRenamed("requisition_id", "issue_id"), "issue_id", "left")
         weight = F.coalesce(F.col("attended_lines"), F.lit(1)).cast("bigint")
     else:
         weight = F.lit(1).cast("bigint")
-    catalog = active_catalog(tables.products, tables.product_groups, settings)
-    return issues.join(catalog, "code").select(
+    return issues.select(
         "code",
         "description",
         "moved_at",
         truncate(F.col("quantity")).alias("quantity"),
         "group_name",
-        "min_stock",
-        "lead_time",
+        truncate(F.col("min_stock")).alias("min_stock"),
+        F.col("lead_time").cast("bigint").alias("lead_time"),
         "issue_id",
         weight.alias("weight"),
     )

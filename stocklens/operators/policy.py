@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import MIN_STOCK_SUFFICIENT, MIN_STOCK_TOO_LOW, PolicySettings
-from stocklens.functions.numeric import DEC_STDDEV, half_away, half_even, ratio
-from stocklens.functions.dates import previous_month
-from stocklens.operators.demand import with_moving_averages
+from stocklens.functions.dates import month_start, previous_month
+from stocklens.functions.numeric import DEC_STDDEV, half_away, half_even, ratio, sample_stddev, square
 
 POLICY_COLUMNS = (
     "code", "description", "group_name", "min_stock", "lead_time", "reorder_point",
@@ -23,32 +22,53 @@ POLICY_COLUMNS = (
 )
 
 
-def policy_levels(monthly: DataFrame, stats: DataFrame, dimension: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
+def monthly_levels(weighted: DataFrame) -> DataFrame:
+    """Per code and month with movement: the total, the product's attributes, the moving
+    averages and the mean and deviation of all the code's month totals.
+
+    One aggregate to months and one window pass over them; the attributes ride along as
+    grouping keys (they depend on the code alone), so no join back to a dimension is needed.
+    """
+    q = F.col("quantity")
+    monthly = (
+        weighted.where(q.isNotNull())
+        .groupBy("code", "group_name", "min_stock", "lead_time", month_start(F.col("moved_at")).alias("month"))
+        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"), F.min("description").alias("description"))
+    )
+    whole = Window.partitionBy("code")
+    ordered = Window.partitionBy("code").orderBy("month")
+    return monthly.select(
+        "code", "month", "quantity", "description", "group_name", "min_stock", "lead_time",
+        F.avg(q).over(ordered.rowsBetween(-2, 0)).alias("ma3"),
+        F.avg(q).over(ordered.rowsBetween(-5, 0)).alias("ma6"),
+        F.count(q).over(whole).alias("_n"),
+        F.sum(q).over(whole).alias("_total"),
+        F.sum(square(q)).over(whole).alias("_total_sq"),
+    )
+
+
+def policy_levels(weighted: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
     """Stock policy of every code for every month in which it moved.
 
     Columns: code, month, the policy columns, monthly_stddev and stock_status.
     """
-    averaged = with_moving_averages(monthly).select("code", "month", "ma3", "ma6")
-    moments = stats.select(
-        "code",
-        F.round(ratio(F.col("monthly_sum"), F.col("monthly_count")), 0).cast("bigint").alias("__mean"),
-        F.col("monthly_stddev").cast(DEC_STDDEV).alias("monthly_stddev"),
+    levels = monthly_levels(weighted)
+    n, total = F.col("_n"), F.col("_total")
+    mean = F.round(ratio(total, n), 0).cast("bigint")
+    s = sample_stddev(n, total, F.col("_total_sq")).cast(DEC_STDDEV)
+    lead = F.when(F.col("lead_time") == 0, F.lit(1).cast("bigint")).otherwise(F.col("lead_time"))
+    staged = levels.select(
+        "code", "month", "description", "group_name", "min_stock", lead.alias("lead_time"), "ma3", "ma6",
+        mean.alias("monthly_mean"), s.alias("monthly_stddev"),
     )
-    joined = averaged.join(moments, "code").join(dimension, "code")
-    lead, s = F.col("lead_time"), F.col("monthly_stddev")
-    safety = s * F.lit(settings.safety)
-    shown = F.expr(f"`__mean` div {settings.working_days}") * lead + safety
-    judged = F.expr(f"`__mean` div {settings.status_days}") * lead + safety
+    safety = F.col("monthly_stddev") * F.lit(settings.safety)
+    shown = F.expr(f"monthly_mean div {settings.working_days}") * F.col("lead_time") + safety
+    judged = F.expr(f"monthly_mean div {settings.status_days}") * F.col("lead_time") + safety
     status = F.when(judged > F.col("min_stock"), F.lit(MIN_STOCK_TOO_LOW)).otherwise(F.lit(MIN_STOCK_SUFFICIENT))
-    return joined.select(
-        "code",
-        "month",
-        "description",
-        "group_name",
-        "min_stock",
-        "lead_time",
+    return staged.select(
+        "code", "month", "description", "group_name", "min_stock", "lead_time",
         half_away(shown).alias("reorder_point"),
-        F.col("__mean").alias("monthly_mean"),
+        "monthly_mean",
         half_even(F.col("ma3")).alias("ma3"),
         half_even(F.col("ma6")).alias("ma6"),
         "monthly_stddev",
@@ -57,9 +77,7 @@ def policy_levels(monthly: DataFrame, stats: DataFrame, dimension: DataFrame, se
 
 
 def stock_policy(
-    monthly: DataFrame,
-    stats: DataFrame,
-    dimension: DataFrame,
+    weighted: DataFrame,
     as_of: dt.date,
     *,
     previous: bool = False,
@@ -79,20 +97,20 @@ def stock_policy(
         month = previous_month(as_of, wrap_year)
     else:
         month = dt.date(as_of.year, as_of.month, 1)
-    dim = dimension
+    rows = weighted
     if include is not None:
-        dim = dim.where(F.col("group_name").isin(list(include)))
+        rows = rows.where(F.col("group_name").isin(list(include)))
     if exclude is not None:
-        dim = dim.where(F.col("group_name").isNull() | ~F.col("group_name").isin(list(exclude)))
-    levels = policy_levels(monthly, stats, dim, settings)
+        rows = rows.where(F.col("group_name").isNull() | ~F.col("group_name").isin(list(exclude)))
+    levels = policy_levels(rows, settings)
     in_month = F.col("month") == F.lit(month) if month is not None else F.lit(False)
     columns = [*POLICY_COLUMNS, *(["monthly_stddev"] if with_stddev else []), "stock_status"]
     return levels.where(in_month).select(*columns)
 
 
-def policy_history(monthly: DataFrame, stats: DataFrame, dimension: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
+def policy_history(weighted: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
     """The flagship policy row of every code for every month it moved, as if run then."""
-    return policy_levels(monthly, stats, dimension, settings).select(
+    return policy_levels(weighted, settings).select(
         "code", "month", *POLICY_COLUMNS[1:], "stock_status"
     )
 

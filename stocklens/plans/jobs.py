@@ -46,11 +46,11 @@ class StockModel:
         return (latest or dt.datetime.now()).date()
 
     def profile(self) -> DataFrame:
-        return demand.demand_profile(self.monthly, self.monthly_stats, self.attributes)
+        return demand.demand_profile(self.weighted)
 
     def policy(self, as_of: dt.date | None, **kwargs) -> DataFrame:
         as_of = as_of or self.latest_movement_date()
-        return policy.stock_policy(self.monthly, self.monthly_stats, self.dimension, as_of, **kwargs)
+        return policy.stock_policy(self.weighted, as_of, **kwargs)
 
 
 def _stock(spark: SparkSession, source_dir: str, fan_out: bool = True) -> StockModel:
@@ -203,7 +203,7 @@ def stock_report_other(spark: SparkSession, source_dir: str, as_of: dt.date | No
 
 def monthly_policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _stock(spark, source_dir)
-    return policy.policy_history(model.monthly, model.monthly_stats, model.dimension)
+    return policy.policy_history(model.weighted)
 
 
 def reorder_points_compare(spark: SparkSession, source_dir: str) -> DataFrame:

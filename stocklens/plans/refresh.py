@@ -72,7 +72,7 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
     staged_line = store("staged_line_stats", demand.stage_stats(line, "line"))
     staged_month = store("staged_monthly_stats", demand.stage_stats(month_stats, "monthly"))
     combined = store("combined_stats", demand.combined_stats(staged_line, staged_month))
-    profile = store("demand_profile", demand.demand_profile(monthly, month_stats, attributes))
+    profile = store("demand_profile", demand.demand_profile(weighted))
     view("staged_movements", movements.stage_movements(spark.read.parquet(f"{run_dir}/extract_movements")))
 
     if as_of is None:
@@ -80,7 +80,7 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
         as_of = (latest or dt.datetime.now()).date()
 
     def report(**kwargs) -> DataFrame:
-        return policy.stock_policy(monthly, month_stats, dimension, as_of, **kwargs)
+        return policy.stock_policy(weighted, as_of, **kwargs)
 
     store("stock_policy", report().orderBy(F.asc_nulls_last("description"), "code"))
     store(
