@@ -34,7 +34,8 @@ def group_frequency(weighted: DataFrame) -> DataFrame:
 
 def product_descriptions(weighted: DataFrame) -> DataFrame:
     """The least non-NULL description of each code, comparing bytes."""
-    return weighted.groupBy("code").agg(F.min("description").alias("description"))
+    # A hash de-duplication first; the string minimum then sorts only the distinct rows.
+    return weighted.select("code", "description").distinct().groupBy("code").agg(F.min("description").alias("description"))
 
 
 def product_frequency(weighted: DataFrame) -> DataFrame:
@@ -43,10 +44,7 @@ def product_frequency(weighted: DataFrame) -> DataFrame:
     Group totals come from a second, tiny aggregate joined back on the group, so no
     single task has to hold a whole group's products.
     """
-    items = weighted.groupBy("group_name", "code").agg(
-        F.sum("weight").cast("bigint").alias("item_count"),
-        F.min("description").alias("_group_description"),
-    )
+    items = weighted.groupBy("group_name", "code").agg(F.sum("weight").cast("bigint").alias("item_count"))
     groups = items.groupBy("group_name").agg(F.sum("item_count").cast("bigint").alias("group_count"))
     descriptions = product_descriptions(weighted)
     joined = items.join(groups, items.group_name.eqNullSafe(groups.group_name)).drop(groups.group_name)

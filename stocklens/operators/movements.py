@@ -123,9 +123,10 @@ def product_attributes(weighted: DataFrame) -> DataFrame:
 
     description is the least non-NULL one, comparing bytes. Lead time is as stored.
     """
-    return weighted.groupBy("code", "group_name", "min_stock", "lead_time").agg(
-        F.min("description").alias("description")
-    )
+    keys = ["code", "group_name", "min_stock", "lead_time"]
+    # A hash de-duplication first; the string minimum then sorts only the distinct rows.
+    distinct = weighted.select(*keys, "description").distinct()
+    return distinct.groupBy(*keys).agg(F.min("description").alias("description"))
 
 
 def product_dimension(weighted: DataFrame) -> DataFrame:

@@ -26,14 +26,18 @@ def monthly_levels(weighted: DataFrame) -> DataFrame:
     """Per code and month with movement: the total, the product's attributes, the moving
     averages and the mean and deviation of all the code's month totals.
 
-    One aggregate to months and one window pass over them; the attributes ride along as
-    grouping keys (they depend on the code alone), so no join back to a dimension is needed.
+    One aggregate to months and one window pass over them; the product's attributes ride
+    along as grouping keys (they depend on the code alone), so no join back to a
+    dimension is needed and the aggregate stays a map-side-combining hash aggregate.
     """
     q = F.col("quantity")
     monthly = (
         weighted.where(q.isNotNull())
-        .groupBy("code", "group_name", "min_stock", "lead_time", month_start(F.col("moved_at")).alias("month"))
-        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"), F.min("description").alias("description"))
+        .groupBy(
+            "code", "description", "group_name", "min_stock", "lead_time",
+            month_start(F.col("moved_at")).alias("month"),
+        )
+        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"))
     )
     whole = Window.partitionBy("code")
     ordered = Window.partitionBy("code").orderBy("month")
