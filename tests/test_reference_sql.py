@@ -1,5 +1,7 @@
 """Every batch job against its reference SQL on the same Parquet files."""
 
+import os
+
 import pytest
 
 from stocklens.plans import jobs
@@ -11,5 +13,12 @@ from tests.compare import assert_same_rows
 def test_job_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     rows = assert_same_rows(df, sf001, REFERENCE_SQL[name])
-    if name not in ("catalog_key_check", "stock_policy_painting", "stock_policy_packaging"):
+    if name != "catalog_key_check":
         assert rows > 0
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    # The odd tables carry NULLs, repeated rows and repeated keys.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, REFERENCE_SQL[name])
