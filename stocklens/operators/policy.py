@@ -140,3 +140,12 @@ def reorder_points_compare(profile: DataFrame, stats: DataFrame, attributes: Dat
         frac,
         F.when(whole.isNotNull() & frac.isNotNull(), whole != frac).alias("differs"),
     )
+
+
+def status_by_group(report: DataFrame) -> DataFrame:
+    """Per group of a policy report: products reported and those whose minimum is too low."""
+    low = F.col("stock_status") == MIN_STOCK_TOO_LOW
+    return report.groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count(F.when(low, True)).alias("minimum_too_low"),
+    )

@@ -120,3 +120,14 @@ def order_review(review: DataFrame) -> DataFrame:
 def purchase_report(review: DataFrame) -> DataFrame:
     """Dashboard columns of the review, without supplier and value."""
     return review.select("due_date", "order_id", "code", "description", "order_check", "quantity", "reorder_point")
+
+
+def review_by_supplier(review: DataFrame) -> DataFrame:
+    """Per supplier (NULL for unknown ones): open lines, lines to review, and their values."""
+    flagged = F.col("order_check") == REVIEW_ORDER
+    return review.groupBy("supplier_name").agg(
+        F.count(F.lit(1)).alias("open_lines"),
+        F.count(F.when(flagged, True)).alias("review_lines"),
+        F.sum("line_value").cast("decimal(38,2)").alias("open_value"),
+        F.coalesce(F.sum(F.when(flagged, F.col("line_value"))), F.lit(0)).cast("decimal(38,2)").alias("review_value"),
+    )

@@ -201,6 +201,12 @@ def stock_report_other(spark: SparkSession, source_dir: str, as_of: dt.date | No
     )
 
 
+def stock_status_by_group(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per group, products in the flagship report and those whose minimum stock is too low."""
+    summary = policy.status_by_group(_stock(spark, source_dir).policy(as_of))
+    return summary.orderBy(F.desc("minimum_too_low"), F.asc_nulls_last("group_name"))
+
+
 def monthly_policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _stock(spark, source_dir)
     return policy.policy_history(model.weighted)
@@ -266,6 +272,12 @@ def purchase_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.order_review(_review(spark, source_dir))
 
 
+def review_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open purchase lines and lines to review per supplier, by review value."""
+    summary = purchasing.review_by_supplier(_review(spark, source_dir))
+    return summary.orderBy(F.desc("review_value"), F.asc_nulls_last("supplier_name"))
+
+
 def purchase_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.purchase_report(_review(spark, source_dir))
 

@@ -367,6 +367,20 @@ SELECT * FROM review ORDER BY supplier_name NULLS LAST, due_date NULLS LAST, cod
 PURCHASE_REPORT = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHASES, _REVIEW) + """
 SELECT due_date, order_id, code, description, order_check, quantity, reorder_point FROM review"""
 
+REVIEW_BY_SUPPLIER = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHASES, _REVIEW) + """
+SELECT supplier_name, CAST(count(*) AS BIGINT) AS open_lines,
+       CAST(count(*) FILTER (WHERE order_check = 'VERIFICAR ORDEM DE COMPRA') AS BIGINT) AS review_lines,
+       CAST(sum(line_value) AS DECIMAL(38,2)) AS open_value,
+       CAST(COALESCE(sum(line_value) FILTER (WHERE order_check = 'VERIFICAR ORDEM DE COMPRA'), 0) AS DECIMAL(38,2)) AS review_value
+FROM review GROUP BY supplier_name
+ORDER BY review_value DESC, supplier_name NULLS LAST"""
+
+STOCK_STATUS_BY_GROUP = _with(*_STOCK, _policy(22)) + """
+SELECT group_name, CAST(count(*) AS BIGINT) AS products,
+       CAST(count(*) FILTER (WHERE stock_status = 'estoque minimo abaixo do recomendado') AS BIGINT) AS minimum_too_low
+FROM policy WHERE month = (SELECT this_month FROM as_of)
+GROUP BY group_name ORDER BY minimum_too_low DESC, group_name NULLS LAST"""
+
 _SALES_LINES = """
 sales_lines AS (
     SELECT l.invoice_id, i.issued_at, l.code, l.quantity, l.price, l.discount_pct,
@@ -468,6 +482,8 @@ REFERENCE_SQL = {
     "purchase_schedule": PURCHASE_SCHEDULE,
     "purchase_review": PURCHASE_REVIEW,
     "purchase_report": PURCHASE_REPORT,
+    "review_by_supplier": REVIEW_BY_SUPPLIER,
+    "stock_status_by_group": STOCK_STATUS_BY_GROUP,
     "sales_lines": SALES_LINES,
     "invoice_totals": INVOICE_TOTALS,
     "monthly_net_sales": MONTHLY_NET_SALES,
