@@ -31,11 +31,6 @@ def half_away(col: Column) -> Column:
     return F.round(col, 0).cast("bigint")
 
 
-def to_decimal(col: Column, decimal_type: str) -> Column:
-    """A double as a decimal, rounded half away from zero at the type's scale."""
-    return col.cast(decimal_type)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Exact quotient of two whole numbers as decimal(38,18).
 

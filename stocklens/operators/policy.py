@@ -22,16 +22,14 @@ POLICY_COLUMNS = (
 )
 
 
-def monthly_levels(weighted: DataFrame) -> DataFrame:
-    """Per code and month with movement: the total, the product's attributes, the moving
-    averages and the mean and deviation of all the code's month totals.
+def monthly_with_attributes(weighted: DataFrame) -> DataFrame:
+    """Month totals per code with the product's attributes, in one aggregate.
 
-    One aggregate to months and one window pass over them; the product's attributes ride
-    along as grouping keys (they depend on the code alone), so no join back to a
-    dimension is needed and the aggregate stays a map-side-combining hash aggregate.
+    The attributes ride along as grouping keys (they depend on the code alone), so no
+    join back to a dimension is needed and the aggregate combines map-side.
     """
     q = F.col("quantity")
-    monthly = (
+    return (
         weighted.where(q.isNotNull())
         .groupBy(
             "code", "description", "group_name", "min_stock", "lead_time",
@@ -39,6 +37,16 @@ def monthly_levels(weighted: DataFrame) -> DataFrame:
         )
         .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"))
     )
+
+
+def monthly_from_tables(monthly: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The same rows from a stored monthly demand table and product dimension."""
+    return monthly.join(dimension, "code")
+
+
+def monthly_levels(monthly: DataFrame) -> DataFrame:
+    """Adds the moving averages and the moments of all the code's month totals in one window pass."""
+    q = F.col("quantity")
     whole = Window.partitionBy("code")
     ordered = Window.partitionBy("code").orderBy("month")
     return monthly.select(
@@ -51,12 +59,13 @@ def monthly_levels(weighted: DataFrame) -> DataFrame:
     )
 
 
-def policy_levels(weighted: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
+def policy_levels(monthly: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
     """Stock policy of every code for every month in which it moved.
 
+    ``monthly`` holds month totals with product attributes (``monthly_with_attributes``).
     Columns: code, month, the policy columns, monthly_stddev and stock_status.
     """
-    levels = monthly_levels(weighted)
+    levels = monthly_levels(monthly)
     n, total = F.col("_n"), F.col("_total")
     mean = F.round(ratio(total, n), 0).cast("bigint")
     s = sample_stddev(n, total, F.col("_total_sq")).cast(DEC_STDDEV)
@@ -81,7 +90,7 @@ def policy_levels(weighted: DataFrame, settings: PolicySettings = PolicySettings
 
 
 def stock_policy(
-    weighted: DataFrame,
+    monthly: DataFrame,
     as_of: dt.date,
     *,
     previous: bool = False,
@@ -93,6 +102,7 @@ def stock_policy(
 ) -> DataFrame:
     """Policy rows of the codes that moved in the reported month.
 
+    ``monthly`` holds month totals with product attributes (``monthly_with_attributes``).
     The reported month is ``as_of``'s, or with ``previous`` the one before it: within the
     same year unless ``wrap_year``, so January then reports nothing. ``include`` keeps
     only those group names and ``exclude`` drops them (NULL groups stay), compared exactly.
@@ -101,7 +111,7 @@ def stock_policy(
         month = previous_month(as_of, wrap_year)
     else:
         month = dt.date(as_of.year, as_of.month, 1)
-    rows = weighted
+    rows = monthly
     if include is not None:
         rows = rows.where(F.col("group_name").isin(list(include)))
     if exclude is not None:
@@ -112,9 +122,9 @@ def stock_policy(
     return levels.where(in_month).select(*columns)
 
 
-def policy_history(weighted: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
+def policy_history(monthly: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
     """The flagship policy row of every code for every month it moved, as if run then."""
-    return policy_levels(weighted, settings).select(
+    return policy_levels(monthly, settings).select(
         "code", "month", *POLICY_COLUMNS[1:], "stock_status"
     )
 

@@ -50,7 +50,7 @@ class StockModel:
 
     def policy(self, as_of: dt.date | None, **kwargs) -> DataFrame:
         as_of = as_of or self.latest_movement_date()
-        return policy.stock_policy(self.weighted, as_of, **kwargs)
+        return policy.stock_policy(policy.monthly_with_attributes(self.weighted), as_of, **kwargs)
 
 
 def _stock(spark: SparkSession, source_dir: str, fan_out: bool = True) -> StockModel:
@@ -209,7 +209,7 @@ def stock_status_by_group(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 def monthly_policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _stock(spark, source_dir)
-    return policy.policy_history(model.weighted)
+    return policy.policy_history(policy.monthly_with_attributes(model.weighted))
 
 
 def reorder_points_compare(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
         as_of = (latest or dt.datetime.now()).date()
 
     def report(**kwargs) -> DataFrame:
-        return policy.stock_policy(weighted, as_of, **kwargs)
+        return policy.stock_policy(policy.monthly_from_tables(monthly, dimension), as_of, **kwargs)
 
     store("stock_policy", report().orderBy(F.asc_nulls_last("description"), "code"))
     store(

@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for: AQE re-plans joins and coalesces partitions at
 # run time, splits skewed join partitions (one product holds a large share of all
 # issue lines), and turns a join into a broadcast only when the measured side is small.
+# On a cluster, start with many shuffle partitions (about total shuffle bytes / 128 MB)
+# and let AQE coalesce them toward the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",

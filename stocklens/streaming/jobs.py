@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stocklens.config import MovementSettings, PurchaseSettings, SalesScope
 from stocklens.functions.dates import month_start, timestamp_literal
 from stocklens.functions.numeric import truncate
-from stocklens.operators import movements, purchasing, sales
+from stocklens.operators import movements, purchasing
 from stocklens.schemas import ERP_SCHEMAS
 from stocklens.sources.tables import ErpTables
 from stocklens.streaming.upsert import upsert

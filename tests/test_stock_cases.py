@@ -107,7 +107,7 @@ def test_january_reports_nothing_unless_the_year_wraps(model):
 
 
 def test_history_restricted_to_a_month_equals_the_report(model):
-    history = policy.policy_history(model.weighted)
+    history = policy.policy_history(policy.monthly_with_attributes(model.weighted))
     july = by_code(history.where("month = date'2025-07-01'").drop("month"))
     report = by_code(model.policy(dt.date(2025, 7, 20)))
     assert july == report
