@@ -17,6 +17,11 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "MM")
 
 
+def month_of(df) -> Column:
+    """The month column of a demand frame: ``month`` when present, else from ``moved_at``."""
+    return F.col("month") if "month" in df.columns else month_start(F.col("moved_at"))
+
+
 def timestamp_literal(value: dt.datetime | dt.date) -> Column:
     """A time-zone-free timestamp literal; comparing with it reaches the Parquet scan."""
     if not isinstance(value, dt.datetime):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.functions.dates import month_start
+from stocklens.functions.dates import month_of
 from stocklens.functions.numeric import (
     DEC_MEAN,
     DEC_MEDIAN,
@@ -28,25 +28,37 @@ def _by_month():
     return Window.partitionBy("code").orderBy("month")
 
 
+def month_totals(weighted: DataFrame, *keys: str) -> DataFrame:
+    """Total quantity per ``keys`` and calendar month, for months with a non-NULL quantity.
+
+    NULL quantities are dropped by the aggregate itself and empty months after it, so
+    the input plan is the same for every report built on the demand histogram and
+    Spark reuses its exchange instead of recomputing it.
+    """
+    q = F.col("quantity")
+    return (
+        weighted.groupBy(*keys, month_of(weighted).alias("month"))
+        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"))
+        .where(F.col("quantity").isNotNull())
+    )
+
+
 def monthly_demand(weighted: DataFrame) -> DataFrame:
     """Total quantity per code and calendar month that had a non-NULL quantity.
 
     Partial aggregation runs before the shuffle, so a product holding a large share
     of all lines reaches the exchange as a few rows per month.
     """
-    return (
-        weighted.where(F.col("quantity").isNotNull())
-        .groupBy("code", month_start(F.col("moved_at")).alias("month"))
-        .agg(F.sum(F.col("quantity") * F.col("weight")).cast("bigint").alias("quantity"))
-    )
+    return month_totals(weighted, "code")
 
 
 def line_stats(weighted: DataFrame) -> DataFrame:
-    """Distribution of single movement quantities per code (each copy counts)."""
-    aggs = weighted.where(F.col("quantity").isNotNull()).groupBy("code").agg(
-        *distribution_aggs("quantity", "weight", "d")
-    )
-    return aggs.select("code", *distribution_columns("d", "line"))
+    """Distribution of single movement quantities per code (each copy counts).
+
+    NULL quantities are ignored by every aggregate; codes without any value drop out.
+    """
+    aggs = weighted.groupBy("code").agg(*distribution_aggs("quantity", "weight", "d"))
+    return aggs.where(F.col("d_n").isNotNull()).select("code", *distribution_columns("d", "line"))
 
 
 def monthly_stats(monthly: DataFrame) -> DataFrame:
@@ -116,11 +128,7 @@ def demand_profile(weighted: DataFrame, working_days: int = 22) -> DataFrame:
     averages and the whole-history statistics.
     """
     q = F.col("quantity")
-    monthly = (
-        weighted.where(q.isNotNull())
-        .groupBy("code", "lead_time", month_start(F.col("moved_at")).alias("month"))
-        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"))
-    )
+    monthly = month_totals(weighted, "code", "lead_time")
     whole = Window.partitionBy("code")
     ordered = _by_month()
     quartiles = F.percentile(q, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import ratio, rounded_ratio
+from stocklens.operators.movements import least_description
 
 
 def group_frequency(weighted: DataFrame) -> DataFrame:
@@ -34,8 +35,7 @@ def group_frequency(weighted: DataFrame) -> DataFrame:
 
 def product_descriptions(weighted: DataFrame) -> DataFrame:
     """The least non-NULL description of each code, comparing bytes."""
-    # A hash de-duplication first; the string minimum then sorts only the distinct rows.
-    return weighted.select("code", "description").distinct().groupBy("code").agg(F.min("description").alias("description"))
+    return least_description(weighted, ["code"])
 
 
 def product_frequency(weighted: DataFrame) -> DataFrame:

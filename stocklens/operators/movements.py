@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import MovementSettings
-from stocklens.functions.dates import timestamp_literal
+from stocklens.functions.dates import month_start, timestamp_literal
 from stocklens.functions.numeric import truncate
 
 MOVEMENT_COLUMNS = ("code", "description", "moved_at", "quantity", "group_name", "min_stock", "lead_time")
@@ -89,6 +89,20 @@ def weighted_movements(tables, settings: MovementSettings = MovementSettings())
     )
 
 
+def demand_histogram(weighted: DataFrame) -> DataFrame:
+    """Copies per product, month and quantity: the compact form of the movements.
+
+    Every demand statistic (sums, moments, exact quantiles, counts per group) can be
+    computed from it, so the large fact side is read and shuffled once; its size is
+    bounded by products x months x distinct quantities, not by the number of lines.
+    Columns: the product attributes, ``month``, ``quantity`` and ``weight``.
+    """
+    return weighted.groupBy(
+        "code", "description", "group_name", "min_stock", "lead_time",
+        month_start(F.col("moved_at")).alias("month"), "quantity",
+    ).agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
 def expand(weighted: DataFrame) -> DataFrame:
     """The movement fact table: each weighted row repeated ``weight`` times (no shuffle)."""
     copies = F.explode(F.array_repeat(F.lit(True), F.col("weight").cast("int")))
@@ -118,15 +132,24 @@ def stage_movements(movements: DataFrame) -> DataFrame:
     )
 
 
+def least_description(weighted: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the least non-NULL description, comparing bytes (NULL when all are NULL).
+
+    Rows are first combined per description with a hash aggregate that counts them,
+    then a window over those few rows picks the least; a plain ``min`` on text would
+    sort every input row instead.
+    """
+    combined = weighted.groupBy(*keys, "description").agg(F.sum("weight").alias("_rows"))
+    first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("description"))
+    return combined.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).select(*keys, "description")
+
+
 def product_attributes(weighted: DataFrame) -> DataFrame:
     """One row per code, group, minimum stock and lead time of the movements.
 
     description is the least non-NULL one, comparing bytes. Lead time is as stored.
     """
-    keys = ["code", "group_name", "min_stock", "lead_time"]
-    # A hash de-duplication first; the string minimum then sorts only the distinct rows.
-    distinct = weighted.select(*keys, "description").distinct()
-    return distinct.groupBy(*keys).agg(F.min("description").alias("description"))
+    return least_description(weighted, ["code", "group_name", "min_stock", "lead_time"])
 
 
 def product_dimension(weighted: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import MIN_STOCK_SUFFICIENT, MIN_STOCK_TOO_LOW, PolicySettings
-from stocklens.functions.dates import month_start, previous_month
+from stocklens.functions.dates import previous_month
+from stocklens.operators.demand import month_totals
 from stocklens.functions.numeric import DEC_STDDEV, half_away, half_even, ratio, sample_stddev, square
 
 POLICY_COLUMNS = (
@@ -28,15 +29,7 @@ def monthly_with_attributes(weighted: DataFrame) -> DataFrame:
     The attributes ride along as grouping keys (they depend on the code alone), so no
     join back to a dimension is needed and the aggregate combines map-side.
     """
-    q = F.col("quantity")
-    return (
-        weighted.where(q.isNotNull())
-        .groupBy(
-            "code", "description", "group_name", "min_stock", "lead_time",
-            month_start(F.col("moved_at")).alias("month"),
-        )
-        .agg(F.sum(q * F.col("weight")).cast("bigint").alias("quantity"))
-    )
+    return month_totals(weighted, "code", "description", "group_name", "min_stock", "lead_time")
 
 
 def monthly_from_tables(monthly: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -31,14 +31,21 @@ from stocklens.sources.tables import ErpTables
 class StockModel:
     """The shared intermediate results of the stock reports, built lazily from one set of tables."""
 
-    def __init__(self, tables: ErpTables, settings: MovementSettings = MovementSettings()):
+    def __init__(self, tables: ErpTables, settings: MovementSettings = MovementSettings(), shared: bool = False):
+        """With ``shared``, every statistic derives from one compact histogram of the
+        movements, so a report with several branches reads and shuffles the fact rows
+        once (Spark reuses the histogram's exchange). A single-branch report is cheaper
+        without it: it aggregates the movement rows directly.
+        """
         self.tables = tables
         self.weighted = movements.weighted_movements(tables, settings)
-        self.monthly = demand.monthly_demand(self.weighted)
+        self.histogram = movements.demand_histogram(self.weighted)
+        self.base = self.histogram if shared else self.weighted
+        self.monthly = demand.monthly_demand(self.base)
         self.monthly_stats = demand.monthly_stats(self.monthly)
-        self.line_stats = demand.line_stats(self.weighted)
-        self.attributes = movements.product_attributes(self.weighted)
-        self.dimension = movements.product_dimension(self.weighted)
+        self.line_stats = demand.line_stats(self.base)
+        self.attributes = movements.product_attributes(self.base)
+        self.dimension = movements.product_dimension(self.base)
 
     def latest_movement_date(self) -> dt.date:
         """Date of the latest qualifying movement: the default reporting date."""
@@ -46,15 +53,15 @@ class StockModel:
         return (latest or dt.datetime.now()).date()
 
     def profile(self) -> DataFrame:
-        return demand.demand_profile(self.weighted)
+        return demand.demand_profile(self.base)
 
     def policy(self, as_of: dt.date | None, **kwargs) -> DataFrame:
         as_of = as_of or self.latest_movement_date()
-        return policy.stock_policy(policy.monthly_with_attributes(self.weighted), as_of, **kwargs)
+        return policy.stock_policy(policy.monthly_with_attributes(self.base), as_of, **kwargs)
 
 
-def _stock(spark: SparkSession, source_dir: str, fan_out: bool = True) -> StockModel:
-    return StockModel(ErpTables(spark, source_dir), MovementSettings(fan_out=fan_out))
+def _stock(spark: SparkSession, source_dir: str, fan_out: bool = True, shared: bool = False) -> StockModel:
+    return StockModel(ErpTables(spark, source_dir), MovementSettings(fan_out=fan_out), shared=shared)
 
 
 def _by(df: DataFrame, *columns) -> DataFrame:
@@ -114,7 +121,7 @@ def staged_monthly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def combined_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = _stock(spark, source_dir)
+    model = _stock(spark, source_dir, shared=True)
     return demand.combined_stats(
         demand.stage_stats(model.line_stats, "line"), demand.stage_stats(model.monthly_stats, "monthly")
     )
@@ -209,11 +216,11 @@ def stock_status_by_group(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 def monthly_policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _stock(spark, source_dir)
-    return policy.policy_history(policy.monthly_with_attributes(model.weighted))
+    return policy.policy_history(policy.monthly_with_attributes(model.base))
 
 
 def reorder_points_compare(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = _stock(spark, source_dir)
+    model = _stock(spark, source_dir, shared=True)
     return policy.reorder_points_compare(model.profile(), model.monthly_stats, model.attributes)
 
 
@@ -221,20 +228,20 @@ def reorder_points_compare(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def group_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return frequency.group_frequency(_stock(spark, source_dir).weighted)
+    return frequency.group_frequency(_stock(spark, source_dir).base)
 
 
 def product_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = frequency.product_frequency(_stock(spark, source_dir).weighted)
+    report = frequency.product_frequency(_stock(spark, source_dir).base)
     return report.orderBy(F.desc_nulls_last("group_count"), F.desc_nulls_last("item_count"), "group_name", "code")
 
 
 def product_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = _stock(spark, source_dir)
+    model = _stock(spark, source_dir, shared=True)
     combined = demand.combined_stats(
         demand.stage_stats(model.line_stats, "line"), demand.stage_stats(model.monthly_stats, "monthly")
     ).drop("monthly_sum")
-    shares = frequency.product_frequency(model.weighted).select("code", "group_count", "item_count", "share")
+    shares = frequency.product_frequency(model.base).select("code", "group_count", "item_count", "share")
     joined = model.dimension.select("code", "description", "group_name").join(combined, "code").join(shares, "code")
     return joined.orderBy(F.desc_nulls_last("group_count"), F.desc_nulls_last("share"), "code")
 
