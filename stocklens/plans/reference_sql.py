@@ -424,13 +424,34 @@ months AS (
 ),
 variability AS (
     SELECT code, product_ref, min(quantity) AS qty_min, max(quantity) AS qty_max, CAST(sum(quantity) AS BIGINT) AS qty_sum,
-           avg(quantity) AS qty_mean, var_samp(quantity) AS qty_variance, stddev_samp(quantity) AS qty_stddev,
+               CAST(sum(quantity) AS DOUBLE) / count(*) AS qty_mean,
+           var_samp(quantity) AS qty_variance, stddev_samp(quantity) AS qty_stddev,
            max(quantity) - min(quantity) AS qty_range
     FROM months GROUP BY code, product_ref
 )"""
 
 SALES_VARIABILITY = _with(_SALES_LINES, _VARIABILITY) + "SELECT * FROM variability"
 
+# The text shows the double nearest to the exact variance, so it is formed from integer
+# sums with a single division. DuckDB prints doubles in their shortest round-trip form,
+# positionally below 1e16.
+_VARIABILITY_EXACT = _VARIABILITY.replace(
+    "var_samp(quantity) AS qty_variance, stddev_samp(quantity) AS qty_stddev",
+    "CASE WHEN count(*) > 1 THEN CAST(count(*) * sum(CAST(quantity AS HUGEINT) * quantity) - sum(quantity) * sum(quantity) AS DOUBLE)"
+    " / CAST(count(*) * (count(*) - 1) AS DOUBLE) END AS qty_variance,"
+    " sqrt(CASE WHEN count(*) > 1 THEN CAST(count(*) * sum(CAST(quantity AS HUGEINT) * quantity) - sum(quantity) * sum(quantity) AS DOUBLE)"
+    " / CAST(count(*) * (count(*) - 1) AS DOUBLE) END) AS qty_stddev",
+)
+
+SALES_REPORT_EXPORT = _with(_SALES_LINES, _VARIABILITY_EXACT) + """
+SELECT code, COALESCE(product_ref, '') AS product_ref,
+       CAST(qty_min AS VARCHAR) AS qty_min, CAST(qty_max AS VARCHAR) AS qty_max, CAST(qty_sum AS VARCHAR) AS qty_sum,
+       COALESCE(replace(CAST(qty_mean AS VARCHAR), '.', ','), 'nan') AS qty_mean,
+       COALESCE(replace(CAST(qty_variance AS VARCHAR), '.', ','), 'nan') AS qty_variance,
+       COALESCE(replace(CAST(qty_stddev AS VARCHAR), '.', ','), 'nan') AS qty_stddev,
+       CAST(qty_range AS VARCHAR) AS qty_range
+FROM variability ORDER BY variability.product_ref NULLS LAST, code DESC"""
+
 SALES_VARIABILITY_ALL_SCOPES = _with(_SALES_LINES) + """
 , months AS (
     SELECT code, brand_name, group_id, product_ref, CAST(year(issued_at) AS INTEGER) AS year, month(issued_at) AS month,
@@ -488,5 +509,6 @@ REFERENCE_SQL = {
     "invoice_totals": INVOICE_TOTALS,
     "monthly_net_sales": MONTHLY_NET_SALES,
     "sales_variability": SALES_VARIABILITY,
+    "sales_report_export": SALES_REPORT_EXPORT,
     "sales_variability_all_scopes": SALES_VARIABILITY_ALL_SCOPES,
 }
