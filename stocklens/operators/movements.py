@@ -53,7 +53,7 @@ def attended_requisition_counts(requisitions: DataFrame, requisition_lines: Data
 def weighted_movements(tables, settings: MovementSettings = MovementSettings()) -> DataFrame:
     """One row per qualifying issue line, with ``weight`` = the number of copies it stands for.
 
-    Columns: the movement columns plus ``issue_id`` and ``weight``. Without fan-out every
+    Columns: the movement columns plus ``issue_id``, ``posted_at`` and ``weight``. Without fan-out every
     weight is 1. Products and groups are joined one at a time, so Spark can broadcast
     each on its measured size and drop other products' lines before the header join;
     the header and requisition joins on the document number share one partitioning.
@@ -68,7 +68,7 @@ def weighted_movements(tables, settings: MovementSettings = MovementSettings())
     )
     headers = tables.issue_headers.where(
         F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1))
-    ).select("issue_id", "moved_at")
+    ).select("issue_id", "moved_at", "posted_at")
     issues = lines.join(headers, "issue_id")
     if settings.fan_out:
         counts = attended_requisition_counts(tables.requisitions, tables.requisition_lines, settings.attended_status)
@@ -85,6 +85,7 @@ def weighted_movements(tables, settings: MovementSettings = MovementSettings())
         truncate(F.col("min_stock")).alias("min_stock"),
         F.col("lead_time").cast("bigint").alias("lead_time"),
         "issue_id",
+        "posted_at",
         weight.alias("weight"),
     )
 
@@ -185,3 +186,21 @@ def demand_inflation(weighted: DataFrame) -> DataFrame:
         F.col("quantity").cast("bigint"),
         (F.col("rows").cast("double") / F.col("base_rows").cast("double")).alias("inflation"),
     )
+
+
+def late_postings(weighted: DataFrame) -> DataFrame:
+    """Per month of movement: demand posted after the month had closed.
+
+    A line is late when its document was entered on or after the first day of the
+    following month, so it changed that month's totals after month-end reports ran.
+    """
+    month = month_start(F.col("moved_at"))
+    late = F.col("posted_at") >= F.add_months(month, 1).cast("timestamp_ntz")
+    w, q = F.col("weight"), F.col("quantity")
+    return weighted.groupBy(month.alias("month")).agg(
+        F.sum(w).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(late, w)), F.lit(0)).cast("bigint").alias("late_lines"),
+        F.sum(q * w).cast("bigint").alias("quantity"),
+        F.sum(F.when(late, q * w)).cast("bigint").alias("late_quantity"),
+        F.max(F.when(late, F.datediff(F.col("posted_at").cast("date"), F.col("moved_at").cast("date")))).alias("max_delay_days"),
+    )

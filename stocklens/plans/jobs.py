@@ -91,6 +91,11 @@ def demand_inflation_by_product(spark: SparkSession, source_dir: str) -> DataFra
     return movements.demand_inflation(_stock(spark, source_dir).weighted)
 
 
+def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of movement, lines and quantity posted after the month had closed."""
+    return movements.late_postings(_stock(spark, source_dir).weighted).orderBy("month")
+
+
 def movement_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = movements.stage_movements(_stock(spark, source_dir).weighted)
     return quality.null_report(staged)

@@ -303,6 +303,18 @@ SELECT code, CAST(base_rows AS BIGINT) AS base_rows, CAST(rows AS BIGINT) AS row
 FROM b JOIN f USING (code)"""
 )
 
+LATE_POSTINGS = _with(_MOVEMENTS.replace("h.moved_at,", "h.moved_at, h.posted_at,", 1)) + """
+, marked AS (
+    SELECT CAST(date_trunc('month', moved_at) AS DATE) AS month, quantity,
+           posted_at >= date_trunc('month', moved_at) + INTERVAL 1 MONTH AS late,
+           date_diff('day', CAST(moved_at AS DATE), CAST(posted_at AS DATE)) AS delay
+    FROM movements
+)
+SELECT month, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(quantity) FILTER (WHERE late) AS BIGINT) AS late_quantity,
+       CAST(max(delay) FILTER (WHERE late) AS INTEGER) AS max_delay_days
+FROM marked GROUP BY month ORDER BY month"""
+
 MOVEMENT_NULL_REPORT = _with(_MOVEMENTS) + """
 SELECT 'code' AS column_name, CAST(count(*) FILTER (WHERE code IS NULL) AS BIGINT) AS null_count FROM movements
 UNION ALL SELECT 'description', CAST(count(*) FILTER (WHERE description IS NULL) AS BIGINT) FROM movements
@@ -496,6 +508,7 @@ REFERENCE_SQL = {
     "product_statistics": PRODUCT_STATISTICS,
     "demand_inflation_by_product": DEMAND_INFLATION_BY_PRODUCT,
     "movement_null_report": MOVEMENT_NULL_REPORT,
+    "late_postings": LATE_POSTINGS,
     "catalog_key_check": CATALOG_KEY_CHECK,
     "extract_purchases": EXTRACT_PURCHASES,
     "staged_purchases": STAGED_PURCHASES,
