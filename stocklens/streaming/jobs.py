@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +32,32 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _use_rocksdb(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+
+def _stored(df: DataFrame, folder: str | None) -> DataFrame:
+    """The static side of a stream-static join, written once per run when a folder is given.
+
+    Spark re-executes a static side on every micro-batch; a stored copy turns that into
+    a plain scan.
+    """
+    if folder is None:
+        return df
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def movement_stream(spark: SparkSession, headers: DataFrame, lines: DataFrame, tables: ErpTables,
-                    settings: MovementSettings = MovementSettings()) -> DataFrame:
+                    settings: MovementSettings = MovementSettings(), lookup_dir: str | None = None) -> DataFrame:
     """Qualifying movement rows (with ``weight``) from streams of headers and lines.
 
     Lines and headers meet in a stream-stream inner join on the document number,
-    whichever arrives first; requisitions and the catalogue are static tables.
+    whichever arrives first; requisition counts and the catalogue are static tables,
+    stored under ``lookup_dir`` for the run when it is given.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    _use_rocksdb(spark)
     dated = lines.select("issue_id", "code", "quantity").join(
         headers.where(F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1))).select(
             F.col("issue_id").alias("h_issue_id"), "moved_at"
@@ -47,11 +66,15 @@ def movement_stream(spark: SparkSession, headers: DataFrame, lines: DataFrame, t
     ).drop("h_issue_id")
     if settings.fan_out:
         counts = movements.attended_requisition_counts(tables.requisitions, tables.requisition_lines, settings.attended_status)
+        counts = _stored(counts, lookup_dir and f"{lookup_dir}/requisition_counts")
         dated = dated.join(counts.withColumnRenamed("requisition_id", "issue_id"), "issue_id", "left")
         weight = F.coalesce(F.col("attended_lines"), F.lit(1)).cast("bigint")
     else:
         weight = F.lit(1).cast("bigint")
-    catalog = movements.active_catalog(tables.products, tables.product_groups, settings)
+    catalog = _stored(
+        movements.active_catalog(tables.products, tables.product_groups, settings),
+        lookup_dir and f"{lookup_dir}/catalog",
+    )
     return dated.join(catalog, "code").select(
         "code", "description", "moved_at", truncate(F.col("quantity")).alias("quantity"),
         "group_name", "min_stock", "lead_time", "issue_id", weight.alias("weight"),
@@ -60,9 +83,15 @@ def movement_stream(spark: SparkSession, headers: DataFrame, lines: DataFrame, t
 
 def start_movements(spark: SparkSession, header_folder: str, line_folder: str, tables: ErpTables,
                     output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append movement rows (expanded per requisition line) to the Parquet table ``output``."""
+    """Append movement rows (expanded per requisition line) to the Parquet table ``output``.
+
+    Requisition counts and the catalogue are read once per start, next to the checkpoint,
+    so a restart picks up catalogue changes.
+    """
+    lookups = f"{checkpoint.rstrip('/')}-lookups/{uuid.uuid4().hex}"
     weighted = movement_stream(
-        spark, read_landing(spark, "issue_headers", header_folder), read_landing(spark, "issue_lines", line_folder), tables
+        spark, read_landing(spark, "issue_headers", header_folder), read_landing(spark, "issue_lines", line_folder),
+        tables, lookup_dir=lookups,
     )
     return _run(movements.expand(weighted).writeStream.format("parquet").option("path", output), checkpoint, available_now)
 
@@ -140,7 +169,7 @@ def start_purchase_review(spark: SparkSession, header_folder: str, line_folder:
                           profile: DataFrame, output: str, checkpoint: str,
                           settings: PurchaseSettings = PurchaseSettings(), available_now: bool = True) -> StreamingQuery:
     """Review open purchase lines as orders arrive, against a demand profile fixed for the run."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    _use_rocksdb(spark)
     headers = read_landing(spark, "purchase_headers", header_folder)
     lines = read_landing(spark, "purchase_lines", line_folder)
     extracted = purchasing.extract_purchases(lines, headers, tables.suppliers, settings)
