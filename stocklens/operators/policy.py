@@ -84,7 +84,7 @@ def policy_levels(monthly: DataFrame, settings: PolicySettings = PolicySettings(
 
 def stock_policy(
     monthly: DataFrame,
-    as_of: dt.date,
+    as_of: dt.date | None = None,
     *,
     previous: bool = False,
     wrap_year: bool = False,
@@ -97,22 +97,40 @@ def stock_policy(
 
     ``monthly`` holds month totals with product attributes (``monthly_with_attributes``).
     The reported month is ``as_of``'s, or with ``previous`` the one before it: within the
-    same year unless ``wrap_year``, so January then reports nothing. ``include`` keeps
-    only those group names and ``exclude`` drops them (NULL groups stay), compared exactly.
+    same year unless ``wrap_year``, so January then reports nothing. Without ``as_of``
+    the report is as of the latest month with demand. ``include`` keeps only those
+    group names and ``exclude`` drops them (NULL groups stay), compared exactly.
     """
-    if previous:
-        month = previous_month(as_of, wrap_year)
-    else:
-        month = dt.date(as_of.year, as_of.month, 1)
-    rows = monthly
+    groups = F.lit(True)
     if include is not None:
-        rows = rows.where(F.col("group_name").isin(list(include)))
+        groups = groups & F.col("group_name").isin(list(include))
     if exclude is not None:
-        rows = rows.where(F.col("group_name").isNull() | ~F.col("group_name").isin(list(exclude)))
-    levels = policy_levels(rows, settings)
-    in_month = F.col("month") == F.lit(month) if month is not None else F.lit(False)
+        groups = groups & (F.col("group_name").isNull() | ~F.col("group_name").isin(list(exclude)))
     columns = [*POLICY_COLUMNS, *(["monthly_stddev"] if with_stddev else []), "stock_status"]
-    return levels.where(in_month).select(*columns)
+    if as_of is not None:
+        month = previous_month(as_of, wrap_year) if previous else dt.date(as_of.year, as_of.month, 1)
+        in_month = F.col("month") == F.lit(month) if month is not None else F.lit(False)
+        # The group depends on the code alone, so it can be filtered before the window.
+        return policy_levels(monthly.where(groups), settings).where(in_month).select(*columns)
+    reported = latest_reported_month(monthly, previous, wrap_year)
+    levels = policy_levels(monthly, settings)
+    chosen = levels.join(F.broadcast(reported), levels["month"] == reported["_reported"])
+    return chosen.where(groups).select(*columns)
+
+
+def latest_reported_month(monthly: DataFrame, previous: bool = False, wrap_year: bool = False) -> DataFrame:
+    """One row: the latest month with demand, or the month before it.
+
+    It is an aggregate of the same monthly rows the report reads, so Spark reuses their
+    exchange; being a single row, it is broadcast. ``previous`` without ``wrap_year``
+    gives no row in January.
+    """
+    latest = monthly.agg(F.max("month").alias("_latest"))
+    if not previous:
+        return latest.select(F.col("_latest").alias("_reported"))
+    if not wrap_year:
+        latest = latest.where(F.month("_latest") > 1)
+    return latest.select(F.add_months("_latest", -1).alias("_reported"))
 
 
 def policy_history(monthly: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:

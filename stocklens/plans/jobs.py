@@ -1,8 +1,8 @@
 """Jobs from the ERP tables in a folder to one report each.
 
 Every job takes ``(spark, source_dir)`` and returns a lazy DataFrame. Jobs that
-report on a month take ``as_of``; without one they report as of the latest
-movement in the data.
+report on a month take ``as_of``; without one they report as of the latest month
+with demand in the data.
 """
 
 from __future__ import annotations
@@ -47,16 +47,10 @@ class StockModel:
         self.attributes = movements.product_attributes(self.base)
         self.dimension = movements.product_dimension(self.base)
 
-    def latest_movement_date(self) -> dt.date:
-        """Date of the latest qualifying movement: the default reporting date."""
-        latest = self.weighted.agg(F.max("moved_at").alias("latest")).first()["latest"]
-        return (latest or dt.datetime.now()).date()
-
     def profile(self) -> DataFrame:
         return demand.demand_profile(self.base)
 
     def policy(self, as_of: dt.date | None, **kwargs) -> DataFrame:
-        as_of = as_of or self.latest_movement_date()
         return policy.stock_policy(policy.monthly_with_attributes(self.base), as_of, **kwargs)
 
 

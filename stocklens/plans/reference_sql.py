@@ -4,7 +4,7 @@ Each constant states what one report returns, independently of the Spark code: t
 requisition fan-out is a literal many-to-many join here, quantiles and deviations
 are the database's own, and dates are parsed with ``strptime``. The test suite runs
 each statement on the same Parquet files and compares the rows with the Spark job.
-Reports that take a reporting date use the latest qualifying movement, as the jobs do.
+Reports that take a reporting date use the latest month with demand, as the jobs do.
 """
 
 # Stock movements, repeated once per attended requisition line of the same document.
@@ -119,7 +119,7 @@ policy AS (
                 ELSE 'estoque minimo acima do recomendado' END AS stock_status
     FROM averages a JOIN moments m USING (code) JOIN dimension d USING (code)
 ),
-as_of AS (SELECT CAST(date_trunc('month', max(moved_at)) AS DATE) AS this_month FROM movements)"""
+as_of AS (SELECT max(month) AS this_month FROM monthly)"""
 
 
 def _with(*ctes: str) -> str:

@@ -76,8 +76,8 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
     view("staged_movements", movements.stage_movements(spark.read.parquet(f"{run_dir}/extract_movements")))
 
     if as_of is None:
-        latest = weighted.agg(F.max("moved_at")).first()[0]
-        as_of = (latest or dt.datetime.now()).date()
+        # The latest month with demand, as the reports default to.
+        as_of = monthly.agg(F.max("month")).first()[0] or dt.date.today()
 
     def report(**kwargs) -> DataFrame:
         return policy.stock_policy(policy.monthly_from_tables(monthly, dimension), as_of, **kwargs)
