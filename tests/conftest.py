@@ -15,7 +15,11 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="stocklens-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="stocklens-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
