@@ -87,9 +87,13 @@ def _schedule_columns(staged: DataFrame) -> DataFrame:
 
 
 def purchase_schedule(staged: DataFrame) -> DataFrame:
-    """Delivery schedule by supplier, then due date; NULLs last."""
+    """Delivery schedule by supplier, then due date; NULLs last.
+
+    Order and code break ties, so a supplier with many lines on one date still spreads
+    over several range partitions of the sort.
+    """
     return _schedule_columns(staged).orderBy(
-        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date")
+        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), "order_id", F.asc_nulls_last("code")
     )
 
 
@@ -113,7 +117,7 @@ def purchase_review(staged: DataFrame, profile: DataFrame, settings: PurchaseSet
 def order_review(review: DataFrame) -> DataFrame:
     """The published order of the review: supplier, due date, code, NULLs last."""
     return review.orderBy(
-        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), F.asc_nulls_last("code")
+        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), F.asc_nulls_last("code"), "order_id"
     )
 
 
