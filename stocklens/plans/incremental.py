@@ -2,10 +2,12 @@
 
 Instead of reloading everything every minute, a run merges only the issue documents
 posted after the high-water mark of the last committed run. The movement table is
-stored partitioned by the run that wrote each row; a document's current rows are
-those of the latest run that carried it, so re-merging a document replaces it.
-A run writes its partition first and commits its mark last: a failed run leaves the
-previous mark, and retrying it rewrites the same partition.
+stored partitioned by the run that wrote each row. When a run carries a document
+that an earlier run already stored, it records the earlier (document, run) pair as
+superseded; readers drop superseded rows with an anti-join against that small table,
+so reading never regroups the whole movement table. A run writes its partitions
+first and commits its mark last: a failed run leaves the previous mark, and retrying
+it rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -43,12 +45,22 @@ def last_commit(spark: SparkSession, target: str) -> tuple[int, dt.datetime | No
     return int(row["run"]), dt.datetime.fromisoformat(row["mark"])
 
 
+def _superseded(spark: SparkSession, target: str, committed: int) -> DataFrame | None:
+    try:
+        pairs = spark.read.parquet(f"{target}/_superseded")
+    except Exception:  # no document merged twice yet
+        return None
+    return pairs.where(F.col("_by_run") <= committed).select("issue_id", RUN)
+
+
 def current_movements(spark: SparkSession, target: str) -> DataFrame:
     """The stored movement table: each document's rows from the latest run that merged it."""
     committed, _ = last_commit(spark, target)
     stored = spark.read.parquet(f"{target}/movements").where(F.col(RUN) <= committed)
-    latest = stored.groupBy("issue_id").agg(F.max(RUN).alias("_latest"))
-    return stored.join(latest, "issue_id").where(F.col(RUN) == F.col("_latest")).select(*movements.MOVEMENT_COLUMNS)
+    superseded = _superseded(spark, target, committed)
+    if superseded is not None:
+        stored = stored.join(superseded, ["issue_id", RUN], "left_anti")
+    return stored.select(*movements.MOVEMENT_COLUMNS)
 
 
 def refresh_movements(spark: SparkSession, tables: ErpTables, target: str, until: dt.datetime | None = None,
@@ -71,6 +83,7 @@ def refresh_movements(spark: SparkSession, tables: ErpTables, target: str, until
     copies = F.explode(F.array_repeat(F.lit(True), F.col("weight").cast("int")))
     expanded = weighted.select(*movements.MOVEMENT_COLUMNS, "issue_id", copies.alias("_copy")).drop("_copy")
     this_run = run + 1
+    _record_superseded(spark, target, new_headers.select("issue_id"), run, this_run)
     (
         expanded.withColumn(RUN, F.lit(this_run))
         .write.mode("overwrite")
@@ -84,6 +97,26 @@ def refresh_movements(spark: SparkSession, tables: ErpTables, target: str, until
     return spark.read.parquet(f"{target}/movements").where(F.col(RUN) == this_run).drop(RUN)
 
 
+def _record_superseded(spark: SparkSession, target: str, documents: DataFrame, committed: int, this_run: int) -> None:
+    """Mark earlier stored rows of ``documents`` as replaced by ``this_run``.
+
+    Only the stored document numbers are scanned, and they meet the run's own (few)
+    documents in a semi-join.
+    """
+    try:
+        stored = spark.read.parquet(f"{target}/movements").where(F.col(RUN) <= committed).select("issue_id", RUN)
+    except Exception:  # first run
+        return
+    pairs = stored.join(documents, "issue_id", "left_semi").distinct()
+    (
+        pairs.withColumn("_by_run", F.lit(this_run))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_by_run")
+        .parquet(f"{target}/_superseded")
+    )
+
+
 def refresh_monthly_stats(spark: SparkSession, target: str, merged: DataFrame) -> None:
     """Recompute the monthly statistics of the codes in ``merged`` and upsert them by code."""
     run, _ = last_commit(spark, target)

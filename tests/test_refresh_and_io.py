@@ -100,3 +100,28 @@ def test_sales_variability_all_scopes_matches_the_scoped_report_for_its_year(spa
     a = {r["code"]: r["qty_sum"] for r in scoped.collect() if r["code"] not in late_codes}
     b = {r["code"]: r["qty_sum"] for r in every.collect() if r["code"] not in late_codes}
     assert a == b and a
+
+
+def test_incremental_refresh_replaces_a_reposted_document(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from stocklens.plans import incremental
+    from stocklens.schemas import ERP_SCHEMAS as S
+
+    b = _small_erp()
+    tables = b.build(spark)
+    target = tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+    first = incremental.refresh_movements(spark, tables, target, until=dt.datetime(2025, 6, 1))
+    assert first is not None and first.count() == 6
+    assert incremental.refresh_movements(spark, tables, target, until=dt.datetime(2025, 6, 1)) is None
+    # Document 1 is posted again later with a new quantity; its earlier rows must go.
+    headers = spark.createDataFrame(b.rows["issue_headers"] + [(1, tenth(2025, 1), dt.datetime(2025, 7, 1))], S["issue_headers"])
+    lines = [r for r in b.rows["issue_lines"] if r[0] != 1] + [(1, "00001", Decimal("99"))]
+    reposted = tables.with_table("issue_headers", headers.where("posted_at > timestamp_ntz'2025-06-01 00:00:00' or issue_id != 1")).with_table(
+        "issue_lines", spark.createDataFrame(lines, S["issue_lines"])
+    )
+    assert incremental.refresh_movements(spark, reposted, target) is not None
+    current = incremental.current_movements(spark, target)
+    quantities = sorted(r["quantity"] for r in current.where("code = '00001'").collect())
+    assert quantities == [20, 30, 99]
