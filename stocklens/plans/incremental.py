@@ -124,8 +124,9 @@ def refresh_monthly_stats(spark: SparkSession, target: str, merged: DataFrame) -
     history = current_movements(spark, target).join(touched, "code", "left_semi")
     weighted = history.withColumn("weight", F.lit(1).cast("bigint"))
     stats = demand.monthly_stats(demand.monthly_demand(weighted))
-    upsert(stats, f"{target}/monthly_stats", ["code"], run)
+    upsert(stats.withColumn("code_bucket", F.abs(F.hash("code")) % 64), f"{target}/monthly_stats", ["code"], "code_bucket")
 
 
 def current_monthly_stats(spark: SparkSession, target: str) -> DataFrame:
+    """The upserted monthly statistics, one row per code."""
     return read_current(spark, f"{target}/monthly_stats", STATS_SCHEMA)

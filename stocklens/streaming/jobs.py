@@ -111,7 +111,7 @@ def start_monthly_demand(spark: SparkSession, movement_folder: str, output: str,
         .agg(F.sum("quantity").cast("bigint").alias("quantity"))
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert(batch, output, ["code", "month"], batch_id)
+        lambda batch, batch_id: upsert(batch, output, ["code", "month"])
     )
     return _run(writer, checkpoint, available_now)
 
@@ -160,7 +160,7 @@ def start_monthly_net_sales(spark: SparkSession, scoped_folder: str, output: str
             F.round(F.col("_gross").cast("decimal(30,12)") - F.col("_discount").cast("decimal(30,12)"), 2)
             .cast("decimal(38,2)").alias("net_revenue"),
         )
-        upsert(net, output, ["brand_name", "month", "code", "product_ref"], batch_id)
+        upsert(net, output, ["brand_name", "month", "code", "product_ref"])
 
     return _run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
 

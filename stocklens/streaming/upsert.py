@@ -1,8 +1,9 @@
-"""Keyed upsert into a Parquet table kept as numbered versions.
+"""Keyed upsert into a Parquet table partitioned by month.
 
-Each micro-batch writes the merged table as version ``batch_id`` (dynamic partition
-overwrite), so replaying a batch after a failure rewrites the same version. Readers
-take the highest version.
+A micro-batch rewrites only the month partitions its changed keys fall in: it merges
+the stored rows of those months with the changes, stages the result, then replaces
+those partitions (dynamic partition overwrite). Replaying a batch after a failure
+merges the same changes again and yields the same partitions.
 """
 
 from __future__ import annotations
@@ -10,39 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "_version"
 
-
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The upserted table, or an empty one with ``schema`` before the first batch."""
+    empty = spark.createDataFrame([], schema)
     try:
-        table = spark.read.parquet(path)
+        return spark.read.parquet(path).select(*empty.columns)
     except Exception:  # nothing written yet
-        return None
-    if before is not None:
-        table = table.where(F.col(VERSION) < before)
-    newest = table.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return table.where(F.col(VERSION) == newest).drop(VERSION)
+        return empty
 
 
-def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    current = latest_version(spark, path)
-    return current if current is not None else spark.createDataFrame([], schema)
-
+def upsert(changed: DataFrame, path: str, keys: list[str], partition: str = "month") -> None:
+    """Replace the rows of ``keys`` found in ``changed`` and keep all others.
 
-def upsert(changed: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` found in ``changed`` and keep all others."""
+    The months touched by one batch are few (the current one and those of late
+    postings), so only their partitions are read and rewritten.
+    """
     spark = changed.sparkSession
-    previous = latest_version(spark, path, before=batch_id)
+    changed = changed.persist()  # read twice: for its months and for the merge
+    try:
+        _merge(spark, changed, path, keys, partition)
+    finally:
+        changed.unpersist()
+
+
+def _merge(spark: SparkSession, changed: DataFrame, path: str, keys: list[str], partition: str) -> None:
+    months = [row[0] for row in changed.select(partition).distinct().collect()]
+    if not months:
+        return
     merged = changed
-    if previous is not None:
-        kept = previous.join(changed.select(*keys), [previous[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
+    try:
+        stored = spark.read.parquet(path).where(F.col(partition).isin(months))
+    except Exception:  # first batch
+        stored = None
+    if stored is not None:
+        stored = stored.select(*changed.columns)
+        kept = stored.join(changed.select(*keys), [stored[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
         merged = kept.unionByName(changed)
+    staging = f"{path.rstrip('/')}_staging"
+    merged.write.mode("overwrite").parquet(staging)
     (
-        merged.withColumn(VERSION, F.lit(batch_id).cast("bigint"))
+        spark.read.parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
+        .partitionBy(partition)
         .parquet(path)
     )
