@@ -52,3 +52,15 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
         .option("escape", '"')
         .csv(path)
     )
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", folder: str | None = None) -> DataFrame:
+    """Publish ``df`` as a session view (``kind='view'``) or as a fully rebuilt table
+    under ``folder/name`` (``kind='table'``); returns what readers will see."""
+    if kind == "view":
+        return publish_view(df, name)
+    if kind != "table" or folder is None:
+        raise ValueError("a table needs a folder; kind is 'table' or 'view'")
+    path = f"{folder.rstrip('/')}/{name}"
+    write_snapshot(df, path)
+    return read_snapshot(df.sparkSession, path)

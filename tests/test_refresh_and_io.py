@@ -125,3 +125,15 @@ def test_incremental_refresh_replaces_a_reposted_document(spark):
     current = incremental.current_movements(spark, target)
     quantities = sorted(r["quantity"] for r in current.where("code = '00001'").collect())
     assert quantities == [20, 30, 99]
+
+
+def test_materialize_as_view_and_table(spark):
+    from stocklens.sources.snapshot import materialize
+
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert materialize(df, "tiny_view", "view").count() == 2
+    assert spark.table("tiny_view").count() == 2
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    assert sorted(r["k"] for r in materialize(df, "tiny", "table", folder).collect()) == ["a", "b"]
+    with pytest.raises(ValueError):
+        materialize(df, "tiny", "table")
