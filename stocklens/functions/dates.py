@@ -34,7 +34,7 @@ def parse_due_date(text: Column) -> Column:
 
     Surrounding spaces are ignored; impossible dates such as 2024-02-30 give NULL.
     """
-    trimmed = F.trim(text)
+    trimmed = F.trim(F.collate(text, "UTF8_BINARY"))  # patterns need binary text
 
     def part(i: int) -> Column:
         return F.regexp_extract(trimmed, DUE_DATE_PATTERN, i)

@@ -179,3 +179,16 @@ def test_net_revenue_skips_null_discounts(spark):
     net = {r["month"]: r["net_revenue"] for r in sales.monthly_net_sales(sales.invoice_totals(lines)).collect()}
     assert net == {3: Decimal("55.00"), 4: None}
     assert SalesScope().end == dt.datetime(2024, 12, 31)
+
+
+def test_a_source_can_compare_text_ignoring_case_and_trailing_spaces(spark):
+    b = ErpBuilder().add("products", product("00001", "Bracket", 1001, 1, 1))
+    b.add("purchase_headers", (1, None, "Aberta", dt.datetime(2025, 1, 1)))
+    for status in ("Pendente", "pendente", "PENDENTE ", "Baixada"):
+        b.add("purchase_lines", (1, "00001", "d", "UN", Decimal(1), Decimal(1), "2025-01-01", status, 0))
+    exact = b.build(spark)
+    assert purchasing.extract_purchases(exact.purchase_lines, exact.purchase_headers, exact.suppliers).count() == 1
+    from stocklens.sources.tables import ErpTables
+
+    relaxed = ErpTables(spark, exact.folder, exact._overrides, collation="UTF8_LCASE_RTRIM")
+    assert purchasing.extract_purchases(relaxed.purchase_lines, relaxed.purchase_headers, relaxed.suppliers).count() == 3
