@@ -56,6 +56,7 @@ def test_refresh_stops_on_repeated_keys_without_writing(spark):
 
 def test_delimited_report_keeps_spaces_and_header(spark):
     folder = tempfile.mkdtemp(prefix="report-", dir="/tmp")
+    # Made-up report rows with padded text and a missing value.
     df = spark.createDataFrame([("001", " padded ref ", "1,5"), ("002", "", "nan")], "code string, product_ref string, qty_mean string")
     write_delimited(df, f"{folder}/out")
     text = "".join(open(os.path.join(f"{folder}/out", f)).read() for f in sorted(os.listdir(f"{folder}/out")) if f.endswith(".csv"))
