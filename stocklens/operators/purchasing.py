@@ -93,7 +93,8 @@ def purchase_schedule(staged: DataFrame) -> DataFrame:
     over several range partitions of the sort.
     """
     return _schedule_columns(staged).orderBy(
-        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), "order_id", F.asc_nulls_last("code")
+        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), F.asc_nulls_last("order_id"),
+        F.asc_nulls_last("code"), F.asc_nulls_last("quantity"), F.asc_nulls_last("line_value"),
     )
 
 
@@ -117,7 +118,8 @@ def purchase_review(staged: DataFrame, profile: DataFrame, settings: PurchaseSet
 def order_review(review: DataFrame) -> DataFrame:
     """The published order of the review: supplier, due date, code, NULLs last."""
     return review.orderBy(
-        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), F.asc_nulls_last("code"), "order_id"
+        F.asc_nulls_last("supplier_name"), F.asc_nulls_last("due_date"), F.asc_nulls_last("code"),
+        F.asc_nulls_last("order_id"), F.asc_nulls_last("quantity"), F.asc_nulls_last("line_value"),
     )
 
 

@@ -78,7 +78,7 @@ def monthly_net_sales(totals: DataFrame, scope: SalesScope = SalesScope()) -> Da
 
 
 def order_net_sales(net_sales: DataFrame) -> DataFrame:
-    return net_sales.orderBy(F.asc_nulls_last("product_ref"), F.desc_nulls_last("code"), "month")
+    return net_sales.orderBy(F.asc_nulls_last("product_ref"), F.desc_nulls_last("code"), F.asc_nulls_last("month"))
 
 
 def _spread(monthly: DataFrame, keys: list[str]) -> DataFrame:

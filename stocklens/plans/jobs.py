@@ -232,7 +232,9 @@ def group_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     report = frequency.product_frequency(_stock(spark, source_dir).base)
-    return report.orderBy(F.desc_nulls_last("group_count"), F.desc_nulls_last("item_count"), "group_name", "code")
+    return report.orderBy(
+        F.desc_nulls_last("group_count"), F.desc_nulls_last("item_count"), F.asc_nulls_last("group_name"), "code"
+    )
 
 
 def product_statistics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -280,7 +280,7 @@ frequency AS (
 )"""
 
 PRODUCT_FREQUENCY = _with(_MOVEMENTS, _PRODUCT_FREQUENCY) + """
-SELECT * FROM frequency ORDER BY group_count DESC, item_count DESC, group_name, code"""
+SELECT * FROM frequency ORDER BY group_count DESC, item_count DESC, group_name NULLS LAST, code"""
 
 PRODUCT_STATISTICS = _with(
     _MOVEMENTS, _MONTHLY, _DIMENSION, _stats("movements", "line"), _staged("line"),
@@ -362,7 +362,9 @@ SELECT order_id, code, due_text FROM purchases WHERE due_text IS NOT NULL AND du
 
 PURCHASE_SCHEDULE = _with(_PURCHASES) + """
 SELECT due_date, supplier_name, order_id, code, description, balance AS quantity, line_value
-FROM staged_purchases ORDER BY supplier_name NULLS LAST, due_date NULLS LAST"""
+FROM staged_purchases
+ORDER BY supplier_name NULLS LAST, due_date NULLS LAST, order_id NULLS LAST, code NULLS LAST,
+         quantity NULLS LAST, line_value NULLS LAST"""
 
 _REVIEW = """
 review AS (
@@ -374,7 +376,9 @@ review AS (
 )"""
 
 PURCHASE_REVIEW = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHASES, _REVIEW) + """
-SELECT * FROM review ORDER BY supplier_name NULLS LAST, due_date NULLS LAST, code NULLS LAST"""
+SELECT * FROM review
+ORDER BY supplier_name NULLS LAST, due_date NULLS LAST, code NULLS LAST, order_id NULLS LAST,
+         quantity NULLS LAST, line_value NULLS LAST"""
 
 PURCHASE_REPORT = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHASES, _REVIEW) + """
 SELECT due_date, order_id, code, description, order_check, quantity, reorder_point FROM review"""
@@ -424,7 +428,7 @@ SELECT brand_name, month, code, product_ref, CAST(sum(quantity) AS DECIMAL(38,4)
 FROM invoice_totals
 WHERE issued_at <= TIMESTAMP '2024-12-31 00:00:00' AND brand_name = 'INFINITY' AND group_id = 5009
 GROUP BY brand_name, month, code, product_ref
-ORDER BY product_ref NULLS LAST, code DESC"""
+ORDER BY product_ref NULLS LAST, code DESC NULLS LAST, month NULLS LAST"""
 
 _VARIABILITY = """
 months AS (
