@@ -66,22 +66,27 @@ def _by(df: DataFrame, *columns) -> DataFrame:
 
 
 def extract_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movement fact table: dated issue lines of active products, once per attended requisition line."""
     return movements.expand(_stock(spark, source_dir).weighted)
 
 
 def extract_movements_no_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movement fact table without the requisition repeats: one row per qualifying issue line."""
     return movements.expand(_stock(spark, source_dir, fan_out=False).weighted)
 
 
 def staged_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed view of the movements: date as a day, quantity as a double."""
     return movements.stage_movements(extract_movements(spark, source_dir))
 
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per moved product: least description, minimum stock, lead time (0 read as 1), group."""
     return _by(_stock(spark, source_dir).dimension, "code")
 
 
 def demand_inflation_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, rows and quantity with and without the requisition repeats."""
     return movements.demand_inflation(_stock(spark, source_dir).weighted)
 
 
@@ -91,11 +96,13 @@ def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def movement_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: NULL counts of code, description, date and quantity in the staged movements."""
     staged = movements.stage_movements(_stock(spark, source_dir).weighted)
     return quality.null_report(staged)
 
 
 def catalog_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: product codes and group ids that occur more than once."""
     tables = ErpTables(spark, source_dir)
     return quality.catalog_key_check(tables.products, tables.product_groups)
 
@@ -104,22 +111,27 @@ def catalog_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_line_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: sum, extremes, mean, sample deviation, quartiles and count of single movements."""
     return _stock(spark, source_dir).line_stats
 
 
 def extract_monthly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: the same distribution over its month totals."""
     return _stock(spark, source_dir).monthly_stats
 
 
 def staged_line_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line statistics as decimals: 10 places, deviation to 4, median to 2."""
     return demand.stage_stats(_stock(spark, source_dir).line_stats, "line")
 
 
 def staged_monthly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statistics as decimals: 10 places, deviation to 4, median to 2."""
     return demand.stage_stats(_stock(spark, source_dir).monthly_stats, "monthly")
 
 
 def combined_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged line and monthly statistics side by side, one row per product."""
     model = _stock(spark, source_dir, shared=True)
     return demand.combined_stats(
         demand.stage_stats(model.line_stats, "line"), demand.stage_stats(model.monthly_stats, "monthly")
@@ -127,22 +139,27 @@ def combined_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total quantity per product and calendar month with movement."""
     return _stock(spark, source_dir).monthly
 
 
 def demand_moving_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly demand with 3- and 6-month moving averages, expanding mean and running total."""
     return demand.with_moving_averages(_stock(spark, source_dir).monthly)
 
 
 def latest_active_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's most recent month with movement and its total."""
     return demand.latest_active_month(_stock(spark, source_dir).monthly)
 
 
 def demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product at its last active month: averages, spread and the fractional reorder point."""
     return _stock(spark, source_dir).profile()
 
 
 def approx_line_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line statistics with approximate quartiles (1% rank error) for very large volumes."""
     return demand.approx_line_stats(_stock(spark, source_dir).weighted)
 
 
@@ -150,10 +167,12 @@ def approx_line_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stock_policy(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Flagship: reorder point and minimum-stock verdict of every product that moved in the month."""
     return _by(_stock(spark, source_dir).policy(as_of), "description", "code")
 
 
 def stock_policy_30_day(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The flagship report with the verdict worked out on a 30-day month."""
     report = _stock(spark, source_dir).policy(as_of, settings=PolicySettings(status_days=30))
     return _by(report, "group_name", F.desc_nulls_last("monthly_mean"), "code")
 
@@ -164,36 +183,44 @@ def _group_report(spark, source_dir, as_of, group):
 
 
 def stock_policy_moulded(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous-month policy for moulded parts, with the monthly deviation."""
     return _group_report(spark, source_dir, as_of, GROUP_MOULDED)
 
 
 def stock_policy_preparation(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous-month policy for preparation stores, with the monthly deviation."""
     return _group_report(spark, source_dir, as_of, GROUP_PREPARATION)
 
 
 def stock_policy_susepe(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous-month policy for the SUSEPE group, with the monthly deviation."""
     return _group_report(spark, source_dir, as_of, GROUP_SUSEPE)
 
 
 def stock_policy_packaging(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous-month policy for packaging, with the monthly deviation."""
     return _group_report(spark, source_dir, as_of, GROUP_PACKAGING)
 
 
 def stock_policy_painting(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous-month policy for painting, with the monthly deviation."""
     return _group_report(spark, source_dir, as_of, GROUP_PAINTING)
 
 
 def stock_policy_other(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous-month policy of every group but the four dedicated ones (painting included)."""
     report = _stock(spark, source_dir).policy(as_of, previous=True, exclude=DEDICATED_GROUPS)
     return _by(report, "group_name", "description", "code")
 
 
 def stock_policy_previous_month(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Previous calendar month across all groups, wrapping to December in January."""
     report = _stock(spark, source_dir).policy(as_of, previous=True, wrap_year=True, with_stddev=True)
     return _by(report, "group_name", "description", "code")
 
 
 def stock_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, tab: str = "injetado") -> DataFrame:
+    """Dashboard tab of one group report: nine columns."""
     report = _group_report(spark, source_dir, as_of, REPORT_TABS[tab])
     return report.select(
         "code", "description", "min_stock", "lead_time", "reorder_point", "monthly_mean", "ma3", "ma6", "stock_status"
@@ -201,6 +228,7 @@ def stock_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = N
 
 
 def stock_report_other(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Dashboard tab of the catch-all report, with its group column."""
     return stock_policy_other(spark, source_dir, as_of).select(
         "code", "description", "group_name", "min_stock", "lead_time", "reorder_point",
         "monthly_mean", "ma3", "ma6", "stock_status",
@@ -214,11 +242,13 @@ def stock_status_by_group(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 
 def monthly_policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship row of every product for every month it moved, as if run then."""
     model = _stock(spark, source_dir)
     return policy.policy_history(policy.monthly_with_attributes(model.base))
 
 
 def reorder_points_compare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-number and fractional reorder points side by side, and whether they differ."""
     model = _stock(spark, source_dir, shared=True)
     return policy.reorder_points_compare(model.profile(), model.monthly_stats, model.attributes)
 
@@ -227,10 +257,12 @@ def reorder_points_compare(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def group_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movement lines per group, share and Pareto cumulative share."""
     return frequency.group_frequency(_stock(spark, source_dir).base)
 
 
 def product_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's share of its group's movement lines."""
     report = frequency.product_frequency(_stock(spark, source_dir).base)
     return report.orderBy(
         F.desc_nulls_last("group_count"), F.desc_nulls_last("item_count"), F.asc_nulls_last("group_name"), "code"
@@ -238,6 +270,7 @@ def product_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide product profile: dimension, line and monthly statistics, share of the group."""
     model = _stock(spark, source_dir, shared=True)
     combined = demand.combined_stats(
         demand.stage_stats(model.line_stats, "line"), demand.stage_stats(model.monthly_stats, "monthly")
@@ -256,18 +289,22 @@ def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open purchase table: pending lines in planning states, units converted, supplier attached."""
     return _purchases(spark, source_dir)
 
 
 def staged_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed view of the purchases: whole balance (ties to even), value to 2 places, due day."""
     return purchasing.stage_purchases(_purchases(spark, source_dir))
 
 
 def purchase_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open lines as a delivery schedule by supplier and due date."""
     return purchasing.purchase_schedule(staged_purchases(spark, source_dir))
 
 
 def unparseable_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine list: open lines whose due-date text is not a real date."""
     t = ErpTables(spark, source_dir)
     return purchasing.unparseable_due_dates(t.purchase_lines, t.purchase_headers)
 
@@ -277,6 +314,7 @@ def _review(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def purchase_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open lines whose quantity exceeds 1.2 times the product's reorder point."""
     return purchasing.order_review(_review(spark, source_dir))
 
 
@@ -287,6 +325,7 @@ def review_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def purchase_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard view of the purchase review, without supplier and value."""
     return purchasing.purchase_report(_review(spark, source_dir))
 
 
@@ -299,27 +338,33 @@ def _sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice lines with invoice date, product attributes and brand."""
     return _sales_lines(spark, source_dir)
 
 
 def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity and gross value per invoice, date, product and discount rate."""
     return sales.invoice_totals(_sales_lines(spark, source_dir))
 
 
 def monthly_net_sales(spark: SparkSession, source_dir: str, scope: SalesScope = SalesScope()) -> DataFrame:
+    """Monthly quantity and net revenue after discounts for one brand, group and range."""
     totals = sales.invoice_totals(_sales_lines(spark, source_dir), scope)
     return sales.order_net_sales(sales.monthly_net_sales(totals, scope))
 
 
 def sales_variability(spark: SparkSession, source_dir: str, scope: SalesScope = SalesScope()) -> DataFrame:
+    """Spread of monthly sold quantity per product for one brand, group and range."""
     return sales.sales_variability(_sales_lines(spark, source_dir), scope)
 
 
 def sales_report_export(spark: SparkSession, source_dir: str, scope: SalesScope = SalesScope()) -> DataFrame:
+    """The variability report as the text fields of its pipe-separated file."""
     return sales.sales_report_lines(sales_variability(spark, source_dir, scope))
 
 
 def sales_variability_all_scopes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly sales spread for every product and calendar year."""
     return sales.sales_variability_all_scopes(_sales_lines(spark, source_dir))
 
 
