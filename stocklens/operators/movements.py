@@ -54,25 +54,32 @@ def weighted_movements(tables, settings: MovementSettings = MovementSettings())
     """One row per qualifying issue line, with ``weight`` = the number of copies it stands for.
 
     Columns: the movement columns plus ``issue_id``, ``posted_at`` and ``weight``. Without fan-out every
-    weight is 1. The header and requisition joins on the document number come first and
-    share one partitioning (no shuffle at all when the tables are bucketed by document
-    number); products and groups follow one at a time, so Spark can broadcast each on
-    its measured size.
+    weight is 1. Products and groups are joined one at a time, so Spark can broadcast
+    each on its measured size; the header and requisition joins on the document number
+    share one partitioning. When the tables are stored bucketed by document number,
+    the document joins come first and need no shuffle at all.
     """
     headers = tables.issue_headers.where(
         F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1))
     ).select("issue_id", "moved_at", "posted_at")
-    issues = tables.issue_lines.select("issue_id", "code", "quantity").join(headers, "issue_id")
+    products = tables.products.where(
+        (F.col("status") == settings.active_status) & ~F.col("group_id").isin(list(settings.excluded_groups))
+    ).select("code", "description", "group_id", "min_stock", "lead_time")
+    groups = tables.product_groups.select("group_id", "group_name")
+    lines = tables.issue_lines.select("issue_id", "code", "quantity")
+    if not getattr(tables, "bucketed_documents", False):
+        # Drop other products' lines first, through lookups Spark broadcasts when small.
+        lines = lines.join(products, "code").join(groups, "group_id")
+    issues = lines.join(headers, "issue_id")
     if settings.fan_out:
         counts = attended_requisition_counts(tables.requisitions, tables.requisition_lines, settings.attended_status)
         issues = issues.join(counts.withColumnRenamed("requisition_id", "issue_id"), "issue_id", "left")
         weight = F.coalesce(F.col("attended_lines"), F.lit(1)).cast("bigint")
     else:
         weight = F.lit(1).cast("bigint")
-    products = tables.products.where(
-        (F.col("status") == settings.active_status) & ~F.col("group_id").isin(list(settings.excluded_groups))
-    ).select("code", "description", "group_id", "min_stock", "lead_time")
-    issues = issues.join(products, "code").join(tables.product_groups.select("group_id", "group_name"), "group_id")
+    if getattr(tables, "bucketed_documents", False):
+        # Co-located document joins first; a lookup join by code would re-partition the lines.
+        issues = issues.join(products, "code").join(groups, "group_id")
     return issues.select(
         "code",
         "description",

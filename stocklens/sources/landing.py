@@ -44,9 +44,10 @@ def land_bucketed(spark: SparkSession, source_dir: str, target_dir: str, databas
             writer = writer.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(f"{database}.{name}")
         landed[name] = spark.table(f"{database}.{name}")
-    return ErpTables(spark, source_dir, landed)
+    return ErpTables(spark, source_dir, landed, bucketed_documents=True)
 
 
 def catalog_tables(spark: SparkSession, database: str) -> ErpTables:
     """ERP tables landed earlier by ``land_bucketed``, read through the catalog."""
-    return ErpTables(spark, "", {name: spark.table(f"{database}.{name}") for name in ERP_SCHEMAS})
+    tables = {name: spark.table(f"{database}.{name}") for name in ERP_SCHEMAS}
+    return ErpTables(spark, "", tables, bucketed_documents=True)

@@ -20,10 +20,12 @@ class ErpTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None,
-                 collation: str | None = None):
+                 collation: str | None = None, bucketed_documents: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.collation = collation
+        # True when lines and headers are stored bucketed by document number.
+        self.bucketed_documents = bucketed_documents
         self._overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
@@ -40,7 +42,7 @@ class ErpTables:
 
     def with_table(self, name: str, df: DataFrame) -> "ErpTables":
         """The same tables with one replaced, e.g. by a streamed or JDBC-read version."""
-        return ErpTables(self.spark, self.folder, {**self._overrides, name: df}, self.collation)
+        return ErpTables(self.spark, self.folder, {**self._overrides, name: df}, self.collation, self.bucketed_documents)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in ERP_SCHEMAS:
