@@ -73,6 +73,7 @@ def write_jdbc_snapshot(
 
     writer(df).option("dbtable", staging).mode("overwrite").save()
     staged = df.sparkSession.read.format("jdbc").options(**options).option("dbtable", staging).load()
-    staged = staged.select(*[F.col(c.upper()).alias(c) if c.upper() in staged.columns else F.col(c) for c in df.columns])
+    # Databases may fold names to upper case; Spark resolves them case-insensitively.
+    staged = staged.select(*[F.col(c).alias(c) for c in df.columns])
     writer(staged).option("dbtable", target).option("truncate", "true").mode("overwrite").save()
     return df.sparkSession.read.format("jdbc").options(**options).option("dbtable", target).load()
