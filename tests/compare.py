@@ -6,19 +6,15 @@ import datetime as dt
 import decimal
 import math
 import os
+from glob import glob
 
 import duckdb
 
-TABLES = (
-    "product_groups", "brands", "products", "suppliers", "issue_headers", "issue_lines", "requisitions",
-    "requisition_lines", "purchase_headers", "purchase_lines", "invoices", "invoice_lines",
-)
-
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+    for path in glob(os.path.join(folder, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     columns = [d[0] for d in rel.description]
