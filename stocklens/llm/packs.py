@@ -22,14 +22,19 @@ MIN_BUCKETS = 96
 SLICE_BYTES = 8_000_000
 
 SUMMARY = -1
+# Bits of a key that tell keys of one bucket apart, and the bytes that hold them. Together with the bucket they make
+# over 50 bits, and more as the number of buckets grows with the corpus.
+KEY_BITS = 44
+KEY_BYTES = 6
 
 Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def in_packs(docs: DataFrame) -> DataFrame:
-    """``pack, doc_id, text``, with about ``PACK_BYTES`` of text in a pack."""
+def in_packs(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """``doc_id, text, draw``, the number of packs to deal ``draw`` into, and the number of buckets for keys."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(size // PACK_BYTES + 1)).alias("pack"), "doc_id", "text")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text", F.xxhash64("doc_id").alias("draw"))
+    return rows, size // PACK_BYTES + 1, max(MIN_BUCKETS, size // BUCKET_BYTES)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
@@ -70,22 +75,27 @@ def run_starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], changed)))
 
 
+def bucket_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys with their bucket in the upper bits; the lower ``KEY_BITS`` are what is sent."""
+    low = np.uint64((1 << KEY_BITS) - 1)
+    return (((keys >> np.uint64(KEY_BITS)) % np.uint64(buckets)) << np.uint64(KEY_BITS)) | (keys & low)
+
+
 def corpus_totals(
     packs: DataFrame,
     keys_of: Callable[[np.ndarray, list[bytes]], Keys],
-    width: int = 1,
+    buckets: int,
+    kinds: int = 1,
     summary: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """``pack, keys, totals``: corpus-wide totals of the keys of each pack, where they differ from the pack's own.
 
-    ``keys_of`` takes document ids and texts and returns keys (unsigned 64-bit), the document's number in the list for
-    each, and ``width`` counts for each. With several counts, keys with any of the last one are always answered, so the
-    documents counted there can be looked at without the rest of their pack. Both columns of the result are binary: keys, and 32-bit totals. With
+    ``keys_of`` takes document ids and texts and returns keys (unsigned 64-bit, as ``bucket_keys`` makes them), the
+    document's number in the list for each, and how often it has the key. Packs come in ``kinds``, by the remainder of
+    their number; totals are kept apart by kind. Both columns of the result are binary: keys, and 32-bit totals. With
     ``summary``, each bucket adds a row for pack ``SUMMARY`` whose totals are what the function makes of all its keys and
     their totals, in 64 bits.
     """
-    size = packs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(MIN_BUCKETS, size // BUCKET_BYTES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,32 +104,46 @@ def corpus_totals(
                 keys, owner, counts = keys_of(ids[first : first + len(texts)], texts)
                 if not len(keys):
                     continue
-                bucket, pack = (keys >> np.uint64(32)) % np.uint64(buckets), pack_of[first + owner]
-                order = np.lexsort((keys, pack, bucket))
-                keys, pack, bucket = keys[order], pack[order], bucket[order].astype(np.int64)
-                starts = run_starts(bucket, pack, keys)
+                pack = pack_of[first + owner]
+                bucket = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
+                # Pack numbers are small, so bucket and pack fit in one number to sort by.
+                order = np.lexsort((keys, bucket * (pack.max() + 1) + pack))
+                keys, pack, bucket = keys[order], pack[order], bucket[order]
+                starts = run_starts(pack, keys)
                 counts = np.add.reduceat(counts[order], starts).astype(np.int32)
                 keys, pack, bucket = keys[starts], pack[starts], bucket[starts]
-                starts = run_starts(bucket, pack)
+                runs = run_starts(bucket, pack)
+                packs_in = np.column_stack((pack[runs], np.diff(np.append(runs, len(pack)))))
+                starts = run_starts(bucket)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket[starts]), pa.array(pack[starts]), cut_binary(keys, starts), cut_binary(counts, starts)],
-                    ["bucket", "pack", "keys", "totals"],
+                    [
+                        pa.array(bucket[starts]),
+                        cut_binary(packs_in, np.searchsorted(runs, starts)),
+                        cut_binary(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], starts),
+                        cut_binary(counts, starts),
+                    ],
+                    ["bucket", "packs", "keys", "counts"],
                 )
 
     def answer(table: pa.Table) -> pa.Table:
-        keys, rows = joined(table["keys"], np.uint64)
-        counts, _ = joined(table["totals"], np.int32, width)
-        pack = np.repeat(table["pack"].to_numpy(), rows)
+        sent, _ = joined(table["keys"], np.uint8, KEY_BYTES)
+        keys = np.zeros((len(sent), 8), np.uint8)
+        keys[:, :KEY_BYTES] = sent
+        keys = keys.view(np.uint64).ravel() | np.uint64(table["bucket"][0].as_py() << KEY_BITS)
+        counts, _ = joined(table["counts"], np.int32)
+        runs, _ = joined(table["packs"], np.int64, 2)
+        pack = np.repeat(runs[:, 0], runs[:, 1])
         order = np.lexsort((pack, keys))
         keys, pack, counts = keys[order], pack[order], counts[order]
         starts = run_starts(keys, pack)
-        own = np.add.reduceat(counts, starts)
-        keys, pack = keys[starts], pack[starts]
+        counts, keys, pack = np.add.reduceat(counts, starts), keys[starts], pack[starts]
+        own = np.zeros((len(keys), kinds), np.int32)
+        own[np.arange(len(keys)), pack % kinds] = counts
         starts = run_starts(keys)
         sums = np.add.reduceat(own, starts)
         extra = [] if summary is None else [summary(keys[starts], sums).astype(np.int64).tobytes()]
         totals = np.repeat(sums, np.diff(np.append(starts, len(keys))), axis=0)
-        differs = totals != own if width == 1 else (totals != own).any(axis=1) | (own[:, -1] > 0)
+        differs = (totals != own).any(axis=1)
         keys, pack, totals = keys[differs], pack[differs], totals[differs].astype(np.int32)
         order = np.argsort(pack, kind="stable")
         keys, pack, totals = keys[order], pack[order], totals[order]
@@ -129,7 +153,7 @@ def corpus_totals(
         return pa.concat_tables([found, pa.table(rest, schema=found.schema)])
 
     return (
-        packs.mapInArrow(ask, "bucket long, pack long, keys binary, totals binary")
+        packs.mapInArrow(ask, "bucket long, packs binary, keys binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(answer, "pack long, keys binary, totals binary")
     )

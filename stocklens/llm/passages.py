@@ -18,14 +18,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocklens.llm.packs import corpus_totals, cut_binary, in_packs, joined, look_up, run_starts
+from stocklens.llm.packs import MIN_BUCKETS, PACK_BYTES, bucket_keys, corpus_totals, cut_binary, in_packs, joined, look_up, run_starts
 from stocklens.llm.tables import read_documents, stored
 
 MIN_BYTES = 50
 GRAM_BYTES = 24
 WINDOWS = MIN_BYTES - GRAM_BYTES + 1
-SEGMENT_BUCKETS = 96
+# Text in the corpus per bucket of segments; a bucket's sort should fit in the processor's cache.
+SEGMENT_BYTES = 3_000_000
 # Bytes hashed at a time, so that intermediate arrays stay in the processor's cache.
 HASHED = 1 << 16
 FACTOR = 0x9E3779B97F4A7C15
@@ -74,29 +76,30 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return text, starts - (ends - sizes)[text], lengths, anchors[starts]
 
 
-def document_anchors(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each anchor of each text once."""
+def document_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each anchor of each text once, and the number of the text."""
     text, _, _, anchor = segments(texts)
     order = np.lexsort((anchor, text))
     text, anchor = text[order], anchor[order]
     once = run_starts(text, anchor)
-    return anchor[once], text[once], np.ones(len(once), np.int32)
+    return anchor[once], text[once]
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` sorted by the ``depth`` symbols that follow; symbols fit in 9 bits."""
+    # The order of suffixes that agree so far does not matter, so the sort need not be stable.
     padded = np.append(text, np.zeros(depth, text.dtype)).astype(np.int64)
     key = np.zeros(len(text), np.int64)
     for i in range(7):
         key = (key << 9) | padded[i : i + len(text)]
     known = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if known >= depth:
             return order
+        key = key[order]
         rank = np.zeros(len(text) + depth, np.int64)
-        new = np.concatenate(([0], key[order][1:] != key[order][:-1]))
-        rank[order] = np.cumsum(new) + 1
+        rank[order] = np.cumsum(np.concatenate(([True], key[1:] != key[:-1])))
         step = min(known, depth - known)
         key = rank[: len(text)] * (len(text) + 2) + rank[step : step + len(text)]
         known += step
@@ -111,7 +114,7 @@ def repeated_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     transform = text[suffixes - 1]
     # The place in the transform of each suffix's first symbol; between two neighbours with one first symbol, their
     # common prefix is one longer than the shortest common prefix between the two places.
-    places = np.argsort(transform, kind="stable")
+    places = np.argsort(transform, kind="stable").astype(np.int32)
     first = transform[places]
     apart = np.ones(len(text), bool)
     apart[1:] = (first[1:] != first[:-1]) | (first[1:] == 0)
@@ -152,18 +155,18 @@ def ordered(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
     return np.array([ids[i] for i in order], np.int64), [texts[i] for i in order]
 
 
-def suspect_segments(pack: pa.Table, totals: pa.Table) -> pa.Table:
+def suspect_segments(pack: pa.Table, totals: pa.Table, buckets: int, segment_buckets: int) -> pa.Table:
     """The segments of a pack that need a closer look, by bucket.
 
     A segment equal to one of a smaller id in the same pack is known to be repeated: it comes with no content.
     """
     ids, texts = ordered(pack)
     text, start, length, anchor = segments(texts)
-    values, counts = np.unique(document_anchors(ids, texts)[0], return_counts=True)
+    values, counts = np.unique(document_anchors(texts)[0], return_counts=True)
     elsewhere = np.sort(joined(totals["keys"], np.uint64)[0])
-    suspect = look_up(anchor, elsewhere)[1] | look_up(anchor, values[counts > 1])[1]
+    suspect = look_up(bucket_keys(anchor, buckets), elsewhere)[1] | look_up(anchor, values[counts > 1])[1]
     text, start, length, anchor = text[suspect], start[suspect], length[suspect], anchor[suspect]
-    bucket = ((anchor >> np.uint64(20)) % np.uint64(SEGMENT_BUCKETS)).astype(np.int64)
+    bucket = ((anchor >> np.uint64(20)) % np.uint64(segment_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     text, start, length, bucket = text[order], start[order], length[order], bucket[order]
     first: dict[bytes, int] = {}
@@ -249,11 +252,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the remaining bytes; these need not be valid UTF-8,
     as a passage may end within a character.
     """
-    packs = in_packs(docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text"))
-    totals = stored(corpus_totals(packs, document_anchors).select("pack", "keys"), "anchors")
+    rows, n_packs, buckets = in_packs(docs)
+    packs = rows.select(F.pmod("draw", F.lit(n_packs)).alias("pack"), "doc_id", "text")
+
+    def anchor_keys(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        anchor, text = document_anchors(texts)
+        return bucket_keys(anchor, buckets), text, np.ones(len(text), np.int32)
+
+    def suspect(pack: pa.Table, totals: pa.Table) -> pa.Table:
+        return suspect_segments(pack, totals, buckets, max(MIN_BUCKETS, n_packs * PACK_BYTES // SEGMENT_BYTES))
+
+    totals = stored(corpus_totals(packs, anchor_keys, buckets).select("pack", "keys"), "anchors")
     texts = packs.groupBy("pack")
     suspects = texts.cogroup(totals.groupBy("pack")).applyInArrow(
-        suspect_segments, "bucket long, pack long, places binary, contents binary"
+        suspect, "bucket long, pack long, places binary, contents binary"
     )
     spans = suspects.groupBy("bucket").applyInArrow(repeated_spans, "pack long, spans binary")
     return texts.cogroup(spans.groupBy("pack")).applyInArrow(
