@@ -132,19 +132,29 @@ def repeated_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     return suffixes, apart
 
 
-def smallest_owner(contents: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For each string of ``MIN_BYTES`` in each of the distinct ``contents``: the smallest owner of an equal string."""
+def repeated_within(contents: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each of the distinct ``contents`` holds strings that also start in one with a smaller owner.
+
+    Runs of such strings, as number of the content, first byte and end.
+    """
+    if not contents:
+        return (np.zeros(0, np.int64),) * 3
     sizes = np.array([len(c) + 1 for c in contents])
     text = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8).astype(np.int16) + 1
     ends = np.cumsum(sizes)
     text[ends - 1] = 0
     suffixes, apart = repeated_strings(text, MIN_BYTES)
     owner = np.repeat(owners, sizes)
-    starts = np.flatnonzero(apart)
-    least = np.minimum.reduceat(owner[suffixes], starts)
-    found = np.empty(len(text), np.int64)
-    found[suffixes] = np.repeat(least, np.diff(np.append(starts, len(text))))
-    return [found[end - size : end - MIN_BYTES] for end, size in zip(ends, sizes, strict=True)]
+    # Most suffixes share no string of that length with any other.
+    alone = apart & np.append(apart[1:], True)
+    shared, first = suffixes[~alone], np.flatnonzero(apart[~alone])
+    least = np.minimum.reduceat(owner[shared], first) if len(first) else owner[:0]
+    repeated = np.zeros(len(text) + 1, bool)
+    repeated[shared] = np.repeat(least, np.diff(np.append(first, len(shared)))) < owner[shared]
+    begins, stops = np.flatnonzero(np.diff(np.concatenate(([False], repeated)).astype(np.int8))).reshape(-1, 2).T
+    content = np.searchsorted(ends, begins, side="right")
+    offset = (ends - sizes)[content]
+    return content, begins - offset, stops - offset + MIN_BYTES - 1
 
 
 def ordered(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
@@ -168,14 +178,16 @@ def suspect_segments(pack: pa.Table, totals: pa.Table, buckets: int, segment_buc
     text, start, length, anchor = text[suspect], start[suspect], length[suspect], anchor[suspect]
     bucket = ((anchor >> np.uint64(20)) % np.uint64(segment_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    text, start, length, bucket = text[order], start[order], length[order], bucket[order]
+    text, start, length, anchor, bucket = text[order], start[order], length[order], anchor[order], bucket[order]
     first: dict[bytes, int] = {}
-    contents = []
+    contents, id_list = [], ids.tolist()
     for t, s, n in zip(text.tolist(), start.tolist(), (length + MIN_BYTES - 1).tolist(), strict=True):
         content = texts[t][s : s + n]
-        contents.append(content if first.setdefault(content, ids[t]) == ids[t] else b"")
+        contents.append(content if first.setdefault(content, id_list[t]) == id_list[t] else b"")
     rows = run_starts(bucket)
-    places = np.column_stack((ids[text], text, start, length, [len(c) for c in contents])).astype(np.int64)
+    # Anchor 0 stands for "known to be repeated".
+    anchor = np.where([len(c) > 0 for c in contents], anchor.view(np.int64) | 1, 0)
+    places = np.column_stack((ids[text], text, start, length, anchor)).astype(np.int64)
     bounds = [*rows.tolist(), len(contents)]
     blobs = [b"".join(contents[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
     return pa.table(
@@ -193,9 +205,9 @@ def repeated_spans(table: pa.Table) -> pa.Table:
     places, rows = joined(table["places"], np.int64, 5)
     pack = np.repeat(table["pack"].to_numpy(), rows)
     data = b"".join(x.as_buffer() for x in table["contents"])
-    doc, text, start, length, size = places.T
-    known = size == 0
-    spans = [np.column_stack((pack, text, start, start + length + MIN_BYTES - 1))[known]]
+    doc, text, start, length, anchor = places.T
+    known, size = anchor == 0, length + MIN_BYTES - 1
+    spans = [np.column_stack((pack, text, start, start + size))[known]]
     numbers: dict[bytes, int] = {}
     asked = np.flatnonzero(~known)
     ends = np.cumsum(size[asked])
@@ -206,12 +218,25 @@ def repeated_spans(table: pa.Table) -> pa.Table:
     if len(asked):
         owners = np.full(len(numbers), np.iinfo(np.int64).max)
         np.minimum.at(owners, content, doc[asked])
-        least = smallest_owner(list(numbers), owners)
-        found = []
-        for i, c in zip(asked.tolist(), content.tolist(), strict=True):
-            covered = np.flatnonzero(np.diff(np.concatenate(([False], least[c] < doc[i], [False]))))
-            found += [(pack[i], text[i], start[i] + a, start[i] + b + MIN_BYTES - 1) for a, b in covered.reshape(-1, 2).tolist()]
-        spans.append(np.array(found, np.int64).reshape(-1, 4))
+        # Whoever is not the first to have a segment loses all of it; the first loses what others had before.
+        later = doc[asked] > owners[content]
+        whole = asked[later]
+        spans.append(np.column_stack((pack[whole], text[whole], start[whole], start[whole] + size[whole])))
+        asked, content = asked[~later], content[~later]
+        order = np.argsort(content, kind="stable")
+        asked, content = asked[order], content[order]
+        # Equal strings have equal anchors, so a segment that is the only one with its anchor shares none.
+        anchors = np.zeros(len(numbers), np.int64)
+        anchors[content] = anchor[asked]
+        _, group, forms = np.unique(anchors, return_inverse=True, return_counts=True)
+        several = np.flatnonzero(forms[group] > 1)
+        segments_left = list(numbers)
+        number, begin, end = repeated_within([segments_left[i] for i in several.tolist()], owners[several])
+        number = several[number]
+        low, high = np.searchsorted(content, number), np.searchsorted(content, number, side="right")
+        run = np.repeat(np.arange(len(number)), high - low)
+        holder = asked[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+        spans.append(np.column_stack((pack[holder], text[holder], start[holder] + begin[run], start[holder] + end[run])))
     spans = np.concatenate(spans)
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     rows = run_starts(spans[:, 0])
