@@ -11,6 +11,8 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ LEXICONS = 16
 MIN_SHARE = 0.0005
 MAX_SHARE = 0.1
 HASH_BITS = 2**62 - 1
+EVERY_TEXT = 0
 
 
 def terms(text: Column) -> Column:
@@ -35,25 +38,23 @@ def build_lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: floa
     return counts.where(F.col("count").between(min_share * n, max(1.0, max_share * n))).select("term")
 
 
-def lexicon_hash(found: Column, lexicon: int) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def lexicon_hash(found: Column, lexicon: Column) -> Column:
     """Hash of the terms in the smallest nested subset of one randomised lexicon that has any of them.
 
     The lowest set bit of a term's hash says how many halvings the term survives.
     """
-    draws = F.transform(found, lambda t: F.xxhash64(t, F.lit(lexicon)).bitwiseAND(F.lit(HASH_BITS)))
     lowest = lambda h: h.bitwiseAND(-h)
-    return F.get(
-        F.transform(
-            F.array(draws),
-            lambda hs: F.get(
-                F.transform(
-                    F.array(F.array_max(F.transform(hs, lowest))),
-                    lambda top: F.xxhash64(F.filter(hs, lambda h: lowest(h) == top)),
-                ),
-                F.lit(0),
-            ),
+    draws = F.transform(found, lambda t: F.xxhash64(t, lexicon).bitwiseAND(F.lit(HASH_BITS)))
+    return once(
+        draws,
+        lambda hs: once(
+            F.array_max(F.transform(hs, lowest)), lambda top: F.xxhash64(F.filter(hs, lambda h: lowest(h) == top))
         ),
-        F.lit(0),
     )
 
 
@@ -61,16 +62,22 @@ def lexicon_prints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> Dat
     """``keys`` and ``parts``, an array of ``LEXICONS`` hashes, for each text.
 
     ``keys`` name the columns that identify a row of ``texts``; if the rows are already partitioned by some of them,
-    no shuffle is needed. Texts without a term in the lexicon use all their terms; texts without any term (NULL, empty,
-    blank) share one fingerprint. Rows that repeat all keys count as one text.
+    no shuffle is needed. Texts without a term in the lexicon are told apart by all their terms, and only equal ones
+    agree; texts without any term (NULL, empty, blank) share one fingerprint. Rows that repeat all keys count as one text.
     """
-    found = texts.select(*keys, F.explode_outer(terms(F.col("text"))).alias("term"))
-    marked = found.join(F.broadcast(lexicon.withColumn("in_band", F.lit(True))), "term", "left")
-    gathered = marked.groupBy(*keys).agg(
-        F.collect_set(F.when(F.col("in_band"), F.col("term"))).alias("band"), F.collect_set("term").alias("all")
+    split = texts.select(*keys, terms(F.col("text")).alias("terms"))
+    # Every text gets one more row, so that texts without a term in the lexicon stay.
+    rows = split.select(
+        *keys, F.xxhash64(F.sort_array("terms")).alias("whole"), F.explode(F.array_append("terms", F.lit(EVERY_TEXT))).alias("term")
+    )
+    listed = lexicon.union(lexicon.sparkSession.range(1).select(F.lit(EVERY_TEXT)))
+    gathered = rows.join(F.broadcast(listed), "term").groupBy(*keys, "whole").agg(F.collect_set("term").alias("terms"))
+    numbers = F.sequence(F.lit(0), F.lit(LEXICONS - 1))
+    parts = once(
+        F.sort_array(F.array_remove("terms", EVERY_TEXT)), lambda found: F.transform(numbers, lambda i: lexicon_hash(found, i))
     )
-    chosen = gathered.select(*keys, F.array_sort(F.when(F.size("band") > 0, F.col("band")).otherwise(F.col("all"))).alias("terms"))
-    return chosen.select(*keys, F.array(*[lexicon_hash(F.col("terms"), i) for i in range(LEXICONS)]).alias("parts"))
+    alone = F.transform(numbers, lambda i: F.xxhash64("whole", i))
+    return gathered.select(*keys, F.when(F.size("terms") > 1, parts).otherwise(alone).alias("parts"))
 
 
 def likeness(left: Column, right: Column) -> Column:
