@@ -1,18 +1,16 @@
 """Document fingerprints from the informative part of the vocabulary (I-Match with randomised lexicons).
 
 Terms in too many documents say nothing about a text, and terms in very few are often accidents. Only terms whose inverse
-document frequency lies in a band count. From these, each of ``LEXICONS`` randomised lexicons selects a subset, and the
-hash of a document's sorted distinct terms in that subset is one part of its fingerprint. The lexicons are nested: each
-halves again and again, and a document uses the smallest lexicon that still holds one of its terms, so long and short
-texts are fingerprinted alike. Texts that share most terms agree in most parts.
+document frequency lies in a band count. ``LEXICONS`` randomised lexicons order these terms by a hash and halve again and
+again; for each, a document is fingerprinted by the terms in the smallest subset that it still has a part in. Halving on
+until one of its terms is left, that is the term with the smallest hash, which needs no sorting and combines before the
+shuffle. Long and short texts are fingerprinted alike, and texts that share most terms agree in most parts.
 
 Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ LEXICONS = 16
 # average document, at most t / MIN_SHARE terms can be that frequent, whatever the size of the corpus.
 MIN_SHARE = 0.0005
 MAX_SHARE = 0.1
-HASH_BITS = 2**62 - 1
 EVERY_TEXT = 0
 
 
@@ -38,26 +35,6 @@ def build_lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: floa
     return counts.where(F.col("count").between(min_share * n, max(1.0, max_share * n))).select("term")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def lexicon_hash(found: Column, lexicon: Column) -> Column:
-    """Hash of the terms in the smallest nested subset of one randomised lexicon that has any of them.
-
-    The lowest set bit of a term's hash says how many halvings the term survives.
-    """
-    lowest = lambda h: h.bitwiseAND(-h)
-    draws = F.transform(found, lambda t: F.xxhash64(t, lexicon).bitwiseAND(F.lit(HASH_BITS)))
-    return once(
-        draws,
-        lambda hs: once(
-            F.array_max(F.transform(hs, lowest)), lambda top: F.xxhash64(F.filter(hs, lambda h: lowest(h) == top))
-        ),
-    )
-
-
 def lexicon_prints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and ``parts``, an array of ``LEXICONS`` hashes, for each text.
 
@@ -71,13 +48,11 @@ def lexicon_prints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> Dat
         *keys, F.xxhash64(F.sort_array("terms")).alias("whole"), F.explode(F.array_append("terms", F.lit(EVERY_TEXT))).alias("term")
     )
     listed = lexicon.union(lexicon.sparkSession.range(1).select(F.lit(EVERY_TEXT)))
-    gathered = rows.join(F.broadcast(listed), "term").groupBy(*keys, "whole").agg(F.collect_set("term").alias("terms"))
-    numbers = F.sequence(F.lit(0), F.lit(LEXICONS - 1))
-    parts = once(
-        F.sort_array(F.array_remove("terms", EVERY_TEXT)), lambda found: F.transform(numbers, lambda i: lexicon_hash(found, i))
-    )
-    alone = F.transform(numbers, lambda i: F.xxhash64("whole", i))
-    return gathered.select(*keys, F.when(F.size("terms") > 1, parts).otherwise(alone).alias("parts"))
+    draw = lambda i: F.when(F.col("term") != EVERY_TEXT, F.xxhash64("term", F.lit(i)))
+    last_terms = [F.min(draw(i)).alias(f"part{i}") for i in range(LEXICONS)]
+    gathered = rows.join(F.broadcast(listed), "term").groupBy(*keys, "whole").agg(*last_terms)
+    parts = [F.coalesce(F.col(f"part{i}"), F.xxhash64("whole", F.lit(i))) for i in range(LEXICONS)]
+    return gathered.select(*keys, F.array(*parts).alias("parts"))
 
 
 def likeness(left: Column, right: Column) -> Column:
