@@ -43,10 +43,10 @@ def lexicon_prints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> Dat
     agree; texts without any term (NULL, empty, blank) share one fingerprint. Rows that repeat all keys count as one text.
     """
     split = texts.select(*keys, terms(F.col("text")).alias("terms"))
+    # A step of its own: next to the explode it would be worked out anew for every term.
+    split = split.withColumn("whole", F.xxhash64(F.sort_array("terms")))
     # Every text gets one more row, so that texts without a term in the lexicon stay.
-    rows = split.select(
-        *keys, F.xxhash64(F.sort_array("terms")).alias("whole"), F.explode(F.array_append("terms", F.lit(EVERY_TEXT))).alias("term")
-    )
+    rows = split.select(*keys, "whole", F.explode(F.array_append("terms", F.lit(EVERY_TEXT))).alias("term"))
     listed = lexicon.union(lexicon.sparkSession.range(1).select(F.lit(EVERY_TEXT)))
     draw = lambda i: F.when(F.col("term") != EVERY_TEXT, F.xxhash64("term", F.lit(i)))
     last_terms = [F.min(draw(i)).alias(f"part{i}") for i in range(LEXICONS)]
