@@ -28,7 +28,7 @@ VECTOR_SIZE = 256
 AXES = ["x", "y", "z"]
 BITS = 10
 # Pieces of text kept with their ids per worker process, and their longest length.
-MAX_KEPT = 300_000
+MAX_KEPT = 80_000
 MAX_PIECE = 64
 
 
@@ -108,8 +108,8 @@ def tokenized(docs: DataFrame, definition: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = cached_tokenizer(definition)
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
+            for start in range(0, len(batch), 128):
+                part = batch.slice(start, 128)
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 ids = [np.append(x, np.uint32(END_OF_DOCUMENT)) for x in tokenizer.encode(texts)]
                 places = np.array([coordinates(x) for x in ids])
