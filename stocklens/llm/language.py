@@ -218,7 +218,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_found", predict("text"))
+    # Spark repeats a deterministic function for every filter on its result; this one is too dear to run twice.
+    found = docs.drop("lang_pred", "score").withColumn("_found", predict.asNondeterministic()("text"))
     return found.select("*", "_found.lang_pred", "_found.score").drop("_found")
 
 
