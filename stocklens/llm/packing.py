@@ -7,6 +7,7 @@ of the curve into sequences. Only the last sequence of a partition is not full.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -15,11 +16,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from stocklens.llm.merges import BYTE_SYMBOLS
 from stocklens.llm.tables import read_documents, stored
 
 SEQUENCE_TOKENS = 1024
@@ -27,66 +29,22 @@ END_OF_DOCUMENT = 0
 VECTOR_SIZE = 256
 AXES = ["x", "y", "z"]
 BITS = 10
-# Pieces of text kept with their ids per worker process, and their longest length.
-MAX_KEPT = 80_000
-MAX_PIECE = 64
+# How byte-level tokenizers split a text into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class CachedTokenizer:
-    """The ids of whole texts, with each piece of text between spaces encoded once.
+@lru_cache(maxsize=1)
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """The encoder of a worker process for a byte-level tokenizer file whose merges are numbered in their order.
 
-    No token reaches across a single space between two visible characters, so a text can be encoded piece by piece,
-    each piece with the space before it. Other white space keeps its neighbours in one piece.
+    It gives the same ids as the tokenizers library, in about a fifth of the time. The marks of special tokens are
+    recognised in texts, as they are there.
     """
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Make sure that ``recent`` has all ``pieces``."""
-        missing = []
-        if len(self.recent) + len(pieces) > MAX_KEPT:
-            self.older, self.recent = self.recent, {}
-        for piece in pieces - self.recent.keys():
-            if (ids := self.older.get(piece)) is not None:
-                self.recent[piece] = ids
-            else:
-                missing.append(piece)
-        self.recent.update(zip(missing, self.encode_pieces([" " + p for p in missing]), strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text_pieces(text) for text in texts]
-        self.learn({p for pieces in split for p in pieces[1:]})
-        firsts = self.encode_pieces([pieces[0] for pieces in split])
-        recent = self.recent
-        joined = [first + b"".join([recent[p] for p in pieces[1:]]) for first, pieces in zip(firsts, split, strict=True)]
-        for piece in [p for pieces in split for p in pieces[1:] if len(p) > MAX_PIECE]:
-            recent.pop(piece, None)
-        return [np.frombuffer(ids, np.uint32) for ids in joined]
-
-
-def text_pieces(text: str) -> list[str]:
-    """Cut at each single space that stands between two visible characters."""
-    pieces: list[str] = []
-    for part in text.split(" "):
-        if pieces and (not part or part[0].isspace() or not pieces[-1] or pieces[-1][-1].isspace()):
-            pieces[-1] += " " + part
-        else:
-            pieces.append(part)
-    return pieces
-
-
-@lru_cache(maxsize=1)
-def cached_tokenizer(definition: str) -> CachedTokenizer:
-    return CachedTokenizer(definition)
+    rules = json.loads(definition)
+    special = {x["content"]: x["id"] for x in rules["added_tokens"]}
+    byte_of = {BYTE_SYMBOLS.get(b, chr(b)): b for b in range(256)}
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in rules["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=1)
@@ -106,12 +64,12 @@ def tokenized(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id, x, y, z, ids``: the ids of each text and the end mark, as little-endian 32-bit integers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = cached_tokenizer(definition)
+        encoding = byte_level_encoding(definition)
         for batch in batches:
             for start in range(0, len(batch), 128):
                 part = batch.slice(start, 128)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                ids = [np.append(x, np.uint32(END_OF_DOCUMENT)) for x in tokenizer.encode(texts)]
+                found = [encoding.encode_to_numpy(text or "", allowed_special="all") for text in part.column(1).to_pylist()]
+                ids = [np.append(x, np.uint32(END_OF_DOCUMENT)) for x in found]
                 places = np.array([coordinates(x) for x in ids])
                 columns = [part.column(0), *map(pa.array, places.T), pa.array([x.tobytes() for x in ids], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *AXES, "ids"])
