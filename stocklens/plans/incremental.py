@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from stocklens.config import MovementSettings
 from stocklens.operators import demand, movements
+from stocklens.sources.snapshot import read_existing
 from stocklens.sources.tables import ErpTables
 from stocklens.streaming.upsert import read_current, upsert
 
 RUN = "_run"
+SUPERSEDED_SCHEMA = f"issue_id bigint, {RUN} int, _by_run int"
 STATS_SCHEMA = (
     "code string, monthly_sum bigint, monthly_min bigint, monthly_max bigint, monthly_mean double, "
     "monthly_stddev double, monthly_median double, monthly_count bigint, monthly_q1 double, monthly_q3 double"
@@ -30,10 +32,7 @@ STATS_SCHEMA = (
 
 
 def _marks(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.json(f"{target}/_marks")
-    except Exception:  # no committed run yet
-        return None
+    return read_existing(spark, f"{target}/_marks", "run int, mark string", "json")
 
 
 def last_commit(spark: SparkSession, target: str) -> tuple[int, dt.datetime | None]:
@@ -46,11 +45,8 @@ def last_commit(spark: SparkSession, target: str) -> tuple[int, dt.datetime | No
 
 
 def _superseded(spark: SparkSession, target: str, committed: int) -> DataFrame | None:
-    try:
-        pairs = spark.read.parquet(f"{target}/_superseded")
-    except Exception:  # no document merged twice yet
-        return None
-    return pairs.where(F.col("_by_run") <= committed).select("issue_id", RUN)
+    pairs = read_existing(spark, f"{target}/_superseded", SUPERSEDED_SCHEMA)
+    return None if pairs is None else pairs.where(F.col("_by_run") <= committed)
 
 
 def current_movements(spark: SparkSession, target: str) -> DataFrame:
@@ -59,7 +55,7 @@ def current_movements(spark: SparkSession, target: str) -> DataFrame:
     stored = spark.read.parquet(f"{target}/movements").where(F.col(RUN) <= committed)
     superseded = _superseded(spark, target, committed)
     if superseded is not None:
-        stored = stored.join(superseded, ["issue_id", RUN], "left_anti")
+        stored = stored.join(superseded.select("issue_id", RUN), ["issue_id", RUN], "left_anti")
     return stored.select(*movements.MOVEMENT_COLUMNS)
 
 
@@ -103,10 +99,10 @@ def _record_superseded(spark: SparkSession, target: str, documents: DataFrame, c
     Only the stored document numbers are scanned, and they meet the run's own (few)
     documents in a semi-join.
     """
-    try:
-        stored = spark.read.parquet(f"{target}/movements").where(F.col(RUN) <= committed).select("issue_id", RUN)
-    except Exception:  # first run
+    stored = read_existing(spark, f"{target}/movements") if committed else None
+    if stored is None:
         return
+    stored = stored.where(F.col(RUN) <= committed).select("issue_id", RUN)
     pairs = stored.join(documents, "issue_id", "left_semi").distinct()
     (
         pairs.withColumn("_by_run", F.lit(this_run))
@@ -117,16 +113,33 @@ def _record_superseded(spark: SparkSession, target: str, documents: DataFrame, c
     )
 
 
-def refresh_monthly_stats(spark: SparkSession, target: str, merged: DataFrame) -> None:
-    """Recompute the monthly statistics of the codes in ``merged`` and upsert them by code."""
-    run, _ = last_commit(spark, target)
-    touched = merged.select("code").distinct()
+def refresh_monthly_stats(spark: SparkSession, target: str) -> None:
+    """Bring the monthly statistics up to the last committed movement run.
+
+    The statistics have a mark of their own, so runs whose statistics failed are caught up by the next call. Codes of
+    new rows and of the rows they replaced are worked out again. A code without movements left keeps a row of NULLs,
+    which readers skip.
+    """
+    committed, _ = last_commit(spark, target)
+    marks = read_existing(spark, f"{target}/_stats_marks", "run int", "json")
+    done = (marks.agg(F.max("run")).first()[0] if marks is not None else None) or 0
+    if done == committed:
+        return
+    rows = spark.read.parquet(f"{target}/movements").where(F.col(RUN) <= committed)
+    touched = rows.where(F.col(RUN) > done).select("code")
+    superseded = _superseded(spark, target, committed)
+    if superseded is not None:
+        replaced = superseded.where(F.col("_by_run") > done).select("issue_id", RUN)
+        touched = touched.union(rows.join(replaced, ["issue_id", RUN], "left_semi").select("code"))
+    touched = touched.distinct()
     history = current_movements(spark, target).join(touched, "code", "left_semi")
     weighted = history.withColumn("weight", F.lit(1).cast("bigint"))
-    stats = demand.monthly_stats(demand.monthly_demand(weighted))
-    upsert(stats.withColumn("code_bucket", F.abs(F.hash("code")) % 64), f"{target}/monthly_stats", ["code"], "code_bucket")
+    stats = touched.join(demand.monthly_stats(demand.monthly_demand(weighted)), "code", "left")
+    bucket = F.pmod(F.hash("code"), F.lit(64))
+    upsert(stats.withColumn("code_bucket", bucket), f"{target}/monthly_stats", ["code"], "code_bucket")
+    spark.createDataFrame([(committed,)], "run int").write.mode("append").json(f"{target}/_stats_marks")
 
 
 def current_monthly_stats(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted monthly statistics, one row per code."""
-    return read_current(spark, f"{target}/monthly_stats", STATS_SCHEMA)
+    """The upserted monthly statistics, one row per code that has movements."""
+    return read_current(spark, f"{target}/monthly_stats", STATS_SCHEMA).where(F.col("monthly_count").isNotNull())

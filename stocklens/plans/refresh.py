@@ -19,20 +19,21 @@ from pyspark.sql import functions as F
 from stocklens.config import DEDICATED_GROUPS, GROUP_MOULDED, GROUP_PACKAGING, GROUP_PAINTING, GROUP_PREPARATION, GROUP_SUSEPE, PolicySettings
 from stocklens.operators import demand, frequency, movements, policy, purchasing, quality, sales
 from stocklens.session import shared_dir
-from stocklens.sources.snapshot import publish_view, write_delimited, write_snapshot
+from stocklens.sources.snapshot import publish_view, read_existing, write_delimited, write_snapshot
 from stocklens.sources.tables import ErpTables
 
 
+POINTER_SCHEMA = "run_dir string, finished_at string, as_of string"
+
+
 class CatalogKeyError(RuntimeError):
     """Raised when product codes or group ids repeat; nothing has been written."""
 
 
 def current_run(spark: SparkSession, target: str) -> str | None:
     """Folder of the last complete run under ``target``, or None."""
-    try:
-        row = spark.read.json(f"{target}/current").orderBy(F.desc("finished_at")).first()
-    except Exception:  # no complete run yet
-        return None
+    runs = read_existing(spark, f"{target}/current", POINTER_SCHEMA, "json")
+    row = runs.orderBy(F.desc("finished_at")).first() if runs is not None else None
     return row["run_dir"] if row else None
 
 
@@ -43,13 +44,14 @@ def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
 def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
     """Rebuild everything from the ERP tables in ``source_dir``; returns rows written per output."""
     tables = ErpTables(spark, source_dir)
-    repeats = quality.catalog_key_check(tables.products, tables.product_groups).limit(20).collect()
+    repeats = quality.catalog_key_check(tables.products, tables.product_groups).count()
     if repeats:
-        raise CatalogKeyError(f"catalogue keys repeat: {[tuple(r) for r in repeats]}")
+        raise CatalogKeyError(f"{repeats} catalogue keys repeat; catalog_key_check lists them")
 
     target = (target or f"{shared_dir(spark)}/refresh").rstrip("/")
     run_dir = f"{target}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     counts: dict[str, int] = {}
+    views: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
         write_snapshot(df, f"{run_dir}/{name}")
@@ -58,7 +60,7 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
         return stored
 
     def view(name: str, df: DataFrame) -> None:
-        publish_view(df, name)
+        views[name] = df  # published when the run is complete
         counts[name] = df.count()
 
     weighted = store("_weighted_movements", movements.weighted_movements(tables))
@@ -133,6 +135,8 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
     write_delimited(sales.sales_report_lines(variability), f"{run_dir}/sales_report")
 
     finished = dt.datetime.now(dt.timezone.utc).isoformat()
-    pointer = spark.createDataFrame([(run_dir, finished, as_of.isoformat())], "run_dir string, finished_at string, as_of string")
+    pointer = spark.createDataFrame([(run_dir, finished, as_of.isoformat())], POINTER_SCHEMA)
     pointer.write.mode("append").json(f"{target}/current")
+    for name, df in views.items():
+        publish_view(df, name)
     return spark.createDataFrame(sorted(counts.items()), "output string, row_count bigint")

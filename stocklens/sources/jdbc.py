@@ -25,20 +25,21 @@ def read_jdbc(
     read exactly once, whatever its value.
     """
     options = {"url": url, "customSchema": schema, **(properties or {})}
-    reader = spark.read.format("jdbc").options(**options)
+    rows = spark.read.format("jdbc").options(**options).option("dbtable", table)
     if partition_column is None:
-        return reader.option("dbtable", table).load()
+        return rows.load()
+    # A reader keeps its options, and a query and a table exclude each other: the bounds need a reader of their own.
     bounds = (
-        reader.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
+        spark.read.format("jdbc").options(**options)
+        .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
         .option("customSchema", "lo BIGINT, hi BIGINT")
         .load()
         .first()
     )
     if bounds["lo"] is None:
-        return reader.option("dbtable", table).load()
+        return rows.load()
     return (
-        reader.option("dbtable", table)
-        .option("partitionColumn", partition_column)
+        rows.option("partitionColumn", partition_column)
         .option("lowerBound", str(bounds["lo"]))
         .option("upperBound", str(bounds["hi"] + 1))
         .option("numPartitions", str(num_partitions))
@@ -52,24 +53,20 @@ def write_jdbc_snapshot(
     table: str,
     namespace: str,
     properties: dict[str, str] | None = None,
-    text_type: str = "VARCHAR(32000)",
 ) -> DataFrame:
     """Replace ``namespace.table`` with ``df`` and return the table as read back.
 
     The rows go to a staging table first, so a failed write leaves the target as it
     was. The target is then truncated and refilled from the staged copy instead of
-    dropped, which keeps dependent views. Text columns get a wide type so any length,
-    spaces and accents survive.
+    dropped, which keeps dependent views; a stop during the refill leaves it incomplete,
+    with all rows in the staging table. Text columns get the database's own text type.
     """
     options = {"url": url, **(properties or {})}
-    text_columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    column_types = ", ".join(f"{c} {text_type}" for c in text_columns)
     staging = f"{namespace}.{table}__staging"
     target = f"{namespace}.{table}"
 
     def writer(frame: DataFrame):
-        w = frame.write.format("jdbc").options(**options)
-        return w.option("createTableColumnTypes", column_types) if column_types else w
+        return frame.write.format("jdbc").options(**options)
 
     writer(df).option("dbtable", staging).mode("overwrite").save()
     staged = df.sparkSession.read.format("jdbc").options(**options).option("dbtable", staging).load()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +15,17 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_existing(spark: SparkSession, path: str, schema: str | None = None, kind: str = "parquet") -> DataFrame | None:
+    """The files under ``path``, or None if the path does not exist. Any other fault is an error, not an empty table."""
+    reader = spark.read.format(kind).option("mode", "FAILFAST")
+    try:
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a lazily evaluated result under a session view name."""
     df.createOrReplaceTempView(name)
