@@ -142,9 +142,10 @@ def least_description(weighted: DataFrame, keys: list[str]) -> DataFrame:
 
     Rows are first combined per description with a hash aggregate that counts them,
     then a window over those few rows picks the least; a plain ``min`` on text would
-    sort every input row instead.
+    sort every input row instead. The count is always positive. Testing it keeps it in
+    the plan, so that the branch reads the same shared histogram as a report's others.
     """
-    combined = weighted.groupBy(*keys, "description").agg(F.sum("weight").alias("_rows"))
+    combined = weighted.groupBy(*keys, "description").agg(F.sum("weight").alias("_rows")).where(F.col("_rows") > 0)
     first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("description"))
     return combined.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).select(*keys, "description")
 

@@ -263,7 +263,7 @@ def group_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's share of its group's movement lines."""
-    report = frequency.product_frequency(_stock(spark, source_dir).base)
+    report = frequency.product_frequency(_stock(spark, source_dir, shared=True).base)
     return report.orderBy(
         F.desc_nulls_last("group_count"), F.desc_nulls_last("item_count"), F.asc_nulls_last("group_name"), "code"
     )

@@ -78,3 +78,12 @@ def test_repartitioning_the_input_changes_nothing(spark, sf001):
     a = policy.stock_policy(policy.monthly_with_attributes(movements.weighted_movements(tables)), dt.date(2025, 8, 15))
     b = policy.stock_policy(policy.monthly_with_attributes(movements.weighted_movements(shuffled)), dt.date(2025, 8, 15))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("name", ["product_statistics", "product_frequency", "reorder_points_compare"])
+def test_reports_with_several_branches_scan_the_issue_lines_once(spark, sf001, name):
+    report = getattr(jobs, name)(spark, sf001)
+    report.collect()
+    executed = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in executed.splitlines() if "FileScan" in line and "quantity" in line and "issue_id" in line]
+    assert len(scans) == 1, scans
