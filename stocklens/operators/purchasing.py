@@ -79,10 +79,10 @@ def stage_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _schedule_columns(staged: DataFrame) -> DataFrame:
+def _schedule_columns(staged: DataFrame, *more: str) -> DataFrame:
     return staged.select(
         "due_date", "supplier_name", "order_id", "code", "description",
-        F.col("balance").alias("quantity"), "line_value",
+        F.col("balance").alias("quantity"), "line_value", *more,
     )
 
 
@@ -98,20 +98,22 @@ def purchase_schedule(staged: DataFrame) -> DataFrame:
     )
 
 
-def purchase_review(staged: DataFrame, profile: DataFrame, settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
+def purchase_review(staged: DataFrame, profile: DataFrame, settings: PurchaseSettings = PurchaseSettings(),
+                    more: tuple[str, ...] = ()) -> DataFrame:
     """Flags each open line (on its own) whose quantity exceeds 1.2 times the reorder point.
 
     The test is exact integer arithmetic; a missing reorder point is shown as 0 and
-    never flags the line.
+    never flags the line. ``more`` names further columns of ``staged`` to keep.
     """
     points = profile.select("code", F.col("reorder_point").alias("_r"))
-    joined = _schedule_columns(staged).join(points, "code", "left")
+    joined = _schedule_columns(staged, *more).join(points, "code", "left")
     r, q = F.col("_r"), F.col("quantity")
     oversized = r.isNotNull() & (q * settings.tolerance_den > r * settings.tolerance_num)
     return joined.select(
         "due_date", "supplier_name", "order_id", "code", "description", "quantity", "line_value",
         F.coalesce(r, F.lit(0).cast("bigint")).alias("reorder_point"),
         F.when(oversized, F.lit(REVIEW_ORDER)).otherwise(F.lit(ORDER_OK)).alias("order_check"),
+        *more,
     )
 
 
@@ -129,9 +131,9 @@ def purchase_report(review: DataFrame) -> DataFrame:
 
 
 def review_by_supplier(review: DataFrame) -> DataFrame:
-    """Per supplier (NULL for unknown ones): open lines, lines to review, and their values."""
+    """Per supplier id (some have no name, or share one): open lines, lines to review, and their values."""
     flagged = F.col("order_check") == REVIEW_ORDER
-    return review.groupBy("supplier_name").agg(
+    return review.groupBy("supplier_id", "supplier_name").agg(
         F.count(F.lit(1)).alias("open_lines"),
         F.count(F.when(flagged, True)).alias("review_lines"),
         F.sum("line_value").cast("decimal(38,2)").alias("open_value"),

@@ -309,8 +309,9 @@ def unparseable_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.unparseable_due_dates(t.purchase_lines, t.purchase_headers)
 
 
-def _review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return purchasing.purchase_review(staged_purchases(spark, source_dir), _stock(spark, source_dir).profile())
+def _review(spark: SparkSession, source_dir: str, more: tuple[str, ...] = ()) -> DataFrame:
+    profile = _stock(spark, source_dir).profile()
+    return purchasing.purchase_review(staged_purchases(spark, source_dir), profile, more=more)
 
 
 def purchase_review(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,8 +321,9 @@ def purchase_review(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open purchase lines and lines to review per supplier, by review value."""
-    summary = purchasing.review_by_supplier(_review(spark, source_dir))
-    return summary.orderBy(F.desc("review_value"), F.asc_nulls_last("supplier_name"))
+    summary = purchasing.review_by_supplier(_review(spark, source_dir, ("supplier_id",)))
+    names = [F.asc_nulls_last(c) for c in ("supplier_name", "supplier_id")]
+    return summary.orderBy(F.desc("review_value"), *names)
 
 
 def purchase_report(spark: SparkSession, source_dir: str) -> DataFrame:

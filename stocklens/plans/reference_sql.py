@@ -371,12 +371,13 @@ review AS (
     SELECT p.due_date, p.supplier_name, p.order_id, p.code, p.description, p.balance AS quantity, p.line_value,
            COALESCE(f.reorder_point, 0) AS reorder_point,
            CASE WHEN f.reorder_point IS NOT NULL AND p.balance > 1.2 * f.reorder_point
-                THEN 'VERIFICAR ORDEM DE COMPRA' ELSE 'OK' END AS order_check
+                THEN 'VERIFICAR ORDEM DE COMPRA' ELSE 'OK' END AS order_check,
+           p.supplier_id
     FROM staged_purchases p LEFT JOIN profile_final f ON f.code = p.code
 )"""
 
 PURCHASE_REVIEW = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHASES, _REVIEW) + """
-SELECT * FROM review
+SELECT * EXCLUDE (supplier_id) FROM review
 ORDER BY supplier_name NULLS LAST, due_date NULLS LAST, code NULLS LAST, order_id NULLS LAST,
          quantity NULLS LAST, line_value NULLS LAST"""
 
@@ -384,12 +385,12 @@ PURCHASE_REPORT = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHA
 SELECT due_date, order_id, code, description, order_check, quantity, reorder_point FROM review"""
 
 REVIEW_BY_SUPPLIER = _with(*_STOCK, _stats("monthly", "monthly"), _PROFILE, _PURCHASES, _REVIEW) + """
-SELECT supplier_name, CAST(count(*) AS BIGINT) AS open_lines,
+SELECT supplier_id, supplier_name, CAST(count(*) AS BIGINT) AS open_lines,
        CAST(count(*) FILTER (WHERE order_check = 'VERIFICAR ORDEM DE COMPRA') AS BIGINT) AS review_lines,
        CAST(sum(line_value) AS DECIMAL(38,2)) AS open_value,
        CAST(COALESCE(sum(line_value) FILTER (WHERE order_check = 'VERIFICAR ORDEM DE COMPRA'), 0) AS DECIMAL(38,2)) AS review_value
-FROM review GROUP BY supplier_name
-ORDER BY review_value DESC, supplier_name NULLS LAST"""
+FROM review GROUP BY supplier_id, supplier_name
+ORDER BY review_value DESC, supplier_name NULLS LAST, supplier_id NULLS LAST"""
 
 STOCK_STATUS_BY_GROUP = _with(*_STOCK, _policy(22)) + """
 SELECT group_name, CAST(count(*) AS BIGINT) AS products,

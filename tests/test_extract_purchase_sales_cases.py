@@ -192,3 +192,13 @@ def test_a_source_can_compare_text_ignoring_case_and_trailing_spaces(spark):
 
     relaxed = ErpTables(spark, exact.folder, exact._overrides, collation="UTF8_LCASE_RTRIM")
     assert purchasing.extract_purchases(relaxed.purchase_lines, relaxed.purchase_headers, relaxed.suppliers).count() == 3
+
+
+def test_supplier_summary_keeps_suppliers_apart(spark):
+    from stocklens.operators import purchasing
+
+    # Two suppliers share a name, one has none, and one order names no supplier.
+    lines = [(1, "Parts", "OK", 5), (2, "Parts", "OK", 6), (3, None, "OK", 7), (None, None, "OK", 8)]
+    review = spark.createDataFrame(lines, "supplier_id bigint, supplier_name string, order_check string, line_value int")
+    found = {r["supplier_id"]: int(r["open_value"]) for r in purchasing.review_by_supplier(review).collect()}
+    assert found == {1: 5, 2: 6, 3: 7, None: 8}
