@@ -70,6 +70,7 @@ def _merge(changed: DataFrame, path: str, keys: list[str]) -> None:
         kept = stored.join(changed.select(*keys), [stored[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
         merged = kept.unionByName(changed)
     version = f"v{uuid.uuid4().hex}"
+    merged = merged.hint("rebalance", PART)  # few files per partition, and several tasks for a large one
     merged.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION, PART).parquet(f"{path}/rows")
     _commit(spark, path, [(last + 1, p, version) for p in touched])
 
