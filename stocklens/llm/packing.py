@@ -162,7 +162,7 @@ def pack_documents(docs: DataFrame, definition: str) -> DataFrame:
     return (
         along_curve(tokens)
         .select("doc_id", "ids", "place")
-        .repartitionByRange("place")
+        .repartitionByRange("place", "doc_id")
         .sortWithinPartitions("place", "doc_id")
         .select("doc_id", "ids")
         .mapInArrow(
