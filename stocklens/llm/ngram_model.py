@@ -1,19 +1,19 @@
-"""Scoring texts with an interpolated n-gram model.
+"""Scoring texts with an interpolated word n-gram model.
 
-The events are the words seen in training and one more, "a new word". A seen word's probability mixes its share of all
-words with the probability of its spelling among the seen words, which is steadier for rare ones. The spelling comes from
-n-grams of characters: the estimates after three, two, one and no preceding characters are mixed as well. Contexts (the
-preceding characters, or the preceding word) are put into buckets by how often they were seen, and every bucket has its
-own weights: a frequent context can be trusted more.
+The probability of a word mixes three estimates: its share of all words that follow the previous word, its share of all
+words, and an equal share for every word. How far the first can be trusted depends on how often the previous word was
+seen, so contexts are put into buckets by frequency and each bucket has its own mixture weights. The weights are learned
+by expectation-maximisation on a fold of the training documents, with estimates from which that fold's counts have been
+deleted. Scores then use the counts of all training documents.
 
-All weights are learned by expectation-maximisation on a fold of the training documents, with estimates from which that
-fold's counts have been deleted. Scores then use the counts of all training documents.
+Counts cover every word and every pair of neighbouring words of the corpus. Documents are dealt into packs; a pack sends
+each of its words and pairs once to the bucket that owns it, and the bucket answers in the same order, so that keys
+travel one way only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -21,93 +21,68 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.llm.packs import SUMMARY, bucket_keys, corpus_totals, in_packs, joined, look_up, slices
+from stocklens.llm.packs import KEY_BITS, MIN_BUCKETS, SUMMARY, bucket_keys, in_packs, run_starts
 from stocklens.llm.tables import read_documents, stored
 
 FOLDS = 10
 # Kinds of documents: held out from learning, held out for the weights only, and the rest.
 HELD_OUT, WEIGHTS, REST = range(3)
+KINDS = 3
 # Contexts are put into buckets by the power of two of their count.
 BUCKETS = 40
-# Estimates of words are grouped for learning by their logarithm, in steps of 1 / PRECISION of a power of two.
+# Estimates are grouped for learning by their logarithm, in steps of 1 / PRECISION of a power of two.
 PRECISION = 4
 ROUNDS = 50
 PRIOR = 0.1
-NEW = -1
-GRAM = 4
+NONE = -1
+# Bytes hashed at a time, so that intermediate arrays stay in the processor's cache.
+HASHED = 1 << 17
 
+END = np.uint64(0xD1B54A32D192ED02)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+ONE = np.uint64(1)
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + ONE
+BYTES[WHITE] = 0
 
-# Neither byte occurs in UTF-8: the first marks the end of a text, the second fills the context of the next one.
-END, FILL = 0xFE, 0xFF
-BYTES[WHITE] = BYTES[FILL] = 0
 
+def mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
 
-def byte_symbols() -> np.ndarray:
-    """Symbol of each byte: letters have their own, other bytes share some. This bounds the table of n-grams."""
-    symbols = np.full(256, 2, np.int64)
-    symbols[WHITE] = 0
-    symbols[[END, FILL]] = 1
-    symbols[ord("0") : ord("9") + 1] = 3
-    symbols[[ord("."), ord(",")]] = 4, 5
-    symbols[ord("a") : ord("z") + 1] = np.arange(6, 32)
-    symbols[0x80:0xC0] = 32 + np.arange(64) % 16
-    symbols[0xC0:END] = 48
-    return symbols
 
-
-SYMBOL = byte_symbols()
-SYMBOLS = 49
-# Bytes of one symbol are equally likely; all white space counts as one.
-LOG_SHARE = -np.log10(np.where(SYMBOL < 2, 1, np.bincount(SYMBOL)[SYMBOL]))
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every token, and the number of tokens of each text: its lower-cased words, then its end."""
+    data = np.frombuffer(b" " + b"".join([t.lower() + b" " for t in texts]), np.uint8)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    white = WHITE[data]
+    starts = np.flatnonzero(white[:-1] & ~white[1:]) + 1
+    hashes = np.zeros(0, np.uint64)
+    if len(starts):
+        sizes = np.diff(np.append(starts, len(data)))
+        inside = np.arange(starts[0], len(data)) - np.repeat(starts, sizes)
+        powers = np.full(sizes.max(), MIX, np.uint64).cumprod()
+        hashes = mixed(np.add.reduceat(BYTES[data[starts[0] :]] * powers[inside], starts - starts[0]))
+    words = np.diff(np.searchsorted(starts, ends, side="right"), prepend=0)
+    found = np.full(len(hashes) + len(texts), END)
+    found[np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), words)] = hashes
+    return found, words + 1
 
 
-@dataclass
-class Stream:
-    """Texts as one row of lower-case bytes: every word with one space behind it, every text with its end."""
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every token."""
+    parts = np.flatnonzero(np.diff(np.cumsum([len(t) for t in texts]) // HASHED, prepend=-1)).tolist()
+    found = [hashed_words(texts[a:b]) for a, b in zip(parts, [*parts[1:], len(texts)], strict=True)]
+    hashes, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return hashes, np.repeat(np.arange(len(texts)), sizes)
 
-    data: np.ndarray
-    starts: np.ndarray
-    owner: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A key per token."""
-        sizes = np.diff(np.append(self.starts, len(self.data)))
-        inside = np.arange(self.starts[0], len(self.data)) - np.repeat(self.starts, sizes)
-        powers = np.full(sizes.max(), MIX, np.uint64).cumprod()
-        h = np.add.reduceat(BYTES[self.data[self.starts[0] :]] * powers[inside], self.starts - self.starts[0])
-        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return h ^ (h >> np.uint64(29))
-
-    def grams(self) -> np.ndarray:
-        """Number of the n-gram that ends at each byte from the first token on."""
-        symbols = SYMBOL[self.data].astype(np.int32)
-        gram = np.zeros(len(symbols) - GRAM + 1, np.int32)
-        for i in range(GRAM):
-            gram = gram * SYMBOLS + symbols[i : i + len(gram)]
-        return gram
-
-    def spelling(self, log_table: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token's spelling."""
-        data = self.data[GRAM - 1 :]
-        logs = np.where(data == FILL, 0.0, log_table[self.grams()] + LOG_SHARE[data])
-        return np.add.reduceat(logs, self.starts - (GRAM - 1))
-
-
-def token_stream(texts: list[bytes]) -> Stream:
-    fill = bytes([FILL]) * (GRAM - 1)
-    tail = b" " + bytes([END]) + fill[1:]
-    data = np.frombuffer(fill + b"".join([t.lower() + tail for t in texts]), np.uint8)
-    white = WHITE[data]
-    repeated = white[1:] & (white[:-1] | (data[:-1] == FILL))
-    data = data[np.concatenate(([True], ~repeated))]
-    last = np.flatnonzero(WHITE[data] | (data == END))
-    after = last + 1 + (GRAM - 2) * (data[last] == END)
-    starts = np.concatenate(([GRAM - 1], after[:-1]))
-    ended = np.cumsum(data[last] == END)
-    return Stream(data, starts, np.concatenate(([0], ended[:-1])))
+def keys_of(found: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys of the tokens (even), then of each token after the one before it (odd). The end of a text comes before the
+    first word of the next one, which makes it the context of every first word."""
+    pairs = mixed(np.concatenate(([END], found[:-1])) * MIX + found)
+    return bucket_keys(np.concatenate((found & ~ONE, pairs | ONE)), buckets)
 
 
 def kind_of(doc_id: Column) -> Column:
@@ -118,6 +93,89 @@ def is_held_out(doc_id: int) -> bool:
     return crc32(str(doc_id).encode()) % FOLDS == HELD_OUT
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, compressed: all lowest bytes first, so that the empty upper bytes take no room."""
+    planes = np.ascontiguousarray(numbers, np.int64).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8 * width, -1).T).view(np.int64)
+
+
+def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each pack in a batch, with the pack's ids and texts compressed."""
+    for batch in batches:
+        order = np.argsort(batch.column(0).to_numpy(), kind="stable")
+        batch = batch.take(pa.array(order))
+        pack = batch.column(0).to_numpy()
+        starts = run_starts(pack)
+        rows = []
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(pack)], strict=False):
+            sink = pa.BufferOutputStream()
+            part = batch.slice(a, b - a).select(["doc_id", "text"])
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(part)
+            rows.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(pack[starts]), pa.array(rows, pa.binary())], ["pack", "texts"])
+
+
+def pack_tokens(pack: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of a pack's texts, and hash and text number of every token."""
+    parts = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in pack["texts"]])
+    return parts["doc_id"].to_numpy(), *tokens([t.as_py() or b"" for t in parts["text"].cast(pa.binary())])
+
+
+def ask(pack: pa.Table, buckets: int) -> pa.Table:
+    """Each word and pair of a pack once with its count, by bucket and in order; of keys, only the gaps are sent."""
+    keys = np.sort(keys_of(pack_tokens(pack)[1], buckets))
+    starts = run_starts(keys)
+    counts, keys = np.diff(np.append(starts, len(keys))), keys[starts].view(np.int64)
+    bucket = keys >> KEY_BITS
+    rows = run_starts(bucket)
+    gaps = np.diff(keys, prepend=0)
+    gaps[rows] = keys[rows] & ((1 << KEY_BITS) - 1)
+    asked = [packed(x) for x in np.split(np.column_stack((gaps, counts)), rows[1:])]
+    number = np.full(len(rows), pack["pack"][0].as_py())
+    return pa.table({"bucket": bucket[rows], "pack": number, "asked": pa.array(asked, pa.binary())})
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """For each pack, how often the others have its keys: in the fold for the weights, and in the rest.
+
+    One more row, for pack ``SUMMARY``, has the number of tokens in both and of distinct words.
+    """
+    asked = [unpacked(x.as_py(), 2) for x in table["asked"]]
+    sizes = [len(x) for x in asked]
+    keys = np.concatenate([x[:, 0].cumsum() for x in asked])
+    kind = np.repeat(table["pack"].to_numpy() % KINDS, sizes)
+    own = np.concatenate([x[:, 1] for x in asked])[:, None] * (kind[:, None] == (WEIGHTS, REST))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    sums = np.add.reduceat(own[order], starts)
+    others = -own
+    others[order] += np.repeat(sums, np.diff(np.append(starts, len(keys))), axis=0)
+    words = sums[keys[starts] & 1 == 0]
+    summary = np.array([[*words.sum(axis=0), words.any(axis=1).sum()]])
+    totals = [packed(x) for x in [*np.split(others, np.cumsum(sizes)[:-1]), summary]]
+    bucket = np.full(len(totals), table["bucket"][0].as_py())
+    return pa.table({"pack": [*table["pack"].to_pylist(), SUMMARY], "bucket": bucket, "totals": pa.array(totals, pa.binary())})
+
+
+def counted(pack: pa.Table, answers: pa.Table, buckets: int) -> tuple[np.ndarray, ...]:
+    """Ids, text number per token, and the corpus-wide counts of each token, of its pair and of its context, in the fold
+    for the weights and in the rest."""
+    ids, found, owner = pack_tokens(pack)
+    _, place, own = np.unique(keys_of(found, buckets), return_inverse=True, return_counts=True)
+    in_order = np.argsort(answers["bucket"].to_numpy())
+    totals = np.concatenate([unpacked(x.as_py(), 2) for x in answers["totals"].take(pa.array(in_order))])
+    totals += own[:, None] * (pack["pack"][0].as_py() % KINDS == np.array([WEIGHTS, REST]))
+    single, pair = totals[place[: len(found)]], totals[place[len(found) :]]
+    return ids, owner, single, pair, np.concatenate((single[found == END][:1], single[:-1]))
+
+
 def learn_weights(estimates: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Mixture weights per bucket by expectation-maximisation: one row of ``estimates`` for ``count`` equal events.
 
@@ -141,95 +199,13 @@ def bucket_of(count: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(count + 1), BUCKETS - 1).astype(np.int64)
 
 
-class Spelling:
-    """Character estimates for contexts of each length from the counts of all n-grams."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        self.levels = [counts.reshape((SYMBOLS,) * GRAM)]
-        for _ in range(GRAM - 1):
-            self.levels.append(self.levels[-1].sum(axis=0))
-        self.contexts = [level.sum(axis=-1, keepdims=True) for level in self.levels]
-        self.bucket = bucket_of(self.contexts[0])
-
-    def estimates(self, grams: np.ndarray) -> np.ndarray:
-        """One column per context length, longest first, then an equal share for every symbol."""
-        place = np.unravel_index(grams, self.levels[0].shape)
-        found = [np.full(len(grams), 1 / SYMBOLS)]
-        for i in range(GRAM - 1, -1, -1):
-            total = self.contexts[i][(*place[i:-1], 0)]
-            found.append(self.levels[i][place[i:]] / np.maximum(total, 1))
-        return np.column_stack(found[::-1])
-
-    def log_table(self, weights: np.ndarray) -> np.ndarray:
-        """Log10 of the mixed estimate of every n-gram."""
-        mixed = np.zeros(self.levels[0].shape, np.float32)
-        mixed += weights[self.bucket, GRAM] / SYMBOLS
-        for i, (level, context) in enumerate(zip(self.levels, self.contexts, strict=True)):
-            mixed += weights[self.bucket, i] * (level / np.maximum(context, 1)).astype(np.float32)
-        return np.log10(mixed).ravel()
-
-
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """Counts of every n-gram in the fold for the weights and in the rest of the training documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, SYMBOLS**GRAM), np.int64)
-        for batch in batches:
-            rest = batch.column(0).to_numpy() == REST
-            for first, texts in slices(batch.column(1)):
-                for fold in (0, 1):
-                    chosen = [t for t, r in zip(texts, rest[first:], strict=False) if r == fold]
-                    stream = token_stream(chosen)
-                    grams = stream.grams()[stream.data[GRAM - 1 :] != FILL]
-                    number, n = np.unique(grams, return_counts=True)
-                    totals[fold, number] += n
-        number = np.flatnonzero(totals.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(number), *map(pa.array, totals[:, number])], ["gram", "fold", "rest"])
-
-    learned = docs.select(kind_of(F.col("doc_id")).cast("long").alias("kind"), "text").where(F.col("kind") != HELD_OUT)
-    found = (
-        learned.mapInArrow(count, "gram long, fold long, rest long")
-        .groupBy("gram")
-        .agg(F.sum("fold").alias("fold"), F.sum("rest").alias("rest"))
-        .toArrow()  # at most SYMBOLS ** GRAM rows, whatever the size of the corpus
-    )
-    counts = np.zeros((2, SYMBOLS**GRAM))
-    counts[:, found["gram"].to_numpy()] = found["fold"].to_numpy(), found["rest"].to_numpy()
-    return counts
-
-
-def count_tokens(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Tokens of each kind, and distinct tokens in training."""
-    return np.array([*totals.sum(axis=0, dtype=np.int64), (totals[:, WEIGHTS:] > 0).any(axis=1).sum()])
-
-
-def counted(pack: pa.Table, answers: pa.Table, buckets: int, kinds: int) -> tuple[np.ndarray, Stream, np.ndarray]:
-    """Ids, tokens, and the corpus-wide counts of each token by kind of document."""
-    stream = token_stream([t.as_py() or b"" for t in pack["text"].cast(pa.binary())])
-    keys, place, own = np.unique(bucket_keys(stream.hashes(), buckets), return_inverse=True, return_counts=True)
-    totals = np.zeros((len(keys), kinds), np.int64)
-    totals[:, pack["pack"][0].as_py() % kinds] = own
-    answered, values = joined(answers["keys"], np.uint64)[0], joined(answers["totals"], np.int32, kinds)[0]
-    order = np.argsort(answered)
-    at, hit = look_up(keys, answered[order])
-    totals[hit] = values[order][at[hit]]
-    return pack["doc_id"].to_numpy(), stream, totals[place]
-
-
-def steps(log_share: np.ndarray) -> np.ndarray:
+def steps(share: np.ndarray) -> np.ndarray:
     """How small a share is, in steps."""
-    return np.rint(-log_share * np.log2(10) * PRECISION).astype(np.int64)
-
-
-def word_estimates(seen: np.ndarray, share: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-    """Estimates to mix for each token: it is new, its share of all words, and its spelling among the seen words."""
-    return np.column_stack((~seen, np.where(seen, share, 0), np.where(seen, spelling, 0)))
+    return np.where(share > 0, np.rint(-np.log2(np.where(share > 0, share, 1)) * PRECISION), NONE).astype(np.int64)
 
 
-def context_bucket(stream: Stream, counts: np.ndarray) -> np.ndarray:
-    """Bucket of the count of the token before each token; a text starts after the end of another."""
-    ends = counts[stream.data[stream.starts] == END][:1]
-    return bucket_of(np.concatenate((ends, counts[:-1])))
+def from_steps(step: np.ndarray) -> np.ndarray:
+    return np.where(step == NONE, 0.0, np.exp2(-step / PRECISION))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -242,84 +218,72 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (word
     frequencies alone, with additive smoothing) and ``score``.
     """
-    rows, n_packs, buckets = in_packs(docs)
-    kinds = REST + 1
-    packs = rows.select(
-        (F.pmod("draw", F.lit(n_packs)) * kinds + kind_of(F.col("doc_id"))).alias("pack"), "doc_id", "text"
+    rows, n_packs, _ = in_packs(docs)
+    # A bucket gets about as many words and pairs as a pack has.
+    buckets = max(MIN_BUCKETS, n_packs)
+    kind = kind_of(F.col("doc_id"))
+    # The two small kinds have a tenth of the documents each.
+    of_kind = F.when(kind == REST, n_packs).otherwise(n_packs // FOLDS + 1)
+    dealt = rows.select((F.pmod("draw", of_kind) * KINDS + kind).alias("pack"), "doc_id", "text")
+
+    def packs(chosen: DataFrame) -> DataFrame:
+        return chosen.mapInArrow(bundle, "pack long, texts binary")
+
+    answers = stored(
+        packs(dealt)
+        .groupBy("pack")
+        .applyInArrow(lambda pack: ask(pack, buckets), "bucket long, pack long, asked binary")
+        .groupBy("bucket")
+        .applyInArrow(answer, "pack long, bucket long, totals binary"),
+        "word-counts",
     )
-
-    def token_keys(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        stream = token_stream(texts)
-        return bucket_keys(stream.hashes(), buckets), stream.owner, np.ones(len(stream.owner), np.int32)
-
-    answers = stored(corpus_totals(packs, token_keys, buckets, kinds, count_tokens), "word-counts")
-    summaries = [np.frombuffer(r[0], np.int64) for r in answers.where(F.col("pack") == SUMMARY).select("totals").collect()]
-    _, fold, rest, distinct = np.sum(summaries, axis=0).tolist() if summaries else (0, 0, 0, 0)
+    summaries = [unpacked(r[0], 3)[0] for r in answers.where(F.col("pack") == SUMMARY).select("totals").collect()]
+    fold, rest, distinct = np.sum(summaries, axis=0).tolist() if summaries else (0, 0, 0)
     answers = answers.where(F.col("pack") != SUMMARY)
 
-    fold_grams, rest_grams = count_grams(docs.select("doc_id", "text"))
-    in_fold = np.flatnonzero(fold_grams)
-    deleted = Spelling(rest_grams)
-    weights = learn_weights(deleted.estimates(in_fold), deleted.bucket.ravel()[in_fold // SYMBOLS], fold_grams[in_fold])
-    session = docs.sparkSession.sparkContext
-    deleted_logs = session.broadcast(deleted.log_table(weights))
-    logs = session.broadcast(Spelling(fold_grams + rest_grams).log_table(weights))
-
-    def with_counts(chosen: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return chosen.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(finish, schema)
+    def with_counts(chosen: Column, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        texts, counts = packs(dealt.where(chosen)), answers.where(chosen)
+        return texts.groupBy("pack").cogroup(counts.groupBy("pack")).applyInArrow(finish, schema)
 
     def deleted_estimates(pack: pa.Table, found: pa.Table) -> pa.Table:
-        names = ["bucket", "word", "spelling", "tokens", "mass"]
-        if not len(pack):
-            return pa.table({n: pa.array([], pa.float64() if n == "mass" else pa.int64()) for n in names})
-        _, stream, counts = counted(pack, found, buckets, kinds)
-        seen = counts[:, REST]
-        share, spelling = np.log10(np.maximum(seen, 1) / max(rest, 1)), stream.spelling(deleted_logs.value)
-        new = seen == 0
+        _, _, single, pair, context = (x if x.ndim < 2 else x[:, 1] for x in counted(pack, found, buckets))
         events = np.column_stack(
-            (context_bucket(stream, seen), np.where(new, NEW, steps(share)), np.where(new, 0, steps(spelling)))
+            (bucket_of(context), steps(single / max(rest, 1)), steps(pair / np.maximum(context, 1)))
         )
-        groups, place, number = np.unique(events, axis=0, return_inverse=True, return_counts=True)
-        # Each word counts once in all, so this adds up to the probability of all seen spellings.
-        mass = np.bincount(place, 10.0**spelling / counts[:, WEIGHTS:].sum(axis=1))
-        return pa.table(dict(zip(names, [*groups.T, number, mass], strict=True)))
+        groups, number = np.unique(events, axis=0, return_counts=True)
+        return pa.table(dict(zip(["bucket", "one", "two", "tokens"], [*groups.T, number], strict=True)))
 
+    in_fold = F.col("pack") % KINDS == WEIGHTS
     groups = (
-        with_counts(
-            packs.where(F.col("pack") % kinds == WEIGHTS),
-            deleted_estimates,
-            "bucket long, word long, spelling long, tokens long, mass double",
-        )
-        .groupBy("bucket", "word", "spelling")
-        .agg(F.sum("tokens"), F.sum("mass"))
+        with_counts(in_fold, deleted_estimates, "bucket long, one long, two long, tokens long")
+        .groupBy("bucket", "one", "two")
+        .agg(F.sum("tokens"))
         .collect()  # bounded by the number of buckets and steps
     )
-    bucket, word, spelling, number, mass = np.array(groups, float).reshape(-1, 5).T
-    seen_mass = min(max(mass.sum() * (fold + rest) / max(fold, 1), 1e-6), 1.0)
-    shares = (np.exp2(-steps_down / PRECISION) for steps_down in (word, spelling))
-    word_weights = learn_weights(word_estimates(word != NEW, next(shares), next(shares) / seen_mass), bucket.astype(int), number)
+    bucket, one, two, number = np.array(groups, np.int64).reshape(-1, 4).T
+    equal = 1 / (distinct + 1)
+    weights = learn_weights(np.column_stack((np.full(len(one), equal), from_steps(one), from_steps(two))), bucket, number)
 
     def score(pack: pa.Table, found: pa.Table) -> pa.Table:
-        ids, stream, counts = counted(pack, found, buckets, kinds)
-        seen = counts[:, WEIGHTS] + counts[:, REST]
-        estimates = word_estimates(seen > 0, seen / max(fold + rest, 1), 10.0 ** stream.spelling(logs.value) / seen_mass)
-        mixed = (estimates * word_weights[context_bucket(stream, seen)]).sum(axis=1)
-        base = np.log10((seen + PRIOR) / (fold + rest + PRIOR * (distinct + 1)))
-        per_text = lambda values: np.bincount(stream.owner, values, len(ids))
+        ids, owner, single, pair, context = (x if x.ndim < 2 else x.sum(axis=1) for x in counted(pack, found, buckets))
+        chosen = weights[bucket_of(context)]
+        likely = chosen[:, 0] * equal + chosen[:, 1] * single / max(fold + rest, 1) + chosen[:, 2] * pair / np.maximum(context, 1)
+        base = np.log10((single + PRIOR) / (fold + rest + PRIOR * (distinct + 1)))
+        per_text = lambda values: np.bincount(owner, values, len(ids))
         return pa.table(
             {
                 "doc_id": ids,
                 "held_out": [is_held_out(i) for i in ids],
-                "n_tokens": np.bincount(stream.owner, minlength=len(ids)),
-                "n_known": per_text(seen > 0).astype(np.int64),
+                "n_tokens": np.bincount(owner, minlength=len(ids)),
+                "n_known": per_text(single > 0).astype(np.int64),
                 "train_tokens": np.full(len(ids), fold + rest),
                 "base_score": per_text(base),
-                "score": per_text(np.log10(np.maximum(mixed, 1e-300))),
+                "score": per_text(np.log10(likely)),
             }
         )
 
     return with_counts(
-        packs,
+        F.lit(True),
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
