@@ -15,8 +15,11 @@ from stocklens.llm.tables import read_documents, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no recognisable language, and label those without a label."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
+    """Drop texts without a letter, and label those without a label if any language can be learned from the others."""
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     known = found.where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

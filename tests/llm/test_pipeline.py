@@ -33,6 +33,13 @@ def test_stages_in_turn(spark):
     assert {r["doc_id"] for r in packed.collect()} == {1, 5, None}
 
 
+def test_texts_stay_when_no_document_has_a_label(spark):
+    docs = spark.createDataFrame([(i, text, None, source, n) for i, text, _, source, n in ROWS], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["1", "2", "5", "5", "None"]
+    assert {r["lang"] for r in kept} == {None}
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_small_tables(spark, rows, tmp_path):
     spark.createDataFrame(ROWS[:rows], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
