@@ -1,10 +1,12 @@
 """Document fingerprints from the informative part of the vocabulary (I-Match with randomised lexicons).
 
 Terms in too many documents say nothing about a text, and terms in very few are often accidents. Only terms whose inverse
-document frequency lies in a band count. ``LEXICONS`` randomised lexicons order these terms by a hash and halve again and
-again; for each, a document is fingerprinted by the terms in the smallest subset that it still has a part in. Halving on
-until one of its terms is left, that is the term with the smallest hash, which needs no sorting and combines before the
-shuffle. Long and short texts are fingerprinted alike, and texts that share most terms agree in most parts.
+document frequency lies in a band count; copies of a text count as one document. ``LEXICONS`` randomised lexicons order
+these terms by a hash and halve again and again; for each, a document is fingerprinted by the terms in the smallest subset
+that it still has a part in. Halving on until one of its terms is left, that is the term with the smallest hash, which
+needs no sorting and combines before the shuffle. Long and short texts are fingerprinted alike, and texts that share most
+terms agree in most parts. A text with few terms in the band, such as one from a widespread template or in a rare language,
+is fingerprinted by all its terms in the same way.
 
 Everything is built from Spark SQL functions.
 """
@@ -19,6 +21,8 @@ LEXICONS = 16
 # average document, at most t / MIN_SHARE terms can be that frequent, whatever the size of the corpus.
 MIN_SHARE = 0.0005
 MAX_SHARE = 0.1
+# Share of a text's terms that must be in the lexicon. An edit of a quarter of a text stays below it.
+MIN_LISTED = 1 / 3
 EVERY_TEXT = 0
 
 
@@ -29,9 +33,10 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
-    """The terms (column ``term``) whose share of the documents lies in the band; counts cover all documents."""
-    n = docs.count()
-    counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
+    """The terms (column ``term``) whose share of the distinct texts lies in the band; counts cover all of them."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    n = docs.select(F.xxhash64(text).alias("text")).distinct().count()
+    counts = docs.select(text).distinct().select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     return counts.where(F.col("count").between(min_share * n, max(1.0, max_share * n))).select("term")
 
 
@@ -39,19 +44,21 @@ def lexicon_prints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> Dat
     """``keys`` and ``parts``, an array of ``LEXICONS`` hashes, for each text.
 
     ``keys`` name the columns that identify a row of ``texts``; if the rows are already partitioned by some of them,
-    no shuffle is needed. Texts without a term in the lexicon are told apart by all their terms, and only equal ones
-    agree; texts without any term (NULL, empty, blank) share one fingerprint. Rows that repeat all keys count as one text.
+    no shuffle is needed. Texts without any term (NULL, empty, blank) share one fingerprint. Rows that repeat all keys
+    count as one text.
     """
-    split = texts.select(*keys, terms(F.col("text")).alias("terms"))
-    # A step of its own: next to the explode it would be worked out anew for every term.
-    split = split.withColumn("whole", F.xxhash64(F.sort_array("terms")))
-    # Every text gets one more row, so that texts without a term in the lexicon stay.
-    rows = split.select(*keys, "whole", F.explode(F.array_append("terms", F.lit(EVERY_TEXT))).alias("term"))
-    listed = lexicon.union(lexicon.sparkSession.range(1).select(F.lit(EVERY_TEXT)))
+    # Every text gets one more row, so that texts without any term stay.
+    rows = texts.select(*keys, F.explode(F.array_append(terms(F.col("text")), F.lit(EVERY_TEXT))).alias("term"))
+    marked = rows.join(F.broadcast(lexicon.withColumn("listed", F.lit(True))), "term", "left")
     draw = lambda i: F.when(F.col("term") != EVERY_TEXT, F.xxhash64("term", F.lit(i)))
-    last_terms = [F.min(draw(i)).alias(f"part{i}") for i in range(LEXICONS)]
-    gathered = rows.join(F.broadcast(listed), "term").groupBy(*keys, "whole").agg(*last_terms)
-    parts = [F.coalesce(F.col(f"part{i}"), F.xxhash64("whole", F.lit(i))) for i in range(LEXICONS)]
+    last_terms = [F.min(draw(i)).alias(f"any{i}") for i in range(LEXICONS)]
+    last_terms += [F.min(F.when(F.col("listed"), draw(i))).alias(f"listed{i}") for i in range(LEXICONS)]
+    gathered = marked.groupBy(*keys).agg(F.count("listed").alias("n_listed"), F.count("term").alias("n_rows"), *last_terms)
+    enough = F.col("n_listed") >= MIN_LISTED * (F.col("n_rows") - 1)
+    parts = [
+        F.coalesce(F.when(enough, F.col(f"listed{i}")), F.col(f"any{i}"), F.xxhash64(F.lit(EVERY_TEXT), F.lit(i)))
+        for i in range(LEXICONS)
+    ]
     return gathered.select(*keys, F.array(*parts).alias("parts"))
 
 
