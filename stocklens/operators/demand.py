@@ -55,9 +55,12 @@ def monthly_demand(weighted: DataFrame) -> DataFrame:
 def line_stats(weighted: DataFrame) -> DataFrame:
     """Distribution of single movement quantities per code (each copy counts).
 
-    NULL quantities are ignored by every aggregate; codes without any value drop out.
+    NULL quantities are ignored by every aggregate; codes without any value drop out. Lines are counted per distinct
+    quantity first: that combines before the shuffle, and the exact quantiles, which sort what they are given once there
+    are many products, then see distinct quantities instead of every line.
     """
-    aggs = weighted.groupBy("code").agg(*distribution_aggs("quantity", "weight", "d"))
+    counted = weighted.groupBy("code", "quantity").agg(F.sum("weight").alias("weight"))
+    aggs = counted.groupBy("code").agg(*distribution_aggs("quantity", "weight", "d"))
     return aggs.where(F.col("d_n").isNotNull()).select("code", *distribution_columns("d", "line"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import MIN_STOCK_SUFFICIENT, MIN_STOCK_TOO_LOW, PolicySettings
@@ -23,6 +23,29 @@ POLICY_COLUMNS = (
 )
 
 
+def days_of_lead(lead_time: Column) -> Column:
+    """The lead time the stock reports calculate with: 0 reads as 1 day."""
+    return F.when(lead_time == 0, F.lit(1).cast("bigint")).otherwise(lead_time)
+
+
+def whole_mean(total: Column, months: Column) -> Column:
+    """Mean month total as a whole number, ties away from zero."""
+    return F.round(ratio(total, months), 0).cast("bigint")
+
+
+def stock_level(mean: Column, lead_days: Column, deviation: Column, days: int = 22) -> Column:
+    """Whole daily demand over the lead time plus the deviation, before rounding.
+
+    The mean is divided by the ``days`` of a month with truncation; NULL when any part is.
+    """
+    return F.call_function("div", mean, F.lit(days)) * lead_days + deviation
+
+
+def minimum_verdict(level: Column, min_stock: Column) -> Column:
+    """Whether the configured minimum is below the recommended level; sufficient when either is unknown."""
+    return F.when(level > min_stock, F.lit(MIN_STOCK_TOO_LOW)).otherwise(F.lit(MIN_STOCK_SUFFICIENT))
+
+
 def monthly_with_attributes(weighted: DataFrame) -> DataFrame:
     """Month totals per code with the product's attributes, in one aggregate.
 
@@ -60,17 +83,15 @@ def policy_levels(monthly: DataFrame, settings: PolicySettings = PolicySettings(
     """
     levels = monthly_levels(monthly)
     n, total = F.col("_n"), F.col("_total")
-    mean = F.round(ratio(total, n), 0).cast("bigint")
     s = sample_stddev(n, total, F.col("_total_sq")).cast(DEC_STDDEV)
-    lead = F.when(F.col("lead_time") == 0, F.lit(1).cast("bigint")).otherwise(F.col("lead_time"))
     staged = levels.select(
-        "code", "month", "description", "group_name", "min_stock", lead.alias("lead_time"), "ma3", "ma6",
-        mean.alias("monthly_mean"), s.alias("monthly_stddev"),
+        "code", "month", "description", "group_name", "min_stock", days_of_lead(F.col("lead_time")).alias("lead_time"),
+        "ma3", "ma6", whole_mean(total, n).alias("monthly_mean"), s.alias("monthly_stddev"),
     )
     safety = F.col("monthly_stddev") * F.lit(settings.safety)
-    shown = F.expr(f"monthly_mean div {settings.working_days}") * F.col("lead_time") + safety
-    judged = F.expr(f"monthly_mean div {settings.status_days}") * F.col("lead_time") + safety
-    status = F.when(judged > F.col("min_stock"), F.lit(MIN_STOCK_TOO_LOW)).otherwise(F.lit(MIN_STOCK_SUFFICIENT))
+    mean, lead = F.col("monthly_mean"), F.col("lead_time")
+    shown = stock_level(mean, lead, safety, settings.working_days)
+    status = minimum_verdict(stock_level(mean, lead, safety, settings.status_days), F.col("min_stock"))
     return staged.select(
         "code", "month", "description", "group_name", "min_stock", "lead_time",
         half_away(shown).alias("reorder_point"),
@@ -142,17 +163,15 @@ def policy_history(monthly: DataFrame, settings: PolicySettings = PolicySettings
 
 def reorder_points_compare(profile: DataFrame, stats: DataFrame, attributes: DataFrame, working_days: int = 22) -> DataFrame:
     """Whole-number (stock report) and fractional (demand profile) reorder points side by side."""
-    lead = F.col("lead_time")
-    lead_one = F.when(lead == 0, F.lit(1).cast("bigint")).otherwise(lead)
     moments = stats.select(
         "code",
-        F.round(ratio(F.col("monthly_sum"), F.col("monthly_count")), 0).cast("bigint").alias("__mean"),
+        whole_mean(F.col("monthly_sum"), F.col("monthly_count")).alias("__mean"),
         F.col("monthly_stddev").cast(DEC_STDDEV).alias("__s"),
     )
     joined = profile.select("code", F.col("reorder_point").alias("fractional")).join(moments, "code").join(
         attributes.select("code", "lead_time"), "code"
     )
-    whole = half_away(F.expr(f"`__mean` div {working_days}") * lead_one + F.col("__s"))
+    whole = half_away(stock_level(F.col("__mean"), days_of_lead(F.col("lead_time")), F.col("__s"), working_days))
     frac = F.col("fractional")
     return joined.select(
         "code",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.config import ORDER_OK, REVIEW_ORDER, PurchaseSettings
@@ -98,6 +98,11 @@ def purchase_schedule(staged: DataFrame) -> DataFrame:
     )
 
 
+def _exceeds(quantity: Column, reorder_point: Column, settings: PurchaseSettings) -> Column:
+    """Whether a quantity is above the tolerated multiple of the reorder point; never without one."""
+    return reorder_point.isNotNull() & (quantity * settings.tolerance_den > reorder_point * settings.tolerance_num)
+
+
 def purchase_review(staged: DataFrame, profile: DataFrame, settings: PurchaseSettings = PurchaseSettings(),
                     more: tuple[str, ...] = ()) -> DataFrame:
     """Flags each open line (on its own) whose quantity exceeds 1.2 times the reorder point.
@@ -107,8 +112,8 @@ def purchase_review(staged: DataFrame, profile: DataFrame, settings: PurchaseSet
     """
     points = profile.select("code", F.col("reorder_point").alias("_r"))
     joined = _schedule_columns(staged, *more).join(points, "code", "left")
-    r, q = F.col("_r"), F.col("quantity")
-    oversized = r.isNotNull() & (q * settings.tolerance_den > r * settings.tolerance_num)
+    r = F.col("_r")
+    oversized = _exceeds(F.col("quantity"), r, settings)
     return joined.select(
         "due_date", "supplier_name", "order_id", "code", "description", "quantity", "line_value",
         F.coalesce(r, F.lit(0).cast("bigint")).alias("reorder_point"),
@@ -139,3 +144,32 @@ def review_by_supplier(review: DataFrame) -> DataFrame:
         F.sum("line_value").cast("decimal(38,2)").alias("open_value"),
         F.coalesce(F.sum(F.when(flagged, F.col("line_value"))), F.lit(0)).cast("decimal(38,2)").alias("review_value"),
     )
+
+
+def open_orders_by_product(staged: DataFrame, profile: DataFrame, monthly_stats: DataFrame,
+                           settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
+    """Per code, all its open lines judged together against the reorder point, and how many months they cover.
+
+    The lines are added up per code and quantity first, which is all the test of single lines needs. So a product
+    ordered on very many lines reaches the joins as a few rows. Lines without a code share one row.
+    """
+    value = F.col("line_value")
+    sizes = staged.groupBy("code", F.col("balance").alias("quantity")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(value).alias("line_value"),
+        F.min("due_date").alias("first_due"), F.max("due_date").alias("last_due"),
+    )
+    points = profile.select("code", F.col("reorder_point").alias("r"))
+    means = monthly_stats.select("code", F.col("monthly_mean").alias("mean"))
+    flagged = F.when(_exceeds(F.col("quantity"), F.col("r"), settings), F.col("lines")).otherwise(0)
+    products = sizes.join(points, "code", "left").groupBy("code", "r").agg(
+        F.sum("lines").alias("lines"), F.sum(F.col("quantity") * F.col("lines")).alias("quantity"),
+        F.sum("line_value").cast("decimal(31,2)").alias("line_value"), F.min("first_due").alias("first_due"),
+        F.max("last_due").alias("last_due"), F.sum(flagged).alias("flagged_lines"),
+    )
+    quantity, mean = F.col("quantity"), F.col("mean")
+    return products.join(means, "code", "left").select(
+        "code", "lines", "quantity", "line_value", "first_due", "last_due", "flagged_lines",
+        F.coalesce("r", F.lit(0)).cast("bigint").alias("reorder_point"),
+        F.when(mean > 0, quantity / mean).alias("months_covered"),
+        F.when(_exceeds(quantity, F.col("r"), settings), F.lit(REVIEW_ORDER)).otherwise(F.lit(ORDER_OK)).alias("order_check"),
+    )

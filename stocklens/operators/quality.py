@@ -1,10 +1,15 @@
-"""Data tests: NULL counts of the staged movements and uniqueness of catalogue keys."""
+"""Data tests: NULL counts, uniqueness of catalogue keys, and an account of every issue line."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.config import MovementSettings
+from stocklens.functions.dates import timestamp_literal
+
 CHECKED_COLUMNS = ("code", "description", "moved_at", "quantity")
 
 
@@ -31,3 +36,33 @@ def catalog_key_check(products: DataFrame, product_groups: DataFrame) -> DataFra
         )
 
     return repeats(products, "products", "code").unionByName(repeats(product_groups, "product_groups", "group_id"))
+
+
+def issue_line_audit(tables, settings: MovementSettings = MovementSettings()) -> DataFrame:
+    """Lines and quantity per code and outcome: kept in the movement table, or the first reason why not.
+
+    Every issue line counts once, whatever it joins to, so the lines add up to the input. The joins keep unmatched
+    lines; the lookups carry a marker, because a matched row may hold NULLs itself.
+    """
+    headers = tables.issue_headers.select("issue_id", "moved_at", F.lit(True).alias("has_header"))
+    products = tables.products.select("code", "status", "group_id", F.lit(True).alias("has_product"))
+    groups = tables.product_groups.select("group_id", F.lit(True).alias("has_group"))
+    lines = (
+        tables.issue_lines.select("issue_id", "code", "quantity")
+        .join(products.join(groups, "group_id", "left"), "code", "left")
+        .join(headers, "issue_id", "left")
+    )
+    too_old = F.col("moved_at") < timestamp_literal(dt.datetime(settings.min_year, 1, 1))
+    reason = (
+        F.when(F.col("has_header").isNull(), "no header")
+        .when(F.col("moved_at").isNull(), "no date")
+        .when(too_old, "too old")
+        .when(F.col("has_product").isNull(), "no product")
+        .when(~F.col("status").eqNullSafe(settings.active_status), "inactive")
+        .when(F.col("group_id").isin(list(settings.excluded_groups)), "excluded group")
+        .when(F.col("has_group").isNull(), "no group")
+        .otherwise("kept")
+    )
+    return lines.groupBy("code", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("decimal(28,4)").alias("quantity")
+    )

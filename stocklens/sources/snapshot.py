@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklens.session import shared_dir
+
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with the rows of ``df``."""
@@ -15,6 +19,17 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation, and several later steps can use the
+    rows without computing them again.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_existing(spark: SparkSession, path: str, schema: str | None = None, kind: str = "parquet") -> DataFrame | None:
     """The files under ``path``, or None if the path does not exist. Any other fault is an error, not an empty table."""
     reader = spark.read.format(kind).option("mode", "FAILFAST")
