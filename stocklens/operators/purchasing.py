@@ -12,23 +12,31 @@ from stocklens.functions.numeric import half_even
 LINE_VALUE_TYPE = "decimal(21,2)"
 
 
-def open_purchase_lines(purchase_lines: DataFrame, purchase_headers: DataFrame, settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
-    """Pending lines in the planning states whose order has a header, with the header's supplier id."""
-    lines = purchase_lines.where(
+def pending_lines(purchase_lines: DataFrame, settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
+    """Pending lines in the planning states."""
+    return purchase_lines.where(
         (F.col("status") == settings.open_status) & F.col("mrp_status").isin(list(settings.planning_states))
     )
+
+
+def open_purchase_lines(purchase_lines: DataFrame, purchase_headers: DataFrame, settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
+    """Pending lines in the planning states whose order has a header, with the header's supplier id."""
     headers = purchase_headers.select("order_id", F.col("supplier_id").alias("header_supplier_id"))
-    return lines.join(headers, "order_id")
+    return pending_lines(purchase_lines, settings).join(headers, "order_id")
 
 
 def extract_purchases(purchase_lines: DataFrame, purchase_headers: DataFrame, suppliers: DataFrame, settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
-    """The open purchase table.
+    """The open purchase table, from the raw tables."""
+    return value_purchases(open_purchase_lines(purchase_lines, purchase_headers, settings), suppliers, settings)
+
+
+def value_purchases(lines: DataFrame, suppliers: DataFrame, settings: PurchaseSettings = PurchaseSettings()) -> DataFrame:
+    """The open purchase table from open lines with their header's supplier id.
 
     balance is converted to base units (a box of 100 counts 100); line_value is the
     stored balance times price, never converted. The supplier comes from the suppliers
     table, so an unknown supplier gives a NULL id and name.
     """
-    lines = open_purchase_lines(purchase_lines, purchase_headers, settings)
     supplier = suppliers.select(
         F.col("supplier_id").alias("header_supplier_id"), "supplier_name", "supplier_id"
     )

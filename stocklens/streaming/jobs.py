@@ -15,9 +15,10 @@ from stocklens.functions.numeric import truncate
 from stocklens.operators import movements, purchasing
 from stocklens.schemas import ERP_SCHEMAS
 from stocklens.sources.tables import ErpTables
+from stocklens.streaming.documents import join_documents
 from stocklens.streaming.upsert import upsert
 
-# State of stream-stream joins can grow large; RocksDB keeps it off the JVM heap.
+# The state of documents can grow large; RocksDB keeps it off the JVM heap.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,17 +54,12 @@ def movement_stream(spark: SparkSession, headers: DataFrame, lines: DataFrame, t
                     settings: MovementSettings = MovementSettings(), lookup_dir: str | None = None) -> DataFrame:
     """Qualifying movement rows (with ``weight``) from streams of headers and lines.
 
-    Lines and headers meet in a stream-stream inner join on the document number,
-    whichever arrives first; requisition counts and the catalogue are static tables,
-    stored under ``lookup_dir`` for the run when it is given.
+    Lines and headers meet by document number, whichever arrives first; requisition counts and the catalogue are static
+    tables, stored under ``lookup_dir`` for the run when it is given.
     """
     _use_rocksdb(spark)
-    dated = lines.select("issue_id", "code", "quantity").join(
-        headers.where(F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1))).select(
-            F.col("issue_id").alias("h_issue_id"), "moved_at"
-        ),
-        F.col("issue_id") == F.col("h_issue_id"),
-    ).drop("h_issue_id")
+    documents = join_documents(lines.select("issue_id", "code", "quantity"), headers.select("issue_id", "moved_at"), "issue_id")
+    dated = documents.where(F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1)))
     if settings.fan_out:
         counts = movements.attended_requisition_counts(tables.requisitions, tables.requisition_lines, settings.attended_status)
         counts = _stored(counts, lookup_dir and f"{lookup_dir}/requisition_counts")
@@ -118,12 +114,8 @@ def start_monthly_demand(spark: SparkSession, movement_folder: str, output: str,
 
 def scoped_sales_stream(invoices: DataFrame, lines: DataFrame, tables: ErpTables, scope: SalesScope = SalesScope()) -> DataFrame:
     """Invoice lines in the report's scope from streams of invoices and lines."""
-    dated = lines.join(
-        invoices.where(
-            F.col("issued_at").between(timestamp_literal(scope.start), timestamp_literal(scope.end))
-        ).select(F.col("invoice_id").alias("i_invoice_id"), "issued_at"),
-        F.col("invoice_id") == F.col("i_invoice_id"),
-    ).drop("i_invoice_id")
+    documents = join_documents(lines, invoices.select("invoice_id", "issued_at"), "invoice_id")
+    dated = documents.where(F.col("issued_at").between(timestamp_literal(scope.start), timestamp_literal(scope.end)))
     products = tables.products.where(F.col("group_id") == scope.group_id).select("code", "product_ref", "brand_id")
     brands = tables.brands.where(F.col("brand_name") == scope.brand).select("brand_id", "brand_name")
     return dated.join(products, "code").join(brands, "brand_id")
@@ -132,6 +124,7 @@ def scoped_sales_stream(invoices: DataFrame, lines: DataFrame, tables: ErpTables
 def start_scoped_sales(spark: SparkSession, invoice_folder: str, line_folder: str, tables: ErpTables,
                        output: str, checkpoint: str, scope: SalesScope = SalesScope(), available_now: bool = True) -> StreamingQuery:
     """Append in-scope invoice lines to ``output`` as invoices and lines arrive."""
+    _use_rocksdb(spark)
     scoped = scoped_sales_stream(
         read_landing(spark, "invoices", invoice_folder), read_landing(spark, "invoice_lines", line_folder), tables, scope
     ).select("invoice_id", "issued_at", "code", "quantity", "price", "discount_pct", "product_ref", "brand_name")
@@ -172,6 +165,9 @@ def start_purchase_review(spark: SparkSession, header_folder: str, line_folder:
     _use_rocksdb(spark)
     headers = read_landing(spark, "purchase_headers", header_folder)
     lines = read_landing(spark, "purchase_lines", line_folder)
-    extracted = purchasing.extract_purchases(lines, headers, tables.suppliers, settings)
+    documents = join_documents(
+        purchasing.pending_lines(lines, settings), headers.select("order_id", F.col("supplier_id").alias("header_supplier_id")), "order_id"
+    )
+    extracted = purchasing.value_purchases(documents, tables.suppliers, settings)
     review = purchasing.purchase_review(purchasing.stage_purchases(extracted), profile, settings)
     return _run(review.writeStream.format("parquet").option("path", output), checkpoint, available_now)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from stocklens.operators import movements
 from stocklens.schemas import ERP_SCHEMAS
 from stocklens.streaming import jobs as streams
+from stocklens.streaming.documents import join_documents
 from stocklens.streaming.upsert import read_current
 from tests.erp import ErpBuilder, product, tenth
 
@@ -59,3 +60,30 @@ def test_movements_and_monthly_demand_survive_restarts_and_late_headers(spark):
         ("00001", dt.date(2025, 7, 1), 10),
         ("00002", dt.date(2025, 8, 1), 6),
     ]
+
+
+def test_matched_lines_leave_the_state_and_no_document_is_too_late(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    heads, lines, out, checkpoint = (os.path.join(root, p) for p in ("heads", "lines", "out", "ck"))
+    lined, headed = "order_id long, code string, price decimal(14,4)", "order_id long, moved_at timestamp_ntz"
+    moment = dt.datetime(2020, 2, 29, 23, 59, 59, 123456)
+
+    def arrive(new_heads, new_lines):
+        spark.createDataFrame(new_heads, headed).write.mode("append").parquet(heads)
+        spark.createDataFrame(new_lines, lined).write.mode("append").parquet(lines)
+        joined = join_documents(spark.readStream.schema(lined).parquet(lines), spark.readStream.schema(headed).parquet(heads), "order_id")
+        joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint)
+        return waiting.select("key").distinct().count()
+
+    streams._use_rocksdb(spark)
+    price = Decimal("12345678.0001")
+    assert arrive([(1, moment)], [(1, 'a "quoted"', price), (2, None, None), (2, "é", price), (3, "x", price), (None, "n", price)]) == 2
+    assert arrive([(2, None), (None, moment)], [(3, "y", price), (1, "b", None)]) == 1
+    assert arrive([(2, None)], [(2, "z", price)]) == 1  # a header delivered again repeats nothing
+    assert arrive([(3, moment)], []) == 0
+    found = sorted((r["order_id"], r["code"] or "", r["price"], r["moved_at"]) for r in spark.read.parquet(out).collect())
+    assert found == [
+        (1, 'a "quoted"', price, moment), (1, "b", None, moment), (2, "", None, None), (2, "z", price, None), (2, "é", price, None),
+        (3, "x", price, moment), (3, "y", price, moment),
+    ]
