@@ -1,4 +1,4 @@
-"""Land the ERP extracts as tables bucketed by document number.
+"""Land the ERP extracts by document number: in buckets for full runs, in blocks for incremental ones.
 
 The largest joins pair document lines with their headers (and issue documents with
 requisitions, which share the numbering). Stored with the same number of buckets on
@@ -9,7 +9,8 @@ combining.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocklens.schemas import ERP_SCHEMAS
 from stocklens.sources.tables import ErpTables
@@ -51,3 +52,56 @@ def catalog_tables(spark: SparkSession, database: str) -> ErpTables:
     """ERP tables landed earlier by ``land_bucketed``, read through the catalog."""
     tables = {name: spark.table(f"{database}.{name}") for name in ERP_SCHEMAS}
     return ErpTables(spark, "", tables, bucketed_documents=True)
+
+
+BLOCK = "_block"
+DOCUMENTS_PER_BLOCK = 1_000_000
+
+
+def block_of(key: str, size: int = DOCUMENTS_PER_BLOCK) -> Column:
+    """The block of consecutive document numbers that a document belongs to."""
+    return F.floor(F.col(key) / size).cast("bigint").alias(BLOCK)
+
+
+def touched_blocks(documents: DataFrame, key: str, size: int = DOCUMENTS_PER_BLOCK) -> list[int]:
+    """The blocks of some documents; one value per ``size`` document numbers at most."""
+    return sorted(row[0] for row in documents.where(F.col(key).isNotNull()).select(block_of(key, size)).distinct().collect())
+
+
+class BlockedTables(ErpTables):
+    """ERP tables whose document tables lie in one folder per block of document numbers.
+
+    Documents are numbered as they are entered, so those of the last minute share a block or two, and late corrections
+    add a few. A job for some documents opens only their blocks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, size: int = DOCUMENTS_PER_BLOCK, blocks: list[int] | None = None):
+        super().__init__(spark, folder)
+        self.size, self.blocks = size, blocks
+
+    def table(self, name: str) -> DataFrame:
+        if name not in BUCKET_KEYS:
+            return super().table(name)
+        schema = ERP_SCHEMAS[name].simpleString().removeprefix("struct<").removesuffix(">").replace(":", " ")
+        rows = self.spark.read.schema(f"{schema}, {BLOCK} bigint").parquet(f"{self.folder}/{name}.parquet")
+        return (rows if self.blocks is None else rows.where(F.col(BLOCK).isin(self.blocks))).drop(BLOCK)
+
+    def for_documents(self, documents: DataFrame, key: str) -> ErpTables:
+        blocks = touched_blocks(documents, key, self.size)
+        found = BlockedTables(self.spark, self.folder, self.size, blocks)
+        return ErpTables(self.spark, self.folder, {name: found.table(name) for name in BUCKET_KEYS})
+
+
+def land_in_blocks(source: ErpTables, target_dir: str, size: int = DOCUMENTS_PER_BLOCK) -> BlockedTables:
+    """Add the rows of ``source`` to tables in ``target_dir`` that are stored by block of document numbers.
+
+    The first call copies the history, later calls append new extracts. Tables without documents are replaced.
+    """
+    for name in ERP_SCHEMAS:
+        rows, path, key = source.table(name), f"{target_dir}/{name}.parquet", BUCKET_KEYS.get(name)
+        if key:
+            # A few files per block, however many tasks hold rows of it.
+            rows.withColumn(BLOCK, block_of(key, size)).hint("rebalance", BLOCK).write.mode("append").partitionBy(BLOCK).parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+    return BlockedTables(source.spark, target_dir, size)

@@ -44,6 +44,10 @@ class ErpTables:
         """The same tables with one replaced, e.g. by a streamed or JDBC-read version."""
         return ErpTables(self.spark, self.folder, {**self._overrides, name: df}, self.collation, self.bucketed_documents)
 
+    def for_documents(self, documents: DataFrame, key: str) -> "ErpTables":
+        """Tables that hold at least everything about ``documents``; tables stored by document read less for it."""
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in ERP_SCHEMAS:
             return self.table(name)

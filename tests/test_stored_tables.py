@@ -1,6 +1,7 @@
 """Tables kept between runs: nothing is lost or repeated when a write stops or a file is damaged."""
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from stocklens.operators import demand, movements
 from stocklens.plans import incremental, refresh
 from stocklens.schemas import ERP_SCHEMAS
+from stocklens.sources import landing
 from stocklens.streaming import upsert as table
 from tests.erp import ErpBuilder, product, tenth
 from tests.test_refresh_and_io import _small_erp, _write_tables
@@ -96,3 +98,87 @@ def test_failed_refresh_leaves_views_and_pointer(spark, monkeypatch):
         refresh.refresh_all(spark, larger, target=target)
     assert refresh.current_run(spark, target) == run
     assert spark.table("staged_movements").count() == rows
+
+
+def _opened(df):
+    """The blocks that the scan of ``df`` is limited to."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    (limit,) = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)
+    return [int(n) for n in re.findall(r"\d+", re.sub(r"#\d+L?", "", limit))]
+
+
+def test_runs_open_only_the_blocks_of_their_documents(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "block_of", lambda key: landing.block_of(key, 10))
+    monkeypatch.setattr(incremental, "touched_blocks", lambda documents, key: landing.touched_blocks(documents, key, 10))
+    b = ErpBuilder().add("products", product("A", "a", 1001, 1, 1), product("B", "b", 1001, 1, 1))
+    for i in range(1, 41):
+        b.issue("A", dt.datetime(2025, 1, 1) + dt.timedelta(days=i), i)
+    folder, target = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("blocks-", "incremental-"))
+    tables = landing.land_in_blocks(b.build(spark), folder, size=10)
+    scanned, opened = [], []
+    weigh, store = movements.weighted_movements, incremental.stored_movements
+
+    def watched(scoped, settings):
+        scanned.append(_opened(scoped.issue_lines))
+        return weigh(scoped, settings)
+
+    monkeypatch.setattr(incremental.movements, "weighted_movements", watched)
+    monkeypatch.setattr(incremental, "stored_movements", lambda spark, target, blocks=None: (opened.append(blocks), store(spark, target, blocks))[1])
+    for day in (31, 35, 36):
+        incremental.refresh_movements(spark, tables, target, until=dt.datetime(2025, 1, 1) + dt.timedelta(days=day))
+    assert scanned == [[0, 1, 2, 3], [3], [3]]
+    assert opened == [[3], [3]]
+    # Document 5 is corrected long after: its block is opened again, beside that of the latest documents.
+    correction = ErpBuilder().add("products", product("A", "a", 1001, 1, 1), product("B", "b", 1001, 1, 1))
+    correction.add("issue_headers", (5, dt.datetime(2025, 1, 6), dt.datetime(2025, 3, 1))).add("issue_lines", (5, "B", Decimal(500)))
+    landing.land_in_blocks(correction.build(spark), folder, size=10)
+    incremental.refresh_movements(spark, tables, target)
+    assert scanned[-1] == [0, 3, 4] and opened[-1] == [0, 3, 4]
+
+
+def test_combined_runs_hold_the_same_rows(spark):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 1, 1))
+    for day in range(1, 6):
+        b.issue("A", dt.datetime(2025, 1, day), day)
+    tables, target = b.build(spark), tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+    assert incremental.combine_runs(spark, target) == []
+    for day in range(1, 5):
+        incremental.refresh_movements(spark, tables, target, until=dt.datetime(2025, 1, day))
+    again = tables.with_table("issue_headers", spark.createDataFrame([(2, dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 5))], ERP_SCHEMAS["issue_headers"]))
+    again = again.with_table("issue_lines", spark.createDataFrame([(2, "A", Decimal(70))], ERP_SCHEMAS["issue_lines"]))
+    incremental.refresh_movements(spark, again, target)
+    incremental.refresh_monthly_stats(spark, target)
+
+    def quantities():
+        return sorted(r["quantity"] for r in incremental.current_movements(spark, target).collect())
+
+    def runs():
+        return incremental.stored_movements(spark, target).select("_run").distinct().count()
+
+    assert (quantities(), runs()) == ([1, 3, 4, 70], 4)
+    assert incremental.combine_runs(spark, target, more_than=4) == []
+    assert incremental.combine_runs(spark, target, more_than=3) == [0]
+    assert (quantities(), runs()) == ([1, 3, 4, 70], 1)
+    # Later runs replace combined rows as any others.
+    later = again.with_table("issue_headers", spark.createDataFrame([(2, dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 6))], ERP_SCHEMAS["issue_headers"]))
+    incremental.refresh_movements(spark, later, target)
+    incremental.refresh_monthly_stats(spark, target)
+    assert (quantities(), runs()) == ([1, 3, 4, 70], 2)
+    assert incremental.current_monthly_stats(spark, target).first()["monthly_sum"] == 78
+
+
+def test_rows_of_a_run_that_failed_never_count(spark, monkeypatch):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 1, 1))
+    b.issue("A", dt.datetime(2025, 1, 1), 1)
+    b.issue("A", dt.datetime(2025, 1, 2), 2)
+    tables, target = b.build(spark), tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(incremental, "_commit", stop)
+        incremental.refresh_movements(spark, tables, target)
+    assert incremental.current_movements(spark, target).count() == 0
+    incremental.refresh_movements(spark, tables, target, until=dt.datetime(2025, 1, 1))
+    assert [r["quantity"] for r in incremental.current_movements(spark, target).collect()] == [1]
