@@ -19,9 +19,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, model)
+    # The documents travel as one column, so none of theirs can clash with the prediction's.
+    found = language.identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
     known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    label = F.coalesce("document.lang", "lang_pred").alias("lang")
+    return known.select(*[label if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,25 +28,45 @@ WINDOW = 20
 # Per character class: what a candidate looks like, and the entropy in bits per character that a window must exceed.
 CLASSES = {"hex": (r"^[0-9a-fA-F]+$", 3.0), "base64": (r"^[A-Za-z0-9+/_=-]+$", 3.7)}
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Random strings that are no secrets: UUIDs, placeholders and runs of the alphabet or digits, digests of public files.
-ALLOWED = [
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|xxxx|0000|abcdef|123456",
-    r"^(sha|SHA)(1|256|384|512)-",
-]
+# Random strings that are no secrets: UUIDs and digests of public files.
+ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(sha|SHA)(1|256|384|512)-"]
+# Placeholders and runs of the alphabet or digits explain only the part of a string that they stand in.
+PLACEHOLDER = r"(?i)example|sample|placeholder|xxxx|0000|abcdef|123456"
+SEPARATOR = r"[+/_=-]"
 KINDS = ["assign", "access", "hex", "entropy"]
 REDACTED = "[secret]"
 
 
+def running_sums(numbers: Column, piece: int = 256) -> Column:
+    """0 and the sums of the first 1, 2, ... numbers of an array.
+
+    Adding to an array copies it, so sums are formed within pieces, which are then raised by what comes before them.
+    """
+
+    def summed(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+    def join(state: Column, part: Column) -> Column:
+        raised = F.transform(F.slice(part, 2, piece), lambda n: n + state["total"])
+        return F.struct(
+            (state["total"] + F.element_at(part, -1)).alias("total"), F.array_append(state["parts"], raised).alias("parts")
+        )
+
+    pieces = F.sequence(F.lit(0), F.floor(F.size(numbers) / piece).cast("int"))
+    parts = F.transform(pieces, lambda i: summed(F.slice(numbers, i * piece + 1, piece)))
+    first = F.struct(F.lit(0).alias("total"), F.array(F.array(F.lit(0))).alias("parts"))
+    return F.flatten(F.aggregate(parts, first, join, lambda state: state["parts"]))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches in order as ``struct(value, start, end)``, in characters, end exclusive.
 
     Splitting at the matches gives the text between them; the running length of both gives the positions.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    lengths = F.flatten(F.transform(found, lambda m, i: F.array(F.length(F.get(between, i)), F.length(m))))
-    ends = F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+    # One array is walked along with the other; looked up by index, it would be computed again for every match.
+    lengths = F.flatten(F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.array(F.length(gap), F.coalesce(F.length(m), F.lit(0)))))
+    ends = F.get(F.transform(F.array(lengths), lambda numbers: running_sums(numbers)), F.lit(0))
     none = F.array().cast("array<struct<value:string,start:int,end:int>>")
 
     def placed(found_ends: Column) -> Column:
@@ -68,34 +88,44 @@ def count_cost(n: Column) -> Column:
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy of any ``window`` neighbouring characters of ``text`` (ASCII)."""
+    codes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.ascii(c))
+    # Each character beside the one that leaves the window as it enters; -1 while the window fills.
+    moves = F.zip_with(
+        codes, F.concat(F.array_repeat(F.lit(-1), window), codes), lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves"))
+    )
 
-    def step(state: Column, i: Column) -> Column:
-        enters = F.ascii(F.substring(text, i, F.lit(1)))
-        leaves = F.when(i > window, F.ascii(F.substring(text, i - window, F.lit(1)))).otherwise(-1)
-        counts = state["counts"]
+    def step(state: Column, move: Column) -> Column:
+        counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
         more, less = F.get(counts, enters), F.get(counts, leaves)
-        changed = count_cost(more + 1) - count_cost(more) + F.when(
-            i > window, count_cost(less - 1) - count_cost(less)
-        ).otherwise(0.0)
+        changed = count_cost(more + 1) - count_cost(more) + F.when(leaves >= 0, count_cost(less - 1) - count_cost(less)).otherwise(0.0)
         cost = state["cost"] + F.when(enters == leaves, 0.0).otherwise(changed)
         return F.struct(
             F.transform(
                 counts, lambda n, c: n + F.when(c == enters, 1).otherwise(0) - F.when(c == leaves, 1).otherwise(0)
             ).alias("counts"),
             cost.alias("cost"),
-            F.when(i >= window, F.least(state["least"], cost)).otherwise(state["least"]).alias("least"),
+            (state["seen"] + 1).alias("seen"),
+            F.when(state["seen"] + 1 >= window, F.least(state["least"], cost)).otherwise(state["least"]).alias("least"),
         )
 
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("cost"), F.lit(1e9).alias("least")
-    )
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(text)), start, step, lambda state: F.lit(log2(window)) - state["least"] / window
+        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("cost"), F.lit(0).alias("seen"), F.lit(1e9).alias("least")
     )
+    entering = F.filter(moves, lambda move: move["enters"].isNotNull())  # the shifted codes are longer by the window
+    return F.aggregate(entering, start, step, lambda state: F.lit(log2(window)) - state["least"] / window)
+
+
+def without_placeholders(value: Column) -> Column:
+    """The value without those of its parts between separators that hold a placeholder word."""
+    parts = F.filter(F.split(value, SEPARATOR), lambda part: ~part.rlike(PLACEHOLDER))
+    return F.when(value.rlike(PLACEHOLDER), F.array_join(parts, "-")).otherwise(value)
 
 
 def looks_random(value: Column) -> Column:
-    """Whether a candidate mixes letters and digits, is above its class's limit and is not on the allow-list."""
+    """Whether a candidate mixes letters and digits, is above its class's limit and is not on the allow-list.
+
+    ``value`` is judged without the parts that are placeholders (``without_placeholders``).
+    """
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
@@ -130,13 +160,31 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         spans(assigned, "assign"), spans(matches(text, ACCESS_KEY), "access"), spans(matches(text, HEX_STRING), "hex")
     )
     found = docs.withColumn("base_spans", F.array_sort(base))
-    within_base = lambda m: F.exists("base_spans", lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))
-    random = F.filter(matches(text, CANDIDATE), lambda m: ~within_base(m) & looks_random(m["value"]))
+    random = F.filter(outside(F.col("base_spans"), matches(text, CANDIDATE)), lambda m: looks_random(without_placeholders(m["value"])))
     return found.withColumn("secret_spans", F.array_sort(F.concat("base_spans", spans(random, "entropy"))))
 
 
+def outside(known: Column, found: Column) -> Column:
+    """Those matches in ``found`` that lie in none of the spans ``known``, by one walk through both in order."""
+    none = F.lit(None).cast("string")
+    both = F.concat(
+        F.transform(known, lambda b: F.struct(b["start"].alias("start"), F.lit(0).alias("new"), b["end"].alias("end"), none.alias("value"))),
+        F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(1).alias("new"), m["end"].alias("end"), m["value"].alias("value"))),
+    )
+
+    def walk(state: Column, span: Column) -> Column:
+        covered = (span["new"] == 0) | (span["end"] <= state["end"])
+        return F.struct(
+            F.when(span["new"] == 0, F.greatest(state["end"], span["end"])).otherwise(state["end"]).alias("end"),
+            F.when(covered, state["kept"]).otherwise(F.array_append(state["kept"], span)).alias("kept"),
+        )
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,new:int,end:int,value:string>>").alias("kept"))
+    return F.when(F.size(found) > 0, F.aggregate(F.array_sort(both), start, walk, lambda state: state["kept"])).otherwise(start["kept"])
+
+
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark; texts without one are unchanged."""
+    """``docs`` with every secret in ``text`` replaced by a mark; texts without one and other columns are unchanged."""
     text = F.col("text")
 
     def cut(state: Column, span: Column) -> Column:
@@ -153,10 +201,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
         cut,
         lambda state: F.concat(state["kept"], F.substring(text, state["end"] + 1, F.length(text))),
     )
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(text)).drop(
-        "base_spans", "secret_spans"
-    )
+    found = find_secrets(docs.select(F.struct("*").alias("document"), "text"))
+    redacted = F.when(F.size("secret_spans") > 0, clean).otherwise(text)
+    return found.select(*[redacted.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def written(found: Column) -> Column:

@@ -40,6 +40,16 @@ def test_texts_stay_when_no_document_has_a_label(spark):
     assert {r["lang"] for r in kept} == {None}
 
 
+def test_columns_named_like_the_stages_own_stay(spark):
+    extra = ["score", "lang_pred", "base_spans", "secret_spans", "document", "component_id", "keep_id"]
+    docs = spark.createDataFrame(ROWS, SCHEMA).selectExpr("*", *[f"concat('own ', doc_id) as {name}" for name in extra])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")] + extra
+        for row in docs.collect():
+            assert {row[name] for name in extra} == {row["doc_id"] and f"own {row['doc_id']}"}
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_small_tables(spark, rows, tmp_path):
     spark.createDataFrame(ROWS[:rows], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
