@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from stocklens.config import PolicySettings
 from stocklens.functions.dates import month_start
-from stocklens.functions.numeric import DEC_STDDEV, DEC_WIDE, half_away, sample_stddev, square
+from stocklens.functions.numeric import DEC_STDDEV, DEC_WIDE, sample_stddev, square
 from stocklens.operators.demand import with_moving_averages
-from stocklens.operators.policy import days_of_lead, minimum_verdict, stock_level, whole_mean
+from stocklens.operators.policy import days_of_lead, minimum_verdict, stock_level, whole_mean, whole_reorder_point
 
 
 def daily_demand(weighted: DataFrame) -> DataFrame:
@@ -41,10 +41,8 @@ def with_recommended_level(daily: DataFrame, settings: PolicySettings = PolicySe
         F.count("month_total").over(whole).alias("n"), F.sum("month_total").over(whole).alias("total"),
         F.sum(square(F.col("month_total"))).over(whole).alias("total_sq"),
     )
-    n, total = F.col("n"), F.col("total")
-    deviation = sample_stddev(n, total, F.col("total_sq")).cast(DEC_STDDEV)
-    level = stock_level(whole_mean(total, n), F.col("lead_time"), deviation * F.lit(settings.safety), settings.working_days)
-    return moments.select("code", "day", "quantity", "lead_time", "first_day", "last_day", half_away(level).alias("reorder_point"))
+    level = whole_reorder_point(F.col("n"), F.col("total"), F.col("total_sq"), F.col("lead_time"), settings)
+    return moments.select("code", "day", "quantity", "lead_time", "first_day", "last_day", level.alias("reorder_point"))
 
 
 def reorder_point_backtest(daily: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
@@ -98,12 +96,14 @@ def posted_demand(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(n: Column, total: Column, total_sq: Column, settings: PolicySettings) -> tuple[Column, Column]:
-    """Reorder point and minimum-stock verdict from the number, sum and sum of squares of the month totals."""
+def level_and_verdict(n: Column, total: Column, total_sq: Column, settings: PolicySettings = PolicySettings()) -> tuple[Column, Column]:
+    """Reorder point and minimum-stock verdict from the number, sum and sum of squares of the month totals.
+
+    Reads ``lead_time`` and ``min_stock`` beside them.
+    """
     mean, lead = whole_mean(total, n), days_of_lead(F.col("lead_time"))
     safety = sample_stddev(n, total, total_sq).cast(DEC_STDDEV) * F.lit(settings.safety)
-    shown = half_away(stock_level(mean, lead, safety, settings.working_days))
-    return shown, minimum_verdict(stock_level(mean, lead, safety, settings.status_days), F.col("min_stock"))
+    return whole_reorder_point(n, total, total_sq, lead, settings), minimum_verdict(stock_level(mean, lead, safety, settings.status_days), F.col("min_stock"))
 
 
 def policy_restatements(posted: DataFrame, settings: PolicySettings = PolicySettings()) -> DataFrame:
@@ -150,8 +150,8 @@ def policy_restatements(posted: DataFrame, settings: PolicySettings = PolicySett
         F.sum("month_total").over(whole).alias("total_now"),
         F.sum(square(F.col("month_total"))).over(whole).cast(DEC_WIDE).alias("total_sq_now"),
     ).where(F.col("month_total").isNotNull())
-    level_then, status_then = _verdict(F.col("n_then"), F.col("total_then"), F.col("total_sq_then"), settings)
-    level_now, status_now = _verdict(F.col("n_now"), F.col("total_now"), F.col("total_sq_now"), settings)
+    level_then, status_then = level_and_verdict(F.col("n_then"), F.col("total_then"), F.col("total_sq_then"), settings)
+    level_now, status_now = level_and_verdict(F.col("n_now"), F.col("total_now"), F.col("total_sq_now"), settings)
     report = figures.select(
         "code", "month",
         F.when(F.col("known"), level_then).alias("reorder_point_then"),

@@ -41,6 +41,12 @@ def stock_level(mean: Column, lead_days: Column, deviation: Column, days: int =
     return F.call_function("div", mean, F.lit(days)) * lead_days + deviation
 
 
+def whole_reorder_point(n: Column, total: Column, total_sq: Column, lead_days: Column, settings: PolicySettings = PolicySettings()) -> Column:
+    """The stock reports' reorder point from the number, sum and sum of squares of the month totals."""
+    safety = sample_stddev(n, total, total_sq).cast(DEC_STDDEV) * F.lit(settings.safety)
+    return half_away(stock_level(whole_mean(total, n), lead_days, safety, settings.working_days))
+
+
 def minimum_verdict(level: Column, min_stock: Column) -> Column:
     """Whether the configured minimum is below the recommended level; sufficient when either is unknown."""
     return F.when(level > min_stock, F.lit(MIN_STOCK_TOO_LOW)).otherwise(F.lit(MIN_STOCK_SUFFICIENT))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.dates import previous_month
-from stocklens.operators import backtest, classes, demand, movements, policy, purchasing, quality
+from stocklens.operators import backtest, classes, demand, exceptions, movements, policy, purchasing, quality
 from stocklens.plans import jobs
 from stocklens.sources.tables import ErpTables
 
@@ -63,3 +63,21 @@ def open_orders_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     base = movements.demand_histogram(_movements(spark, source_dir))
     monthly_stats = demand.monthly_stats(demand.monthly_demand(base))
     return purchasing.open_orders_by_product(jobs.staged_purchases(spark, source_dir), demand.demand_profile(base), monthly_stats)
+
+
+def idle_products(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+    """Active products that did not move in the month, with tied-up value and open orders."""
+    tables = ErpTables(spark, source_dir)
+    monthly = demand.monthly_demand(movements.weighted_movements(tables))
+    return exceptions.idle_products(tables.products, tables.product_groups, monthly, jobs.staged_purchases(spark, source_dir), as_of)
+
+
+def lead_time_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue lead times beside the days that purchase orders allow for delivery."""
+    tables = ErpTables(spark, source_dir)
+    return exceptions.lead_time_check(movements.weighted_movements(tables), tables.purchase_lines, tables.purchase_headers)
+
+
+def outlier_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issues of unusual size, and the products whose recommended stock rests on them."""
+    return exceptions.outlier_effect(movements.demand_histogram(_movements(spark, source_dir)))

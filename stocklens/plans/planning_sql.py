@@ -6,12 +6,14 @@ every calendar day here, and restatements recompute each month from the document
 
 from stocklens.plans.reference_sql import (
     DEMAND_PROFILE,
+    EXTRACT_LINE_STATS,
     EXTRACT_MONTHLY_STATS,
     EXTRACT_MOVEMENTS,
     MONTHLY_DEMAND,
     MONTHLY_POLICY_HISTORY,
     PURCHASE_REVIEW,
     REORDER_POINTS_COMPARE,
+    STAGED_PURCHASES,
 )
 
 STOCK_POLICY_AS_OF = f"""
@@ -159,6 +161,66 @@ SELECT o.*, COALESCE(p.reorder_point, 0) AS reorder_point,
        CASE WHEN o.quantity * 5 > p.reorder_point * 6 THEN 'VERIFICAR ORDEM DE COMPRA' ELSE 'OK' END AS order_check
 FROM orders o LEFT JOIN ({DEMAND_PROFILE}) p USING (code) LEFT JOIN ({EXTRACT_MONTHLY_STATS}) s USING (code)"""
 
+IDLE_PRODUCTS = f"""
+WITH monthly AS ({MONTHLY_DEMAND}),
+ordered AS (SELECT code, sum(balance) AS on_order FROM ({STAGED_PURCHASES}) GROUP BY code),
+earlier AS (SELECT code, max(month) AS last_month FROM monthly WHERE month < DATE '2025-08-01' GROUP BY code)
+SELECT p.code, p.description, g.group_name, p.min_stock, last_month,
+       datediff('month', last_month, DATE '2025-08-01') AS idle_months,
+       CAST(p.min_stock AS DECIMAL(18,4)) * p.avg_cost AS tied_value, CAST(COALESCE(o.on_order, 0) AS BIGINT) AS on_order
+FROM products p JOIN product_groups g USING (group_id) LEFT JOIN ordered o ON o.code = p.code LEFT JOIN earlier e ON e.code = p.code
+WHERE p.status = 0 AND p.group_id NOT IN (5000, 3068)
+  AND NOT EXISTS (SELECT 1 FROM monthly m WHERE m.code = p.code AND m.month = DATE '2025-08-01')"""
+
+# Half away from zero of the mean month total, as in the stock reports; {movements} is a table of movement rows.
+_LEVELS = """
+    SELECT code, CAST(CASE WHEN sum(quantity) >= 0 THEN (2 * sum(quantity) + count(*)) // (2 * count(*))
+                      ELSE -((-2 * sum(quantity) + count(*)) // (2 * count(*))) END AS BIGINT) AS mean_whole,
+           CAST(round(stddev_samp(quantity), 4) AS DECIMAL(23,4)) AS s4
+    FROM (SELECT code, date_trunc('month', moved_at) AS month, sum(quantity) AS quantity FROM {movements}
+          WHERE quantity IS NOT NULL GROUP BY 1, 2)
+    GROUP BY code"""
+
+LEAD_TIME_CHECK = f"""
+WITH due AS (
+    SELECT l.code, datediff('day', CAST(h.issued_at AS DATE), CAST(COALESCE(
+               try_strptime(trim(l.due_date), '%Y-%m-%d'), try_strptime(trim(l.due_date), '%Y-%m-%d %H:%M:%S'),
+               try_strptime(trim(l.due_date), '%Y-%m-%d %H:%M:%S.%f')) AS DATE)) AS days
+    FROM purchase_lines l JOIN purchase_headers h USING (order_id)
+),
+orders AS (
+    SELECT code, count(*) FILTER (days >= 0) AS lines, count(*) FILTER (days < 0) AS backdated,
+           quantile_cont(days, 0.5) FILTER (days >= 0) AS median_days
+    FROM due WHERE days IS NOT NULL GROUP BY code
+),
+movements AS ({EXTRACT_MOVEMENTS}),
+levels AS ({_LEVELS.format(movements="movements")})
+SELECT c.code, o.lines, o.backdated, o.median_days, c.lead_time, c.whole AS reorder_point,
+       CAST(round((v.mean_whole // 22) * CASE WHEN round(o.median_days) = 0 THEN 1 ELSE CAST(round(o.median_days) AS BIGINT) END + v.s4) AS BIGINT) AS reorder_point_ordered
+FROM ({REORDER_POINTS_COMPARE}) c JOIN orders o USING (code) JOIN levels v USING (code)"""
+
+OUTLIER_EFFECT = f"""
+WITH movements AS ({EXTRACT_MOVEMENTS}),
+judged AS (
+    SELECT m.*, m.quantity < s.line_q1 - 3 * (s.line_q3 - s.line_q1) OR m.quantity > s.line_q3 + 3 * (s.line_q3 - s.line_q1) AS unusual
+    FROM movements m JOIN ({EXTRACT_LINE_STATS}) s USING (code) WHERE m.quantity IS NOT NULL
+),
+usual AS (SELECT * FROM judged WHERE NOT unusual),
+every_level AS ({_LEVELS.format(movements="judged")}),
+usual_level AS ({_LEVELS.format(movements="usual")}),
+products AS (
+    SELECT code, min_stock, CASE WHEN lead_time = 0 THEN 1 ELSE lead_time END AS lead, count(*) FILTER (unusual) AS outliers,
+           CAST(COALESCE(sum(quantity) FILTER (unusual), 0) AS BIGINT) AS outlier_quantity
+    FROM judged GROUP BY ALL
+)
+SELECT code, outliers, outlier_quantity, CAST(round((e.mean_whole // 22) * lead + e.s4) AS BIGINT) AS reorder_point,
+       CAST(round((u.mean_whole // 22) * lead + u.s4) AS BIGINT) AS reorder_point_without,
+       CASE WHEN (e.mean_whole // 22) * lead + e.s4 > min_stock THEN 'estoque minimo abaixo do recomendado'
+            ELSE 'estoque minimo acima do recomendado' END AS status,
+       CASE WHEN (u.mean_whole // 22) * lead + u.s4 > min_stock THEN 'estoque minimo abaixo do recomendado'
+            ELSE 'estoque minimo acima do recomendado' END AS status_without
+FROM products JOIN every_level e USING (code) LEFT JOIN usual_level u USING (code)"""
+
 PLANNING_SQL = {
     "stock_policy_as_of": STOCK_POLICY_AS_OF,
     "reorder_point_backtest": REORDER_POINT_BACKTEST,
@@ -167,4 +229,7 @@ PLANNING_SQL = {
     "abc_xyz_classes": ABC_XYZ_CLASSES,
     "issue_line_audit": ISSUE_LINE_AUDIT,
     "open_orders_by_product": OPEN_ORDERS_BY_PRODUCT,
+    "idle_products": IDLE_PRODUCTS,
+    "lead_time_check": LEAD_TIME_CHECK,
+    "outlier_effect": OUTLIER_EFFECT,
 }

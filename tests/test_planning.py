@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from stocklens.operators import backtest, classes, movements, quality
+from stocklens.operators import backtest, classes, exceptions, movements, quality
 from stocklens.plans import jobs, planning
 from stocklens.plans.planning_sql import PLANNING_SQL
 from tests.compare import assert_same_rows
@@ -167,3 +167,34 @@ def test_small_open_lines_are_flagged_together(spark):
     assert found["A"]["order_check"] == "VERIFICAR ORDEM DE COMPRA" and found["A"]["flagged_lines"] == 0
     assert (found["A"]["lines"], found["A"]["quantity"], found["A"]["months_covered"]) == (2, 60, 3.0)
     assert found[None]["order_check"] == "OK" and found[None]["reorder_point"] == 0
+
+
+def test_one_typing_error_changes_the_recommendation(spark):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 20, 22))
+    for month, quantity in [(1, 5), (1, 5), (2, 6), (2, 7), (3, 500)]:
+        b.issue("A", tenth(2025, month), quantity)
+    row = exceptions.outlier_effect(movements.demand_histogram(movements.weighted_movements(b.build(spark)))).first()
+    assert (row["outliers"], row["outlier_quantity"]) == (1, 500)
+    # Without it March does not exist: months of 10 and 13, a mean of 12 and so no whole daily demand, deviation 2.1213.
+    assert row["reorder_point_without"] == 2 and row["reorder_point"] > 400
+    assert (row["status"], row["status_without"]) == ("estoque minimo abaixo do recomendado", "estoque minimo acima do recomendado")
+
+
+def test_lead_time_from_orders(spark):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 20, 5))
+    b.issue("A", tenth(2025, 1), 220)
+    b.issue("A", tenth(2025, 2), 220)
+    b.add("purchase_headers", (1, None, "x", dt.datetime(2025, 3, 10, 23)))
+    for due in ("2025-03-07", "2025-03-20 00:00:00", "2025-03-25", "bad"):
+        b.add("purchase_lines", (1, "A", "d", "UN", None, None, due, "Baixada", 1))
+    tables = b.build(spark)
+    row = exceptions.lead_time_check(movements.weighted_movements(tables), tables.purchase_lines, tables.purchase_headers).first()
+    assert tuple(row) == ("A", 2, 1, 12.5, 5, 50, 130)
+
+
+def test_idle_and_moving_products_make_up_the_catalogue(spark, sf001):
+    idle = {r["code"] for r in planning.idle_products(spark, sf001).select("code").collect()}
+    moving = {r["code"] for r in planning.stock_policy_as_of(spark, sf001).where("month = date'2025-08-01'").select("code").collect()}
+    tables = jobs.ErpTables(spark, sf001)
+    catalogue = {r["code"] for r in movements.active_catalog(tables.products, tables.product_groups).select("code").collect()}
+    assert not idle & moving and idle | moving == catalogue
