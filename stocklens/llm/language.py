@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.tables import read_documents
@@ -186,6 +186,15 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     return model
 
 
+def sample_piece(text: Column, draw: Column) -> Column:
+    """``SAMPLE_CHARS`` neighbouring characters from a place in the text that ``draw`` decides.
+
+    Every place is as likely, so headers in another language that many texts begin with are not learned in their stead.
+    """
+    places = F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1
+    return F.substring(text, (F.pmod(draw, places) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the rows of ``labelled`` (``doc_id, lang, text``) that have a label.
 
@@ -197,7 +206,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     sample = (
         rows.join(F.broadcast(chosen.drop("slot")), ["lang", "draw"])
         .groupBy("lang", "draw")
-        .agg(F.min(F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS)).alias("text"))
+        .agg(F.min(sample_piece(F.coalesce("text", F.lit("")), F.col("draw"))).alias("text"))
     )
     texts: dict[str, list[str]] = {}
     for row in sample.collect():
