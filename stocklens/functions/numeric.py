@@ -44,6 +44,21 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int, decimal_t
     return F.round(ratio(numerator, denominator), places).cast(decimal_type)
 
 
+def scaled_amount(amount: Column, numerator: Column, denominator: Column) -> Column:
+    """amount * numerator / denominator in cents, ties away from zero; NULL unless the denominator is positive.
+
+    The whole part and the cents are divided separately, so every digit is exact for very large amounts too.
+    """
+    product = amount.cast("decimal(19,2)") * numerator.cast("decimal(18,4)")
+    divisor = F.when(denominator > 0, denominator).cast("decimal(18,4)")
+    size = F.abs(product)
+    whole = F.call_function("div", size, divisor).cast("decimal(19,0)")
+    rest = (size % divisor).cast("decimal(20,6)")
+    cents = F.call_function("div", rest * 200 + divisor, divisor * 2).cast("decimal(3,0)")
+    scaled = whole + cents * F.lit(0.01).cast("decimal(3,2)")
+    return F.when(product < 0, -scaled).otherwise(scaled)
+
+
 def sample_variance(n: Column, total: Column, total_sq: Column) -> Column:
     """Sample variance (divisor n - 1) from the count, sum and sum of squares.
 

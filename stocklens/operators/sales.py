@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.config import SalesScope
 from stocklens.functions.dates import timestamp_literal
-from stocklens.functions.numeric import distribution_aggs, sample_stddev, sample_variance, truncate
+from stocklens.functions.numeric import distribution_aggs, sample_stddev, sample_variance, scaled_amount, truncate
 from stocklens.functions.text import decimal_comma, plain_integer
 
 VARIABILITY_COLUMNS = (
@@ -124,6 +126,41 @@ def sales_variability_all_scopes(lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change(lines: DataFrame, year: int = 2024) -> DataFrame:
+    """Change of each product's net sales from the year before to ``year``, split by cause.
+
+    The volume effect is what the change in quantity would have brought at the earlier year's average net price; the rest
+    is due to prices and discounts. A product not sold, or only returned, in one of the years has no price to compare:
+    all of its change is volume. Both years are summed up in one pass.
+    """
+    start, change, end = [timestamp_literal(dt.datetime(y, 1, 1)) for y in (year - 1, year, year + 1)]
+    sold = lines.where(
+        (F.col("issued_at") >= start) & (F.col("issued_at") < end) & F.col("quantity").isNotNull() & F.col("price").isNotNull()
+    )
+    kept_share = 1 - F.coalesce("discount_pct", F.lit(0).cast("decimal(5,2)")) * F.lit(0.01).cast("decimal(3,2)")
+    net = (F.col("quantity") * F.col("price")).cast("decimal(26,8)") * kept_share.cast("decimal(7,4)")
+    after = F.col("issued_at") >= change
+
+    def total(amount, chosen):
+        return F.coalesce(F.sum(F.when(chosen, amount)), F.lit(0))
+
+    sums = sold.groupBy("code").agg(*[
+        column
+        for name, chosen in (("before", ~after), ("after", after))
+        for column in (
+            total(F.col("quantity"), chosen).cast("decimal(28,4)").alias(f"quantity_{name}"),
+            F.round(total(net, chosen), 2).cast("decimal(38,2)").alias(f"revenue_{name}"),
+        )
+    ])
+    before, now = F.col("quantity_before"), F.col("quantity_after")
+    difference = F.col("revenue_after") - F.col("revenue_before")
+    by_volume = F.when((before > 0) & (now > 0), scaled_amount(F.col("revenue_before"), now - before, before)).otherwise(difference)
+    return sums.withColumn("volume_effect", by_volume.cast("decimal(38,2)")).select(
+        "code", "quantity_before", "quantity_after", "revenue_before", "revenue_after", "volume_effect",
+        (difference - F.col("volume_effect")).cast("decimal(38,2)").alias("price_effect"),
+    )
+
+
 def sales_report_lines(report: DataFrame) -> DataFrame:
     """The report as the text fields of its pipe-separated file, in file order."""
     text = report.select(

@@ -10,8 +10,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens.config import MovementSettings
 from stocklens.functions.dates import previous_month
-from stocklens.operators import backtest, classes, demand, exceptions, movements, policy, purchasing, quality
+from stocklens.operators import backtest, baskets, classes, demand, exceptions, movements, policy, purchasing, quality, sales
 from stocklens.plans import jobs
 from stocklens.sources.tables import ErpTables
 
@@ -81,3 +82,21 @@ def lead_time_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def outlier_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issues of unusual size, and the products whose recommended stock rests on them."""
     return exceptions.outlier_effect(movements.demand_histogram(_movements(spark, source_dir)))
+
+
+def issued_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that leave stock on the same documents more often than chance explains."""
+    lines = movements.weighted_movements(ErpTables(spark, source_dir), MovementSettings(fan_out=False))
+    return baskets.issued_together(lines)
+
+
+def duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Descriptions registered under several codes, with the stock needed separately and together."""
+    tables = ErpTables(spark, source_dir)
+    catalog = movements.active_catalog(tables.products, tables.product_groups)
+    return baskets.duplicate_products(catalog, demand.monthly_demand(movements.weighted_movements(tables)))
+
+
+def revenue_change(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+    """Each product's change in net sales from the year before, split into volume and price."""
+    return sales.revenue_change(jobs.sales_lines(spark, source_dir), year)

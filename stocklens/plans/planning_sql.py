@@ -13,6 +13,7 @@ from stocklens.plans.reference_sql import (
     MONTHLY_POLICY_HISTORY,
     PURCHASE_REVIEW,
     REORDER_POINTS_COMPARE,
+    SALES_LINES,
     STAGED_PURCHASES,
 )
 
@@ -221,6 +222,67 @@ SELECT code, outliers, outlier_quantity, CAST(round((e.mean_whole // 22) * lead
             ELSE 'estoque minimo acima do recomendado' END AS status_without
 FROM products JOIN every_level e USING (code) LEFT JOIN usual_level u USING (code)"""
 
+ISSUED_TOGETHER = """
+WITH baskets AS (
+    SELECT DISTINCT l.issue_id, l.code
+    FROM issue_lines l JOIN issue_headers h USING (issue_id) JOIN products p USING (code) JOIN product_groups g USING (group_id)
+    WHERE h.moved_at >= TIMESTAMP '2023-01-01' AND p.status = 0 AND p.group_id NOT IN (5000, 3068)
+),
+counts AS (SELECT code, count(*) AS n FROM baskets GROUP BY code),
+pairs AS (
+    SELECT a.code AS code_a, b.code AS code_b, count(*) AS documents
+    FROM baskets a JOIN baskets b ON a.issue_id = b.issue_id AND a.code < b.code GROUP BY 1, 2 HAVING count(*) >= 5
+)
+SELECT code_a, code_b, documents, a.n AS documents_a, b.n AS documents_b, documents * total / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.code = code_a JOIN counts b ON b.code = code_b,
+     (SELECT count(DISTINCT issue_id) AS total FROM baskets)
+WHERE documents * total > a.n * b.n"""
+
+DUPLICATE_PRODUCTS = f"""
+WITH named AS (
+    SELECT code, description, lead_time,
+           trim(regexp_replace(translate(lower(description), 'áàâãéêíóôõúüç', 'aaaaeeiooouuc'), '[\\x09-\\x0D\\x20\\x{{A0}}]+', ' ', 'g')) AS name
+    FROM products p JOIN product_groups g USING (group_id) WHERE p.status = 0 AND p.group_id NOT IN (5000, 3068)
+),
+same AS (
+    SELECT name, min(code) AS first_code, list(DISTINCT code ORDER BY code) AS codes,
+           max(CASE WHEN lead_time = 0 THEN 1 ELSE lead_time END) AS lead
+    FROM named WHERE name <> '' GROUP BY name HAVING count(DISTINCT code) > 1
+),
+movements AS (SELECT s.first_code AS code, m.month AS moved_at, m.quantity FROM ({MONTHLY_DEMAND}) m JOIN named n USING (code) JOIN same s USING (name)),
+levels AS ({_LEVELS.format(movements="movements")}),
+separate AS (
+    SELECT name, count(*) AS moved, sum(whole) AS separate FROM ({REORDER_POINTS_COMPARE}) JOIN named USING (code) GROUP BY name
+)
+SELECT first_code, n.description, codes, COALESCE(moved, 0) AS moved, CAST(separate AS BIGINT) AS separate,
+       CAST(round((mean_whole // 22) * lead + s4) AS BIGINT) AS joint
+FROM same s JOIN named n ON n.code = s.first_code LEFT JOIN separate e ON e.name = s.name LEFT JOIN levels l ON l.code = first_code"""
+
+REVENUE_CHANGE = f"""
+WITH sold AS (
+    SELECT code, year(issued_at) AS y, quantity,
+           CAST(CAST(quantity * price AS DECIMAL(26,8)) * CAST(1 - COALESCE(discount_pct, 0) * 0.01 AS DECIMAL(7,4)) AS DECIMAL(38,12)) AS net
+    FROM ({SALES_LINES}) WHERE year(issued_at) IN (2023, 2024) AND quantity IS NOT NULL AND price IS NOT NULL
+),
+sums AS (
+    SELECT code, COALESCE(sum(quantity) FILTER (y = 2023), 0) AS quantity_before, COALESCE(sum(quantity) FILTER (y = 2024), 0) AS quantity_after,
+           round(COALESCE(sum(net) FILTER (y = 2023), 0), 2) AS revenue_before, round(COALESCE(sum(net) FILTER (y = 2024), 0), 2) AS revenue_after
+    FROM sold GROUP BY code
+),
+whole AS (  -- in cents and ten-thousandths of a unit
+    SELECT *, CAST((quantity_after - quantity_before) * 10000 AS HUGEINT) * CAST(revenue_before * 100 AS HUGEINT) AS amount,
+           CAST(quantity_before * 10000 AS HUGEINT) AS units
+    FROM sums
+),
+split AS (
+    SELECT *, CASE WHEN quantity_before > 0 AND quantity_after > 0 THEN sign(amount) * ((2 * abs(amount) + units) // (2 * units)) * 0.01
+                   ELSE revenue_after - revenue_before END AS volume_effect
+    FROM whole
+)
+SELECT code, quantity_before, quantity_after, revenue_before, revenue_after, volume_effect,
+       revenue_after - revenue_before - volume_effect AS price_effect
+FROM split"""
+
 PLANNING_SQL = {
     "stock_policy_as_of": STOCK_POLICY_AS_OF,
     "reorder_point_backtest": REORDER_POINT_BACKTEST,
@@ -232,4 +294,7 @@ PLANNING_SQL = {
     "idle_products": IDLE_PRODUCTS,
     "lead_time_check": LEAD_TIME_CHECK,
     "outlier_effect": OUTLIER_EFFECT,
+    "issued_together": ISSUED_TOGETHER,
+    "duplicate_products": DUPLICATE_PRODUCTS,
+    "revenue_change": REVENUE_CHANGE,
 }

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from stocklens.operators import backtest, classes, exceptions, movements, quality
+from stocklens.operators import backtest, baskets, classes, demand, exceptions, movements, quality, sales
 from stocklens.plans import jobs, planning
 from stocklens.plans.planning_sql import PLANNING_SQL
 from tests.compare import assert_same_rows
@@ -198,3 +198,51 @@ def test_idle_and_moving_products_make_up_the_catalogue(spark, sf001):
     tables = jobs.ErpTables(spark, sf001)
     catalogue = {r["code"] for r in movements.active_catalog(tables.products, tables.product_groups).select("code").collect()}
     assert not idle & moving and idle | moving == catalogue
+
+
+def test_products_issued_together(spark):
+    """Of 100 documents, 10 have A, 20 have B and 6 have both: lift 3. Repeated lines change nothing."""
+    b = ErpBuilder().add("products", product("A", "a", 1001, 0, 1), product("B", "b", 1001, 0, 1), product("C", "c", 1001, 0, 1))
+    for i in range(1, 101):
+        b.issue("C", tenth(2025, 1), None, issue_id=i)
+    b.add("issue_lines", *[(i, "A", None) for i in [*range(1, 11), 3, 3]], *[(i, "B", Decimal(1)) for i in range(5, 25)])
+    lines = movements.weighted_movements(b.build(spark))
+    for part in (1, 2, 1000):
+        assert [tuple(r) for r in baskets.issued_together(lines, products_per_part=part).collect()] == [("A", "B", 6, 10, 20, 3.0)]
+    assert baskets.issued_together(lines, min_documents=7).count() == 0
+
+
+def test_one_product_under_several_codes(spark):
+    b = ErpBuilder().add(
+        "products", product("P2", "Caixa de papelão", 1001, 0, 0), product("P1", " CAIXA  DE\tPAPELAO ", 1002, 0, 22),
+        product("P3", "caixa de papelao", 1001, 0, None), product("P4", "caixa  grande", 1001, 0, 1), product("P5", " ", 1001, 0, 1),
+        product("P6", "", 1001, 0, 1), product("P7", None, 1001, 0, 1), product("P8", None, 1001, 0, 1),
+    )
+    for code, month, quantity in [("P2", 1, 22), ("P2", 2, 44), ("P1", 2, 22), ("P1", 3, 44)]:
+        b.issue(code, tenth(2025, month), quantity)
+    tables = b.build(spark)
+    catalog = movements.active_catalog(tables.products, tables.product_groups)
+    monthly = demand.monthly_demand(movements.weighted_movements(tables))
+    rows = baskets.duplicate_products(catalog, monthly).collect()
+    # Each alone: mean 33, deviation 15.5563, one a day: 1 + 15.56 = 17 and 22 + 15.56 = 38. Together 22, 66 and 44: 2 * 22 + 22.
+    assert [tuple(r) for r in rows] == [("P1", " CAIXA  DE\tPAPELAO ", ["P1", "P2", "P3"], 2, 55, 66)]
+
+
+def sales_rows(spark, *rows):
+    schema = "code string, issued_at timestamp_ntz, quantity decimal(18,4), price decimal(14,4), discount_pct decimal(5,2)"
+    made = [(c, when and dt.datetime(*when), q and Decimal(q), p and Decimal(p), d and Decimal(d)) for c, when, q, p, d in rows]
+    return spark.createDataFrame(made, schema)
+
+
+def test_revenue_change_by_cause(spark):
+    lines = sales_rows(
+        spark, ("A", (2023, 1, 1), "10", "10", None), ("A", (2024, 12, 31, 23, 59), "12", "10", "10.00"),
+        ("A", (2025, 1, 1), "99", "1", None), ("A", None, "99", "1", None), ("A", (2024, 5, 1), None, "1", None),
+        ("NEW", (2024, 5, 1), "3", "1.005", None), ("RETURNED", (2023, 5, 1), "5", "2", None), ("RETURNED", (2024, 5, 1), "-1", "2", None),
+        ("TIE", (2023, 5, 1), "8", "0.0050", None), ("TIE", (2024, 5, 1), "7", "1", None), ("OLD", (2022, 12, 31), "1", "1", None),
+    )
+    found = {r["code"]: tuple(map(str, r[3:])) for r in sales.revenue_change(lines).collect()}
+    assert found == {
+        "A": ("100.00", "108.00", "20.00", "-12.00"), "NEW": ("0.00", "3.02", "3.02", "0.00"),
+        "RETURNED": ("10.00", "-2.00", "-12.00", "0.00"), "TIE": ("0.04", "7.00", "-0.01", "6.97"),
+    }
