@@ -82,8 +82,34 @@ def test_shards_are_even_numbered_without_gaps_and_grow_in_one_place(spark, docs
     assert shards.assign_shards(no_docs).count() == 0
 
 
-def test_heavier_shards_take_more(spark):
-    tree = {0: {0: {0: 1.0, 1: 3.0}}, 1: {1: {2: 4.0}}}
-    placed = spark.range(20_000).select(shards.choose_shard(F.col("id"), tree).alias("shard"))
-    counts = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-    assert abs(counts[0] - 2500) < 250 and abs(counts[1] - 7500) < 400 and abs(counts[2] - 10000) < 400
+def test_descent_equals_a_plain_one(spark):
+    """Every node's draw is written out, and a loop follows the smallest from the root down."""
+    tree = {0: {0: {0: 1.0, 1: 3.0}, 1: {2: 2.0}}, 5: {7: {3: 1.0, 4: 0.5, 6: 1.0}}}
+    weights = {("shard", s): w for racks in tree.values() for below in racks.values() for s, w in below.items()}
+    weights |= {("rack", r): sum(below.values()) for racks in tree.values() for r, below in racks.items()}
+    weights |= {("region", g): sum(weights["rack", r] for r in racks) for g, racks in tree.items()}
+    keys = spark.range(4000).union(spark.sql("SELECT CAST(NULL AS LONG)"))
+    draws = [shards.weighted_draw(F.col("id"), level, n, w).alias(f"{level}{n}") for (level, n), w in weights.items()]
+    rows = shards.choose_shard(keys.select("id", *draws), "id", tree, "found").collect()
+    for row in rows:
+        region = min(tree, key=lambda n: row[f"region{n}"])
+        rack = min(tree[region], key=lambda n: row[f"rack{n}"])
+        assert row["found"] == min(tree[region][rack], key=lambda n: row[f"shard{n}"])
+    for shard, weight in ((s, w) for (level, s), w in weights.items() if level == "shard"):
+        assert abs(sum(r["found"] == shard for r in rows) / 4001 - weight / 8.5) < 0.03
+
+
+def test_shards_added_one_by_one_take_rows_only_into_themselves(spark):
+    rows = spark.range(3000)
+    for count in (40, 41, 42, 43):
+        rows = shards.choose_shard(rows, "id", shards.even_tree(count), f"of_{count}")
+    for row in rows.collect():
+        for count in (41, 42, 43):
+            assert row[f"of_{count}"] in (row[f"of_{count - 1}"], count - 1)
+
+
+def test_repeated_and_missing_ids_share_a_shard(spark):
+    rows = spark.createDataFrame([(7, "a"), (7, "b"), (7, "b"), (None, "a"), (None, None)], "doc_id long, text string")
+    found = shards.assign_shards(rows).collect()
+    assert len(found) == 5 and len({(r["doc_id"], r["shard"]) for r in found}) == 2
+    assert len({(r["shard"], r["slot"]) for r in found}) == 5
