@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.components import connected
-from stocklens.llm.tables import read_documents, stored
+from stocklens.llm.tables import join_lookup, read_documents, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -131,16 +131,17 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     Returns ``doc_id, fingerprint`` (16 hexadecimal digits) and ``component_id``.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    owners = prints.groupBy("print").agg(F.min("doc_id").alias("owner"))
-    roots = stored(connected(close_prints(owners.select("print"), max_bits)), "roots")
-    groups = owners.join(roots, owners["print"] == roots["node"], "left").select(
-        "print", "owner", F.coalesce("root", "print").alias("root")
+    owners = prints.groupBy("print").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
+    roots = connected(close_prints(owners.select("print"), max_bits))
+    # Groups are worked out for distinct fingerprints; documents only look theirs up at the end.
+    groups = stored(
+        owners.join(roots, owners["print"] == roots["node"], "left").select("print", "owner", "copies", F.coalesce("root", "print").alias("root")),
+        "print-groups",
     )
-    smallest = groups.groupBy("root").agg(F.min("owner").alias("component_id"))
-    return (
-        prints.join(groups.select("print", "root"), "print")
-        .join(smallest, "root")
-        .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    smallest = groups.groupBy("root").agg(F.min("owner").alias("component_id"), F.count("*").alias("copies"))
+    known = stored(join_lookup(groups, smallest, "root", groups.count()).select("print", "component_id", "copies"), "print-components")
+    return join_lookup(prints, known, "print", prints.count()).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 

@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocklens.session import shared_dir
 
 
+# A key that holds more than one in this many rows is joined by broadcast.
+COMMON = 1000
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
@@ -22,3 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Inner join of ``rows`` with a lookup that has one row per key, however many rows share a key.
+
+    The lookup's column ``copies`` says how many of the ``n_rows`` rows have its key. Fewer than ``COMMON`` keys can hold
+    more than their part of all rows each. Those few are broadcast, so that their rows stay where they are; the others
+    are shuffled, and none of them fills a task.
+    """
+    is_common = F.col("copies") * COMMON > n_rows
+    common = lookup.where(is_common).drop("copies")
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(lookup.where(~is_common).drop("copies"), key)
+    return rows.join(F.broadcast(common), key).unionByName(others)

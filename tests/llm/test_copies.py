@@ -8,6 +8,7 @@ import xxhash
 
 from stocklens.llm import exact_copies, near_copies, passages
 from stocklens.llm.components import connected
+from stocklens.llm.tables import join_lookup
 from tests.compare import assert_same_rows
 
 
@@ -82,6 +83,23 @@ def test_close_prints_connect_dense_and_chained_groups(spark):
     assert [roots.get(signed[i], signed[i]) for i in order] == want
 
 
+def test_lookup_of_common_and_rare_keys(spark):
+    """One key holds a third of the rows; it and the rare ones all find their value, and unknown keys drop."""
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    lookup = rows.where("key % 7 <> 1").groupBy("key").count().selectExpr("key", "key * 2 AS value", "count AS copies")
+    joined = join_lookup(rows, lookup, "key", 6000)
+    want = [(k, i, 2 * k) for i in range(6000) for k in [0 if i % 3 == 0 else i] if k % 7 != 1]
+    assert sorted(tuple(r) for r in joined.select("key", "id", "value").collect()) == sorted(want)
+
+
+def test_groups_with_a_centre_and_a_long_chain(spark):
+    """A star of 3,000 nodes, a chain of 200, and a pair."""
+    edges = [(5000, i) for i in range(3000)] + [(i + 1, i) for i in range(10_000, 10_200)] + [(-1, 9999), (7, 7)]
+    roots = {r["node"]: r["root"] for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
+    want = {i: 0 for i in [*range(3000), 5000]} | {i: 10_000 for i in range(10_000, 10_201)} | {-1: -1, 9999: -1}
+    assert roots == want
+
+
 def without_repeats(texts, size=50):
     seen, kept = set(), []
     for text in texts:
