@@ -32,7 +32,11 @@ WINDOW = 256
 SLICE = 1_000_000
 
 SPACE = 0
+# Symbols for letters. Where the labelled texts have more letters, the rarer ones are spelled with ``DIGITS`` of these.
 MAX_LETTERS = 250
+DIGITS = 32
+# How far each of a spelled letter's four digits is shifted in its code point.
+SHIFTS = np.array([15, 10, 5, 0], np.uint32)
 PHRASE_END = 1 << 30
 STATE = PHRASE_END - 1
 
@@ -46,7 +50,8 @@ class LanguageModel:
     """Suffix automata of all languages in one table.
 
     ``moves[state + symbol]`` is the next state; ``PHRASE_END`` is set where the match ended and a new one began.
-    States count in steps of ``width``. ``symbols`` maps code points to symbols.
+    States count in steps of ``width``. ``symbols`` maps code points to symbols, and rare letters to ``width - 2``. If
+    ``first_digit`` is set, those are spelled with four digits each, so that every letter is told from the others.
     """
 
     languages: list[str]
@@ -55,9 +60,17 @@ class LanguageModel:
     moves: np.ndarray
     symbols: np.ndarray
     width: int
+    first_digit: int = 0
 
     def to_symbols(self, text: str) -> np.ndarray:
-        found = self.symbols[np.frombuffer(plain(text).encode("utf-32-le", "replace"), np.uint32)]
+        codes = np.frombuffer(plain(text).encode("utf-32-le", "replace"), np.uint32)
+        found = self.symbols[codes]
+        rare = found == self.width - 2
+        if self.first_digit and rare.any():
+            copies = np.where(rare, len(SHIFTS), 1)
+            digits = self.first_digit + (codes[rare][:, None] >> SHIFTS) % DIGITS
+            found = np.repeat(found, copies)
+            found[np.repeat(rare, copies)] = digits.ravel()
         repeated_space = (found[1:] == SPACE) & (found[:-1] == SPACE)
         return found[np.concatenate(([True], ~repeated_space))] if len(found) else found
 
@@ -154,13 +167,14 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     """Learn from labelled texts per language; languages without any letter in their texts are left out."""
     joined = {lang: [plain(t) for t in sorted(texts)] for lang, texts in sorted(samples.items())}
     letters = Counter(c for texts in joined.values() for t in texts for c in t if c.isalpha())
-    known = [c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:MAX_LETTERS]]
-    width = len(known) + 3
+    spelled = DIGITS if len(letters) > MAX_LETTERS else 0
+    known = [c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[: MAX_LETTERS - spelled]]
+    width = len(known) + spelled + 3
     other, padding = width - 2, width - 1
     symbols = np.fromiter((other if chr(i).isalpha() else SPACE for i in range(0x110000)), np.uint8, 0x110000)
     for i, c in enumerate(known):
         symbols[ord(c)] = i + 1
-    model = LanguageModel([], np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int32), symbols, width)
+    model = LanguageModel([], np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int32), symbols, width, len(known) + 1 if spelled else 0)
     tables, roots, norms, size = [], [], [], 0
     for lang, texts in joined.items():
         # The padding symbol never occurs in a parsed text, so no match runs from one sample into the next.
