@@ -13,7 +13,8 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps take turns: the first hangs each node's larger neighbours on its smallest one, the
     second its smaller ones, until every node hangs on its root. Minima are combined before the shuffle, and the nodes
-    with the most neighbours get theirs by broadcast, so no task gathers the neighbours of one node. Each round is stored.
+    with the most neighbours get theirs by broadcast, so no task gathers the neighbours of one node. Each step is stored,
+    which also keeps the plans small.
     """
     edges = stored(edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "links")
     fingerprint = F.count("*"), F.bit_xor(F.xxhash64("a", "b"))
@@ -21,7 +22,8 @@ def connected(edges: DataFrame) -> DataFrame:
     while state != before:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("copies")).withColumn("least", F.least("a", "least"))
-        large = join_lookup(both, least, "a", 2 * state[0]).where("b > a").selectExpr("b AS a", "least AS b").distinct()
+        large = join_lookup(both, least, "a", 2 * state[0]).where("b > a").selectExpr("b AS a", "least AS b")
+        large = stored(large.distinct(), "links")
         least = large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("copies"))
         hung = join_lookup(large, least, "a", state[0])
         small = hung.where("b <> least").selectExpr("b AS a", "least AS b").union(least.selectExpr("a", "least AS b"))
