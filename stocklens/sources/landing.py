@@ -9,6 +9,8 @@ combining.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,9 @@ def catalog_tables(spark: SparkSession, database: str) -> ErpTables:
     return ErpTables(spark, "", tables, bucketed_documents=True)
 
 
+# What the stock movements are made from.
+MOVEMENT_TABLES = ("issue_lines", "issue_headers", "requisitions", "requisition_lines", "products", "product_groups")
+
 BLOCK = "_block"
 DOCUMENTS_PER_BLOCK = 1_000_000
 
@@ -75,9 +80,10 @@ class BlockedTables(ErpTables):
     add a few. A job for some documents opens only their blocks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, size: int = DOCUMENTS_PER_BLOCK, blocks: list[int] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, size: int = DOCUMENTS_PER_BLOCK, blocks: list[int] | None = None,
+                 names: Iterable[str] = tuple(ERP_SCHEMAS)):
         super().__init__(spark, folder)
-        self.size, self.blocks = size, blocks
+        self.size, self.blocks, self.names = size, blocks, tuple(names)
 
     def table(self, name: str) -> DataFrame:
         if name not in BUCKET_KEYS:
@@ -89,19 +95,22 @@ class BlockedTables(ErpTables):
     def for_documents(self, documents: DataFrame, key: str) -> ErpTables:
         blocks = touched_blocks(documents, key, self.size)
         found = BlockedTables(self.spark, self.folder, self.size, blocks)
-        return ErpTables(self.spark, self.folder, {name: found.table(name) for name in BUCKET_KEYS})
+        return ErpTables(self.spark, self.folder, {name: found.table(name) for name in self.names if name in BUCKET_KEYS})
 
 
-def land_in_blocks(source: ErpTables, target_dir: str, size: int = DOCUMENTS_PER_BLOCK) -> BlockedTables:
+def land_in_blocks(source: ErpTables, target_dir: str, size: int = DOCUMENTS_PER_BLOCK,
+                   names: Iterable[str] = tuple(ERP_SCHEMAS)) -> BlockedTables:
     """Add the rows of ``source`` to tables in ``target_dir`` that are stored by block of document numbers.
 
-    The first call copies the history, later calls append new extracts. Tables without documents are replaced.
+    The first call copies the history, later calls append new extracts. Tables without documents are replaced. With
+    ``names``, such as ``MOVEMENT_TABLES``, only these tables are copied and can be read.
     """
-    for name in ERP_SCHEMAS:
+    names = tuple(names)
+    for name in names:
         rows, path, key = source.table(name), f"{target_dir}/{name}.parquet", BUCKET_KEYS.get(name)
         if key:
             # A few files per block, however many tasks hold rows of it.
             rows.withColumn(BLOCK, block_of(key, size)).hint("rebalance", BLOCK).write.mode("append").partitionBy(BLOCK).parquet(path)
         else:
             rows.write.mode("overwrite").parquet(path)
-    return BlockedTables(source.spark, target_dir, size)
+    return BlockedTables(source.spark, target_dir, size, names=names)

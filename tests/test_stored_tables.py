@@ -182,3 +182,12 @@ def test_rows_of_a_run_that_failed_never_count(spark, monkeypatch):
     assert incremental.current_movements(spark, target).count() == 0
     incremental.refresh_movements(spark, tables, target, until=dt.datetime(2025, 1, 1))
     assert [r["quantity"] for r in incremental.current_movements(spark, target).collect()] == [1]
+
+
+def test_landing_copies_only_the_named_tables(spark):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 1, 1))
+    b.issue("A", dt.datetime(2025, 1, 1), 1)
+    folder, target = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("blocks-", "incremental-"))
+    tables = landing.land_in_blocks(b.build(spark), folder, names=landing.MOVEMENT_TABLES)
+    assert {p.stem for p in Path(folder).iterdir()} == set(landing.MOVEMENT_TABLES)
+    assert incremental.refresh_movements(spark, tables, target).count() == 1
