@@ -1,16 +1,21 @@
 """Joining streams of document headers and lines that arrive in any order, however late.
 
 A join of two streams keeps every row of both sides for as long as a partner might still come, which for documents is
-forever. Here each document number keeps its header and only those lines that still wait for one: as soon as the header
-is there, lines pass straight through and leave nothing behind. The state therefore grows by one small row per document,
+forever. Here the state keeps each document's header and only those lines that still wait for one: as soon as the header
+is there, lines pass straight through and leave nothing behind. The state therefore grows by one header per document,
 not by its lines, and no document is ever too late.
+
+A visit to the state costs as much as hundreds of rows. Documents therefore share entries: up to 4,096 of them, fewer
+where numbers are left out, so that the entries stay small however many documents there are.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -18,30 +23,46 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+# Of each range of 2^22 document numbers, every 1,024th shares an entry: neighbours, which arrive together, are spread
+# over all tasks.
+RANGE_BITS, ENTRIES = 22, 1024
+
+
+def entry_of(document: Column) -> Column:
+    """The entry of the state that a document number belongs to."""
+    number = document.cast("bigint")
+    return F.shiftright(number, RANGE_BITS) * ENTRIES + F.pmod(number, F.lit(ENTRIES))
+
+
 class LineMatcher(StatefulProcessor):
-    """Emits each line with its document's header once both have arrived."""
+    """Emits the lines of each document with its header once both have arrived."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.header = handle.getValueState("header", "header string")
-        self.waiting = handle.getListState("waiting", "line string")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
-        header = self.header.get() if self.header.exists() else None
-        header, lines = header and header[0], []
-        for row in rows:
-            if row.line is not None:
-                lines.append((row.line,))
-            elif header is None:
-                header = row.header
-                self.header.update((header,))
-        if header is None:
-            self.waiting.appendList(lines)
-            return
-        if self.waiting.exists():
-            lines += [tuple(line) for line in self.waiting.get()]
-            self.waiting.clear()
-        for line, in lines:
-            yield Row(line=line, header=header)
+        self.headers = handle.getListState("headers", "documents array<bigint>, headers array<string>")
+        self.waiting = handle.getListState("waiting", "documents array<bigint>, lines array<string>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        headers, new, lines = {}, {}, defaultdict(list)
+        if self.headers.exists():
+            headers = {document: header for part in self.headers.get() for document, header in zip(*part)}
+        for frame in rows:
+            for document, line, header in zip(frame["document"], frame["line"], frame["header"]):
+                if isinstance(line, str):
+                    lines[document].append(line)
+                elif document not in headers:
+                    new.setdefault(document, header)
+        if new:
+            self.headers.appendValue((list(new), list(new.values())))
+            headers |= new
+            if self.waiting.exists():
+                for part in self.waiting.get():
+                    for document, line in zip(*part):
+                        lines[document].append(line)
+                self.waiting.clear()
+        if early := [(document, line) for document in lines.keys() - headers.keys() for line in lines.pop(document)]:
+            self.waiting.appendValue(tuple(map(list, zip(*early))))
+        if lines:
+            yield pd.DataFrame([(line, headers[document]) for document, found in lines.items() for line in found], columns=["line", "header"])
 
     def close(self) -> None:
         pass
@@ -57,10 +78,11 @@ def join_documents(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     attributes = headers.drop(key)
     line, header = (F.to_json(F.struct(*df.columns), JSON_OPTIONS) for df in (lines, attributes))
     none = F.lit(None).cast("string")
-    arrivals = lines.select(F.col(key).alias("_document"), line.alias("line"), none.alias("header")).unionAll(
-        headers.select(F.col(key).alias("_document"), none.alias("line"), header.alias("header"))
+    arrivals = lines.select(F.col(key).alias("document"), line.alias("line"), none.alias("header")).unionAll(
+        headers.select(F.col(key).alias("document"), none.alias("line"), header.alias("header"))
     )
-    matched = arrivals.where(F.col("_document").isNotNull()).groupBy("_document").transformWithState(
+    numbered = arrivals.where(F.col("document").isNotNull()).select(entry_of(F.col("document")).alias("entry"), "*")
+    matched = numbered.groupBy("entry").transformWithStateInPandas(
         LineMatcher(), "line string, header string", outputMode="append", timeMode="none"
     )
     return matched.select(

@@ -87,3 +87,25 @@ def test_matched_lines_leave_the_state_and_no_document_is_too_late(spark):
         (1, 'a "quoted"', price, moment), (1, "b", None, moment), (2, "", None, None), (2, "z", price, None), (2, "é", price, None),
         (3, "x", price, moment), (3, "y", price, moment),
     ]
+
+
+def test_documents_share_entries_of_the_state(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    heads, lines, out, checkpoint = (os.path.join(root, p) for p in ("heads", "lines", "out", "ck"))
+    lined, headed = "order_id long, code string", "order_id long, moved_at timestamp_ntz"
+    streams._use_rocksdb(spark)
+
+    def arrive(headers, first, last):
+        documents = spark.range(first, last)
+        headers.selectExpr("id order_id", "timestamp_ntz'2025-01-01 00:00:00' moved_at").write.mode("append").parquet(heads)
+        documents.selectExpr("id order_id", "explode(array('a', 'b')) code").write.mode("append").parquet(lines)
+        joined = join_documents(spark.readStream.schema(lined).parquet(lines), spark.readStream.schema(headed).parquet(heads), "order_id")
+        joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        return spark.read.parquet(out)
+
+    # 6,000 documents, every other one without its header at first.
+    assert arrive(spark.range(0, 6000, 2), 0, 6000).count() == 6000
+    entries = spark.read.format("statestore").option("stateVarName", "headers").load(checkpoint).select("key").distinct().count()
+    assert entries <= 1024
+    found = arrive(spark.range(1, 6000, 2), 6000, 6001)
+    assert found.count() == found.distinct().count() == 12000
