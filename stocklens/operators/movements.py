@@ -94,6 +94,19 @@ def weighted_movements(tables, settings: MovementSettings = MovementSettings())
     )
 
 
+def one_line_per_product(tables, settings: MovementSettings = MovementSettings()):
+    """``tables`` with a single dated issue line for each code that has any.
+
+    What does not depend on how much or how often a product moved can be worked out from these. Only the two numbers of
+    each line meet the headers, not the product's texts, so that the largest join moves narrow rows.
+    """
+    headers = tables.issue_headers.where(F.col("moved_at") >= timestamp_literal(dt.datetime(settings.min_year, 1, 1)))
+    documents = headers.select("issue_id").hint("shuffle_hash")  # far fewer than the lines, which then need no sort
+    dated = tables.issue_lines.select("issue_id", "code").join(documents, "issue_id", "left_semi")
+    lines = dated.groupBy("code").agg(F.min("issue_id").alias("issue_id"))
+    return tables.with_table("issue_lines", lines.select("issue_id", "code", F.lit(None).cast("decimal(18,4)").alias("quantity")))
+
+
 def demand_histogram(weighted: DataFrame) -> DataFrame:
     """Copies per product, month and quantity: the compact form of the movements.
 

@@ -82,7 +82,8 @@ def staged_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per moved product: least description, minimum stock, lead time (0 read as 1), group."""
-    return _by(_stock(spark, source_dir).dimension, "code")
+    tables = movements.one_line_per_product(ErpTables(spark, source_dir))
+    return _by(StockModel(tables).dimension, "code")
 
 
 def demand_inflation_by_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from stocklens.config import MIN_STOCK_SUFFICIENT, MIN_STOCK_TOO_LOW
+from stocklens.operators import movements
 from stocklens.plans import jobs
 from tests.erp import ErpBuilder, product, tenth
 from tests.test_refresh_and_io import _write_tables
@@ -115,3 +116,15 @@ def test_late_postings(spark):
     _write_tables(spark, b, path)
     found = jobs.late_postings(spark, path)
     assert rows(found, "lines", "late_lines", "quantity", "late_quantity", "max_delay_days") == [(2, 1, 10, 6, 23), (1, 0, 5, None, None)]
+
+
+def test_one_dated_line_stands_for_a_product(spark):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 1, 0), product("B", "b", 1001, 1, 1))
+    for day in (1, 2, 3):
+        b.issue("A", dt.datetime(2025, 1, day), day)
+    b.issue("B", dt.datetime(2022, 12, 31), 1)  # before the first year that counts
+    tables = b.build(spark)
+    one = movements.one_line_per_product(tables)
+    assert [(r["issue_id"], r["code"]) for r in one.issue_lines.collect()] == [(1, "A")]
+    whole, short = (movements.product_dimension(movements.weighted_movements(t)).collect() for t in (tables, one))
+    assert whole == short and len(short) == 1
