@@ -61,7 +61,7 @@ def _committed(spark: SparkSession, target: str, part: str, column: str, schema:
     """Rows under ``target/part`` that committed runs wrote, of all blocks or of some."""
     rows = read_existing(spark, f"{target}/{part}", schema)
     if rows is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty, so that joins with it move no rows
     runs = _marks(spark, target).select(F.col("run").alias(column))
     return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).join(runs, column, "left_semi")
 
@@ -72,7 +72,7 @@ def stored_movements(spark: SparkSession, target: str, blocks: list[int] | None
     combined = _committed(spark, target, "_combined", "_from_run", COMBINED_SCHEMA, blocks)
     start = combined.groupBy(BLOCK).agg(F.max("_from_run").alias("_from_run"))
     replaced = _committed(spark, target, "_superseded", "_by_run", SUPERSEDED_SCHEMA, blocks).select("issue_id", RUN)
-    valid = rows.join(start, BLOCK, "left").where(F.col("_from_run").isNull() | (F.col(RUN) >= F.col("_from_run"))).drop("_from_run")
+    valid = rows.join(F.broadcast(start), BLOCK, "left").where(F.col("_from_run").isNull() | (F.col(RUN) >= F.col("_from_run"))).drop("_from_run")
     return valid.join(replaced, ["issue_id", RUN], "left_anti")
 
 

@@ -184,6 +184,16 @@ def test_rows_of_a_run_that_failed_never_count(spark, monkeypatch):
     assert [r["quantity"] for r in incremental.current_movements(spark, target).collect()] == [1]
 
 
+def test_reading_movements_shuffles_no_history(spark):
+    b = ErpBuilder().add("products", product("A", "a", 1001, 1, 1))
+    b.issue("A", dt.datetime(2025, 1, 1), 1)
+    target = tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+    incremental.refresh_movements(spark, b.build(spark), target)
+    found = incremental.current_movements(spark, target)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["quantity"] for r in found.collect()] == [1]
+
+
 def test_landing_copies_only_the_named_tables(spark):
     b = ErpBuilder().add("products", product("A", "a", 1001, 1, 1))
     b.issue("A", dt.datetime(2025, 1, 1), 1)
