@@ -5,10 +5,12 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
+
 from stocklens.operators import movements
 from stocklens.schemas import ERP_SCHEMAS
 from stocklens.streaming import jobs as streams
-from stocklens.streaming.documents import join_documents
+from stocklens.streaming.documents import join_documents, pack_by_entry, unpack
 from stocklens.streaming.upsert import read_current
 from tests.erp import ErpBuilder, product, tenth
 
@@ -109,3 +111,14 @@ def test_documents_share_entries_of_the_state(spark):
     assert entries <= 1024
     found = arrive(spark.range(1, 6000, 2), 6000, 6001)
     assert found.count() == found.distinct().count() == 12000
+
+
+def test_rows_travel_to_the_state_in_one_pack_per_entry():
+    rows = [(i % 3, i, None if i % 5 == 0 else f"é{i}", None if i % 7 == 0 else Decimal(i)) for i in range(3000)]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.decimal128(14, 4)))]
+    table = pa.table(columns, names=["entry", "document", "code", "price"])
+    packs = list(pack_by_entry(iter(table.to_batches(max_chunksize=100))))
+    assert [entry for batch in packs for entry in batch.column("entry").to_pylist()] == [0, 1, 2]
+    back = pa.Table.from_batches(unpack(batch.select(["pack"]) for batch in packs))
+    assert sorted(back.to_pylist(), key=lambda r: r["document"]) == table.drop_columns("entry").to_pylist()
+    assert list(pack_by_entry(iter(table.slice(0, 0).to_batches()))) == []
