@@ -113,12 +113,15 @@ def start_monthly_demand(spark: SparkSession, movement_folder: str, output: str,
 
 
 def scoped_sales_stream(invoices: DataFrame, lines: DataFrame, tables: ErpTables, scope: SalesScope = SalesScope()) -> DataFrame:
-    """Invoice lines in the report's scope from streams of invoices and lines."""
-    documents = join_documents(lines, invoices.select("invoice_id", "issued_at"), "invoice_id")
-    dated = documents.where(F.col("issued_at").between(timestamp_literal(scope.start), timestamp_literal(scope.end)))
+    """Invoice lines in the report's scope from streams of invoices and lines.
+
+    Lines of other products are dropped as they arrive, so that they neither pass through the state nor wait in it.
+    """
     products = tables.products.where(F.col("group_id") == scope.group_id).select("code", "product_ref", "brand_id")
     brands = tables.brands.where(F.col("brand_name") == scope.brand).select("brand_id", "brand_name")
-    return dated.join(products, "code").join(brands, "brand_id")
+    scoped = lines.join(products, "code").join(brands, "brand_id")
+    documents = join_documents(scoped, invoices.select("invoice_id", "issued_at"), "invoice_id")
+    return documents.where(F.col("issued_at").between(timestamp_literal(scope.start), timestamp_literal(scope.end)))
 
 
 def start_scoped_sales(spark: SparkSession, invoice_folder: str, line_folder: str, tables: ErpTables,

@@ -122,3 +122,22 @@ def test_rows_travel_to_the_state_in_one_pack_per_entry():
     back = pa.Table.from_batches(unpack(batch.select(["pack"]) for batch in packs))
     assert sorted(back.to_pylist(), key=lambda r: r["document"]) == table.drop_columns("entry").to_pylist()
     assert list(pack_by_entry(iter(table.slice(0, 0).to_batches()))) == []
+
+
+def test_sales_lines_of_other_products_do_not_wait(spark):
+    b = ErpBuilder().add("brands", (1, "INFINITY"), (2, "OTHER"))
+    b.add("products", product("A", "a", 5009, 0, 1), product("B", "b", 1001, 0, 1), product("C", "c", 5009, 0, 1, brand_id=2))
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    heads, lines, out, checkpoint = (os.path.join(root, p) for p in ("heads", "lines", "out", "ck"))
+
+    def arrive(invoices, invoice_lines):
+        _land(spark, "invoices", invoices, heads)
+        _land(spark, "invoice_lines", invoice_lines, lines)
+        streams.start_scoped_sales(spark, heads, lines, b.build(spark), out, checkpoint).awaitTermination()
+        return spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint).select("key").distinct().count()
+
+    one, moment = Decimal(1), dt.datetime(2024, 5, 1)
+    assert arrive([], [(1, "A", one, one, None), (2, "B", one, one, None), (3, "C", one, one, None)]) == 1
+    assert arrive([(i, moment, moment) for i in (1, 2, 3)], [(2, "A", None, one, one)]) == 0
+    found = spark.read.parquet(out).select("invoice_id", "code", "quantity", "discount_pct", "issued_at", "brand_name")
+    assert sorted(map(tuple, found.collect())) == [(1, "A", one, None, moment, "INFINITY"), (2, "A", None, one, moment, "INFINITY")]
