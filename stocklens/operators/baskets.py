@@ -11,6 +11,8 @@ from stocklens.sources.snapshot import stored
 
 # A document with more products than this is paired in several parts.
 PRODUCTS_PER_PART = 1000
+# Pairs that one task counts at a time. A few bytes of a document stand for many pairs, so the size of its rows is no guide.
+PAIRS_PER_TASK = 1_000_000
 COUNT = "decimal(18,0)"
 
 ACCENTED = "áàâãéêíóôõúüç"
@@ -22,10 +24,16 @@ def issued_together(weighted: DataFrame, min_documents: int = 5, products_per_pa
 
     A product counts once per document, whatever its quantity. Products on fewer than ``min_documents`` documents cannot
     be in a pair and drop out before documents are paired with themselves. In a very long document, each part of the
-    products meets all of them, so that no task pairs a whole one alone. Pair counts combine before they shuffle.
+    products meets all of them, so that no task pairs a whole one alone. Pair counts combine before they shuffle; there are
+    as many tasks as the number of pairs asks for, so that the counts of each stay small.
     """
     baskets = stored(weighted.select("issue_id", "code").distinct(), "baskets")
-    total = F.lit(baskets.select(F.count_distinct("issue_id")).first()[0]).cast(COUNT)
+    size = F.col("products").cast("double")
+    documents, met = baskets.groupBy("issue_id").agg(F.count(F.lit(1)).alias("products")).agg(
+        F.count(F.lit(1)), F.sum(size * (size - 1) / 2)
+    ).first()
+    total = F.lit(documents).cast(COUNT)
+    tasks = int((met or 0) // PAIRS_PER_TASK) + 1
     products = baskets.groupBy("code").agg(F.count(F.lit(1)).alias("on_documents"))
     frequent = baskets.join(products.where(F.col("on_documents") >= min_documents), "code", "left_semi")
     parts = frequent.groupBy("issue_id").agg(F.ceil(F.count(F.lit(1)) / products_per_part).cast("int").alias("parts"))
@@ -33,7 +41,8 @@ def issued_together(weighted: DataFrame, min_documents: int = 5, products_per_pa
     first = dealt.select("issue_id", F.col("code").alias("code_a"), F.pmod(F.hash("code"), "parts").alias("part"))
     second = dealt.select("issue_id", F.col("code").alias("code_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     pairs = (
-        first.join(second, ["issue_id", "part"]).where("code_a < code_b")
+        first.repartition(tasks, "issue_id", "part").join(second.repartition(tasks, "issue_id", "part"), ["issue_id", "part"])
+        .where("code_a < code_b")
         .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") >= min_documents)
     )

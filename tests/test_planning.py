@@ -212,6 +212,14 @@ def test_products_issued_together(spark):
     assert baskets.issued_together(lines, min_documents=7).count() == 0
 
 
+def test_documents_are_paired_by_as_many_tasks_as_there_are_pairs(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 10)
+    rows = [(i, code) for i in range(12) for code in ("ABC" if i < 6 else "C")]  # 18 pairs
+    found = baskets.issued_together(spark.createDataFrame(rows, "issue_id long, code string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("A", "B", 6, 6, 6, 2.0)]
+    assert "part#" in (plan := found._jdf.queryExecution().toString()) and "2), REPARTITION_BY_NUM" in plan
+
+
 def test_one_product_under_several_codes(spark):
     b = ErpBuilder().add(
         "products", product("P2", "Caixa de papelão", 1001, 0, 0), product("P1", " CAIXA  DE\tPAPELAO ", 1002, 0, 22),
